@@ -26,6 +26,7 @@ from shoplake.operators.clean import clean_events, silver_data
 from shoplake.plans.incremental import merge_delivery, read_silver
 from shoplake.schema import BRONZE_SCHEMA, EVENT_KEY, RAW_COLUMNS, RAW_SCHEMA
 from shoplake.session import use_utc, work_path
+from shoplake.sources import fs
 from shoplake.sources.layers import write_layer
 from shoplake.sources.tables import table_path
 
@@ -34,12 +35,17 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 
 
 def raw_stream(spark: SparkSession, raw_path: str, files_per_trigger: int = 1) -> DataFrame:
-    """New raw rows as they are delivered, with lineage columns."""
-    stream = (
-        spark.readStream.schema(RAW_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(raw_path)
-    )
+    """New raw rows as they are delivered, with lineage columns.
+
+    ``raw_path`` is a folder that receives delivery files, or one file, in
+    which case its folder is watched for files of that name.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    folder, name = raw_path.rstrip("/").rsplit("/", 1)
+    if name.endswith(".parquet") and not fs.is_dir(spark, raw_path):
+        reader = reader.option("pathGlobFilter", name)
+        raw_path = folder
+    stream = reader.parquet(raw_path)
     return stream.select(
         *RAW_COLUMNS,
         F.current_timestamp().alias("ingestion_time"),
