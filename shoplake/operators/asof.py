@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.operators.clean import over_silver
+
 USER_PRODUCT = ["user_id", "product_id"]
 USER_PRODUCT_SESSION = ["user_id", "product_id", "user_session"]
 PURCHASE_ID = ["event_time", "product_id", "user_id", "user_session"]
@@ -117,3 +119,46 @@ def purchase_lag_in_session(silver: DataFrame) -> DataFrame:
         _lag_seconds("event_time", "_first_view").alias("first_view_lag_seconds"),
         _lag_seconds("event_time", "_last_cart").alias("last_cart_lag_seconds"),
     )
+
+
+# DuckDB statements over the relation ``silver`` (see clean.over_silver).
+FIRST_VIEW_LAG_SQL = over_silver(
+    """
+SELECT p.event_time, p.product_id, p.user_id, p.user_session,
+  min(v.event_time) AS first_view_time,
+  CAST(epoch(p.event_time) - epoch(min(v.event_time)) AS BIGINT) AS first_view_lag_seconds
+FROM silver p LEFT JOIN silver v
+  ON v.event_type = 'view' AND v.user_id = p.user_id AND v.product_id = p.product_id
+ AND v.event_time < p.event_time
+WHERE p.event_type = 'purchase'
+GROUP BY p.event_time, p.product_id, p.user_id, p.user_session
+"""
+)
+
+LAST_CART_LAG_SQL = over_silver(
+    """
+SELECT p.event_time, p.product_id, p.user_id, p.user_session,
+  max(c.event_time) AS last_cart_time,
+  CAST(epoch(p.event_time) - epoch(max(c.event_time)) AS BIGINT) AS last_cart_lag_seconds
+FROM silver p LEFT JOIN silver c
+  ON c.event_type = 'cart' AND c.user_id = p.user_id AND c.product_id = p.product_id
+ AND c.event_time < p.event_time
+WHERE p.event_type = 'purchase'
+GROUP BY p.event_time, p.product_id, p.user_id, p.user_session
+"""
+)
+
+PURCHASE_LAG_IN_SESSION_SQL = over_silver(
+    """
+SELECT p.event_time, p.product_id, p.user_id, p.user_session,
+  CAST(epoch(p.event_time) - epoch(min(CASE WHEN e.event_type = 'view' THEN e.event_time END)) AS BIGINT)
+    AS first_view_lag_seconds,
+  CAST(epoch(p.event_time) - epoch(max(CASE WHEN e.event_type = 'cart' THEN e.event_time END)) AS BIGINT)
+    AS last_cart_lag_seconds
+FROM silver p LEFT JOIN silver e
+  ON e.event_type IN ('view', 'cart') AND e.user_id = p.user_id AND e.product_id = p.product_id
+ AND e.user_session = p.user_session AND e.event_time < p.event_time
+WHERE p.event_type = 'purchase'
+GROUP BY p.event_time, p.product_id, p.user_id, p.user_session
+"""
+)

@@ -158,3 +158,20 @@ SELECT event_time, event_type, product_id, category_id, category_code, brand, pr
             THEN string_split(category_code, '.')[3] END AS category_level_3
 FROM ranked WHERE rn = 1
 """
+
+
+def over_silver(body: str) -> str:
+    """A DuckDB statement over the relation ``silver`` built from the view ``shop_events``."""
+    return f"WITH silver AS ({SILVER_EVENTS_SQL})\nSELECT * FROM ({body})"
+
+
+def over_merged_silver(body: str) -> str:
+    """A DuckDB statement over ``silver`` built from ``shop_events`` and ``log_increment`` together."""
+    merged = SILVER_EVENTS_SQL.replace(
+        "FROM shop_events",
+        "FROM (SELECT * FROM shop_events UNION ALL SELECT * FROM log_increment)",
+    )
+    return f"WITH silver AS ({merged})\nSELECT * FROM ({body})"
+
+
+SILVER_EVENTS_MERGED_SQL = over_merged_silver("SELECT * FROM silver")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import money_sum, ratio
+from shoplake.operators.clean import over_silver
+from shoplake.operators.gold import GOLD_COHORT_RETENTION_BODY, GOLD_RFM_SEGMENTS_BODY
 
 RETENTION_SEGMENTS = ["Champions", "Loyal Customers", "Potential Loyalists"]
 REACTIVATION_SEGMENTS = ["At Risk", "Lost"]
@@ -112,3 +114,63 @@ def rfm_segment_summary(rfm: DataFrame) -> DataFrame:
         F.rank().over(Window.orderBy(F.col("revenue").desc())).cast("int").alias("revenue_rank"),
         campaign(F.col("rfm_segment")).alias("campaign"),
     )
+
+
+# DuckDB statements over the relation ``silver`` (see clean.over_silver).
+COHORT_RANKING_SQL = over_silver(
+    f"""
+WITH c AS ({GOLD_COHORT_RETENTION_BODY})
+SELECT weeks_after, cohort_week, retention_rate,
+  CAST(rank() OVER (PARTITION BY weeks_after ORDER BY retention_rate DESC) AS INT) AS retention_rank
+FROM c
+"""
+)
+
+RETENTION_CURVE_SQL = over_silver(
+    f"""
+WITH c AS ({GOLD_COHORT_RETENTION_BODY}),
+p AS (SELECT weeks_after, count(*) AS cohorts, sum(cohort_size)::BIGINT AS cohort_users,
+             sum(returning_users)::BIGINT AS returning_users,
+             sum(returning_users) / NULLIF(sum(cohort_size), 0)::DOUBLE AS weighted_retention
+      FROM c GROUP BY weeks_after)
+SELECT p.*, p.weighted_retention - q.weighted_retention AS change_from_previous_week
+FROM p LEFT JOIN p q ON q.weeks_after = p.weeks_after - 1
+"""
+)
+
+TOP_CUSTOMERS_SQL = over_silver(
+    f"""
+WITH r AS ({GOLD_RFM_SEGMENTS_BODY})
+SELECT * FROM (
+  SELECT 'recency' AS measure, CAST(row_number() OVER (ORDER BY recency_days ASC, user_id) AS INT) AS rank,
+         user_id, CAST(recency_days AS DOUBLE) AS value FROM r
+  UNION ALL
+  SELECT 'frequency', CAST(row_number() OVER (ORDER BY frequency DESC, user_id) AS INT), user_id,
+         CAST(frequency AS DOUBLE) FROM r
+  UNION ALL
+  SELECT 'monetary', CAST(row_number() OVER (ORDER BY monetary DESC, user_id) AS INT), user_id,
+         CAST(monetary AS DOUBLE) FROM r)
+WHERE rank <= 10
+"""
+)
+
+RFM_SEGMENT_SUMMARY_SQL = over_silver(
+    f"""
+WITH r AS ({GOLD_RFM_SEGMENTS_BODY}),
+s AS (SELECT rfm_segment, count(*) AS users, sum(monetary) AS revenue FROM r GROUP BY rfm_segment)
+SELECT rfm_segment, users, revenue, revenue / NULLIF(sum(revenue) OVER (), 0) AS revenue_share,
+  revenue / NULLIF(users, 0) AS revenue_per_user,
+  CAST(rank() OVER (ORDER BY revenue DESC) AS INT) AS revenue_rank,
+  CASE WHEN rfm_segment IN ('Champions', 'Loyal Customers', 'Potential Loyalists') THEN 'retention'
+       WHEN rfm_segment IN ('At Risk', 'Lost') THEN 'reactivation' ELSE 'none' END AS campaign
+FROM s
+"""
+)
+
+REVENUE_PER_PURCHASING_USER_SQL = over_silver(
+    """
+SELECT coalesce(sum(price), 0) AS revenue, count(DISTINCT user_id) AS purchasing_users,
+  coalesce(sum(price), 0) / NULLIF(count(DISTINCT user_id), 0) AS revenue_per_purchasing_user
+FROM silver WHERE event_type = 'purchase'
+"""
+)

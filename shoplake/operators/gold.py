@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import base_measures, count_type, money_sum, ratio
+from shoplake.operators.clean import over_silver
 from shoplake.operators.quantiles import (
     approx_percentiles,
     count_below,
@@ -331,3 +332,149 @@ GOLD_BUILDERS = {
     "gold_cohort_retention": gold_cohort_retention,
     "gold_rfm_segments": gold_rfm_segments,
 }
+
+
+# DuckDB statements of the Gold tables over the relation ``silver`` (see
+# clean.over_silver); the tests compare the Spark plans with them.
+_MEASURES_SQL = """
+  count_if(event_type = 'view') AS views,
+  count_if(event_type = 'cart') AS carts,
+  count_if(event_type = 'purchase') AS purchases,
+  coalesce(sum(CASE WHEN event_type = 'purchase' THEN price END), 0) AS revenue"""
+
+GOLD_EVENT_FUNNEL_BODY = """
+SELECT views, carts, purchases,
+  carts / NULLIF(views, 0)::DOUBLE AS view_to_cart_rate,
+  purchases / NULLIF(carts, 0)::DOUBLE AS cart_to_purchase_rate,
+  purchases / NULLIF(views, 0)::DOUBLE AS view_to_purchase_rate
+FROM (SELECT count_if(event_type = 'view') AS views, count_if(event_type = 'cart') AS carts,
+             count_if(event_type = 'purchase') AS purchases FROM silver)
+"""
+
+GOLD_DAILY_SALES_TREND_BODY = f"""
+WITH d AS (SELECT event_date, {_MEASURES_SQL} FROM silver GROUP BY event_date)
+SELECT d.event_date, d.views, d.carts, d.purchases, d.revenue,
+  d.purchases / NULLIF(d.views, 0)::DOUBLE AS view_to_purchase_rate,
+  d.purchases / NULLIF(d.carts, 0)::DOUBLE AS cart_to_purchase_rate,
+  d.revenue / NULLIF(d.purchases, 0) AS average_purchase_price,
+  p.views AS prev_day_views, p.carts AS prev_day_carts
+FROM d LEFT JOIN d p ON p.event_date = d.event_date - INTERVAL 1 DAY
+"""
+
+GOLD_HOURLY_BEHAVIOR_BODY = f"""
+SELECT event_hour, views, carts, purchases, revenue,
+  purchases / NULLIF(views, 0)::DOUBLE AS view_to_purchase_rate
+FROM (SELECT hour(event_time) AS event_hour, {_MEASURES_SQL} FROM silver GROUP BY 1)
+"""
+
+
+def performance_sql(key: str) -> str:
+    """DuckDB statement of :func:`performance` per ``key``."""
+    return f"""
+WITH g AS (SELECT {key}, {_MEASURES_SQL} FROM silver GROUP BY {key})
+SELECT {key}, views, carts, purchases, revenue,
+  revenue / NULLIF(purchases, 0) AS average_purchase_price,
+  purchases / NULLIF(views, 0)::DOUBLE AS view_to_purchase_rate,
+  revenue / NULLIF((SELECT sum(revenue) FROM g), 0) AS revenue_share
+FROM g
+"""
+
+
+def discrete_percentile_sql(table: str, col: str, fraction: float) -> str:
+    """Smallest value of ``col`` whose cumulative share of rows of ``table`` reaches ``fraction``."""
+    return f"""(SELECT min(v) FROM (
+      SELECT {col} AS v,
+             count(*) OVER (ORDER BY {col} RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c,
+             count(*) OVER () AS n
+      FROM {table} WHERE {col} IS NOT NULL) WHERE c * 1000000 >= {round(fraction * 1000000)} * n)"""
+
+
+GOLD_BRAND_PERFORMANCE_BODY = performance_sql("brand")
+GOLD_CATEGORY_PERFORMANCE_BODY = performance_sql("category_code")
+GOLD_PRODUCT_PERFORMANCE_BODY = f"""
+WITH p AS ({performance_sql("product_id")}),
+viewed AS (SELECT * FROM p WHERE views > 0)
+SELECT p.*, coalesce(views > 0
+  AND views >= {discrete_percentile_sql("viewed", "views", 0.75)}
+  AND view_to_purchase_rate <= {discrete_percentile_sql("viewed", "view_to_purchase_rate", 0.25)}, false)
+  AS high_view_low_purchase
+FROM p
+"""
+
+GOLD_SESSION_SUMMARY_BODY = """
+SELECT user_session, min(event_time) AS session_start, max(event_time) AS session_end,
+  (epoch(max(event_time)) - epoch(min(event_time))) / 60.0 AS session_duration_minutes,
+  count(*) AS event_count,
+  count_if(event_type = 'view') AS view_count,
+  count_if(event_type = 'cart') AS cart_count,
+  count_if(event_type = 'purchase') AS purchase_count,
+  count_if(event_type = 'purchase') > 0 AS has_purchase,
+  coalesce(sum(CASE WHEN event_type = 'purchase' THEN price END), 0) AS session_revenue
+FROM silver GROUP BY user_session
+"""
+
+USER_FIRST_PURCHASE_BODY = """
+SELECT user_id, min(event_date) AS first_purchase_date,
+  CAST(date_trunc('week', min(event_date)) AS DATE) AS cohort_week
+FROM silver WHERE event_type = 'purchase' GROUP BY user_id
+"""
+
+GOLD_COHORT_RETENTION_BODY = f"""
+WITH f AS ({USER_FIRST_PURCHASE_BODY}),
+ages AS (
+  SELECT f.cohort_week, CAST(floor(datediff('day', f.first_purchase_date, s.event_date) / 7) AS INT) AS weeks_after,
+         s.user_id
+  FROM silver s JOIN f USING (user_id) WHERE s.event_type = 'purchase'),
+ret AS (SELECT cohort_week, weeks_after, count(DISTINCT user_id) AS returning_users FROM ages GROUP BY 1, 2),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM f GROUP BY 1),
+grid AS (
+  SELECT cohort_week, cohort_size, CAST(w AS INT) AS weeks_after
+  FROM sizes, range(0, 1000) t(w)
+  WHERE cohort_week + INTERVAL (7 * w) DAY <= (SELECT max(event_date) FROM silver))
+SELECT g.cohort_week, g.weeks_after, coalesce(r.returning_users, 0) AS returning_users, g.cohort_size,
+  coalesce(r.returning_users, 0) / g.cohort_size::DOUBLE AS retention_rate
+FROM grid g LEFT JOIN ret r USING (cohort_week, weeks_after)
+"""
+
+RFM_INPUTS_BODY = """
+SELECT user_id, max(event_date) AS last_purchase_date,
+  CAST(datediff('day', max(event_date), (SELECT max(event_date) FROM silver) + INTERVAL 1 DAY) AS INT) AS recency_days,
+  count(*) AS frequency, sum(price) AS monetary
+FROM silver WHERE event_type = 'purchase' GROUP BY user_id
+"""
+
+
+def _score_sql(col: str, table: str = "b") -> str:
+    cuts = [discrete_percentile_sql(table, col, f) for f in RFM_FRACTIONS]
+    return " + ".join(f"CASE WHEN {c} < {col} THEN 1 ELSE 0 END" for c in cuts)
+
+
+GOLD_RFM_SEGMENTS_BODY = f"""
+WITH b AS ({RFM_INPUTS_BODY}),
+s AS (
+  SELECT b.*,
+    CAST(5 - ({_score_sql("recency_days")}) AS INT) AS r_score,
+    CAST(1 + ({_score_sql("frequency")}) AS INT) AS f_score,
+    CAST(1 + ({_score_sql("monetary")}) AS INT) AS m_score
+  FROM b)
+SELECT *, CASE
+  WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
+  WHEN r_score >= 3 AND f_score >= 4 THEN 'Loyal Customers'
+  WHEN r_score >= 4 AND (f_score >= 3 OR m_score >= 3) THEN 'Potential Loyalists'
+  WHEN r_score <= 2 AND (f_score >= 4 OR m_score >= 4) THEN 'At Risk'
+  WHEN r_score <= 2 AND f_score <= 2 AND m_score <= 2 THEN 'Lost'
+  WHEN f_score <= 2 AND m_score <= 2 THEN 'Low Value'
+  ELSE 'Other' END AS rfm_segment
+FROM s
+"""
+
+GOLD_EVENT_FUNNEL_SQL = over_silver(GOLD_EVENT_FUNNEL_BODY)
+GOLD_DAILY_SALES_TREND_SQL = over_silver(GOLD_DAILY_SALES_TREND_BODY)
+GOLD_HOURLY_BEHAVIOR_SQL = over_silver(GOLD_HOURLY_BEHAVIOR_BODY)
+GOLD_BRAND_PERFORMANCE_SQL = over_silver(GOLD_BRAND_PERFORMANCE_BODY)
+GOLD_CATEGORY_PERFORMANCE_SQL = over_silver(GOLD_CATEGORY_PERFORMANCE_BODY)
+GOLD_PRODUCT_PERFORMANCE_SQL = over_silver(GOLD_PRODUCT_PERFORMANCE_BODY)
+GOLD_SESSION_SUMMARY_SQL = over_silver(GOLD_SESSION_SUMMARY_BODY)
+USER_FIRST_PURCHASE_SQL = over_silver(USER_FIRST_PURCHASE_BODY)
+GOLD_COHORT_RETENTION_SQL = over_silver(GOLD_COHORT_RETENTION_BODY)
+GOLD_RFM_SEGMENTS_SQL = over_silver(GOLD_RFM_SEGMENTS_BODY)

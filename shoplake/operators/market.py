@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import base_measures, count_type, ratio
-from shoplake.operators.gold import high_view_low_purchase, performance
+from shoplake.operators.clean import over_silver
+from shoplake.operators.gold import (
+    discrete_percentile_sql,
+    high_view_low_purchase,
+    performance,
+    performance_sql,
+)
 
 MEASURES = ["views", "carts", "purchases", "revenue"]
 
@@ -171,12 +177,87 @@ def category_level_performance(silver: DataFrame, levels=(1, 2, 3)) -> DataFrame
     )
 
 
-__all__ = [
-    "base_measures",
-    "brand_comparison",
-    "brand_high_view_low_purchase",
-    "brand_price_volume",
-    "cart_dropoff",
-    "category_level_performance",
-    "top_performers",
-]
+# DuckDB statements over the relation ``silver`` (see clean.over_silver).
+BRAND_HIGH_VIEW_LOW_PURCHASE_SQL = over_silver(
+    f"""
+WITH p AS ({performance_sql("brand")}),
+viewed AS (SELECT * FROM p WHERE views > 0)
+SELECT brand, views, view_to_purchase_rate, coalesce(views > 0
+  AND views >= {discrete_percentile_sql("viewed", "views", 0.75)}
+  AND view_to_purchase_rate <= {discrete_percentile_sql("viewed", "view_to_purchase_rate", 0.25)}, false)
+  AS high_view_low_purchase
+FROM p
+"""
+)
+
+
+def _top_sql(dim: str, key_expr: str) -> str:
+    parts = []
+    for m in MEASURES:
+        parts.append(
+            f"""SELECT '{dim}' AS dimension, '{m}' AS measure,
+  CAST(row_number() OVER (ORDER BY {m} DESC, {dim} ASC) AS INT) AS rank,
+  CAST({key_expr} AS VARCHAR) AS group_value, CAST({m} AS DOUBLE) AS value FROM {dim}_perf
+QUALIFY rank <= 10"""
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+TOP_PERFORMERS_SQL = over_silver(
+    f"""
+WITH brand_perf AS ({performance_sql("brand")}),
+category_code_perf AS ({performance_sql("category_code")}),
+product_id_perf AS ({performance_sql("product_id")})
+{_top_sql("brand", "brand")}
+UNION ALL
+{_top_sql("category_code", "category_code")}
+UNION ALL
+{_top_sql("product_id", "product_id")}
+"""
+)
+
+BRAND_PRICE_VOLUME_SQL = over_silver(
+    f"""
+WITH p AS ({performance_sql("brand")}),
+s AS (SELECT * FROM p WHERE purchases > 0),
+m AS (SELECT sum(revenue) / NULLIF(sum(purchases), 0) AS mp, avg(purchases) AS mq FROM s),
+x AS (SELECT brand, revenue, purchases, average_purchase_price,
+             average_purchase_price / NULLIF(mp, 0) AS price_index,
+             purchases / NULLIF(mq, 0) AS volume_index FROM s, m)
+SELECT *, price_index > 1 AS is_premium,
+  CASE WHEN price_index > volume_index THEN 'price' WHEN price_index < volume_index THEN 'volume'
+       ELSE 'even' END AS revenue_driver
+FROM x
+"""
+)
+
+BRAND_COMPARISON_SQL = over_silver(
+    f"""
+WITH p AS ({performance_sql("brand")}),
+names AS (SELECT DISTINCT lower(trim(brand_name, ' ' || chr(9))) AS brand FROM brand_picks)
+SELECT n.brand, coalesce(p.purchases, 0) AS purchases, coalesce(p.revenue, 0) AS revenue,
+       p.average_purchase_price
+FROM names n LEFT JOIN p USING (brand)
+"""
+)
+
+
+def _dropoff_sql(dim: str) -> str:
+    return f"""SELECT '{dim}' AS dimension, CAST({dim} AS VARCHAR) AS group_value,
+  count(*) AS carting_users, count_if(NOT bought) AS dropped_users,
+  count_if(NOT bought) / count(*)::DOUBLE AS dropoff_share
+FROM (SELECT {dim}, user_id, bool_or(event_type = 'cart') AS carted, bool_or(event_type = 'purchase') AS bought
+      FROM silver GROUP BY {dim}, user_id)
+WHERE carted GROUP BY {dim}"""
+
+
+CART_DROPOFF_SQL = over_silver(_dropoff_sql("brand") + "\nUNION ALL\n" + _dropoff_sql("category_code"))
+
+CATEGORY_LEVEL_PERFORMANCE_SQL = over_silver(
+    "\nUNION ALL\n".join(
+        f"""SELECT {i} AS level, category, views, carts, purchases, revenue, average_purchase_price,
+  view_to_purchase_rate, revenue_share
+FROM ({performance_sql(f"category_level_{i}").replace(f"SELECT category_level_{i}, views", f"SELECT category_level_{i} AS category, views")})"""
+        for i in (1, 2, 3)
+    )
+)

@@ -283,3 +283,71 @@ def raw_profile_report(raw: DataFrame, k: int = 20) -> DataFrame:
     for s in sections[1:]:
         out = out.unionByName(s)
     return out.select("r.*")
+
+
+# DuckDB statements of the raw profiles over the view ``shop_events``.
+EVENT_TYPE_DISTRIBUTION_SQL = """
+SELECT event_type, count(*) AS event_count,
+  100.0 * count(*) / sum(count(*)) OVER () AS percentage
+FROM shop_events GROUP BY event_type
+"""
+
+CARDINALITY_OVERVIEW_SQL = """
+SELECT count(*) AS total_rows, count(DISTINCT user_id) AS distinct_users,
+  count(DISTINCT product_id) AS distinct_products, count(DISTINCT user_session) AS distinct_sessions,
+  count(DISTINCT category_id) AS distinct_category_ids, count(DISTINCT brand) AS distinct_brands
+FROM shop_events
+"""
+
+PRICE_STATS_SQL = """
+SELECT count(p) AS price_count, min(p) AS min_price, max(p) AS max_price, avg(p) AS avg_price,
+  stddev_samp(p) AS stddev_price
+FROM (SELECT CASE WHEN NOT isnan(price) THEN price END AS p FROM shop_events)
+"""
+
+INVALID_PRICE_COUNTS_SQL = """
+SELECT count_if(price IS NULL OR isnan(price)) AS null_price_rows,
+  count_if(price <= 0) AS non_positive_price_rows
+FROM shop_events
+"""
+
+
+def missing_counts_sql(table: str, cols: list[str]) -> str:
+    """DuckDB statement of :func:`missing_counts` over ``table``."""
+    parts = [
+        f"""SELECT '{c}' AS column_name,
+  count_if({c} IS NULL OR lower(trim(CAST({c} AS VARCHAR), ' ')) IN ('', 'null')) AS missing_count,
+  100.0 * count_if({c} IS NULL OR lower(trim(CAST({c} AS VARCHAR), ' ')) IN ('', 'null'))
+    / NULLIF(count(*), 0) AS missing_percentage
+FROM {table}"""
+        for c in cols
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+MISSING_VALUE_REPORT_SQL = missing_counts_sql(
+    "shop_events",
+    ["event_time", "event_type", "product_id", "category_id", "category_code", "brand", "price", "user_id", "user_session"],
+)
+
+DUPLICATE_REPORT_SQL = """
+SELECT total_rows, distinct_keys, total_rows - distinct_keys AS duplicate_rows,
+  100.0 * (total_rows - distinct_keys) / NULLIF(total_rows, 0) AS duplicate_percentage
+FROM (SELECT (SELECT count(*) FROM shop_events) AS total_rows,
+             (SELECT count(*) FROM (SELECT DISTINCT event_time, event_type, product_id, user_id, user_session
+                                    FROM shop_events)) AS distinct_keys)
+"""
+
+
+def top_values_sql(table: str, col: str, k: int = 20) -> str:
+    """DuckDB statement of :func:`top_values`."""
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY event_count DESC, {col} ASC NULLS LAST) AS INT) AS rank, {col}, event_count
+FROM (SELECT {col}, count(*) AS event_count FROM {table} GROUP BY {col}
+      ORDER BY event_count DESC, {col} ASC NULLS LAST LIMIT {k})
+"""
+
+
+TOP_BRANDS_SQL = top_values_sql("shop_events", "brand")
+TOP_CATEGORY_CODES_SQL = top_values_sql("shop_events", "category_code")
+CLICKSTREAM_SQL_MAX_CATEGORY_SQL = "SELECT max(category_code) AS max_category_code FROM shop_events"

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.functions import is_missing_text
-from shoplake.operators.profile import percentage
+from shoplake.operators.clean import over_silver
+from shoplake.operators.profile import missing_counts, missing_counts_sql, top_values_sql
 from shoplake.schema import EVENT_KEY, RAW_COLUMNS, SILVER_COLUMNS, UNKNOWN, VALID_EVENT_TYPES
 
 GATE_CHECKS = ["columns", "types", "event_type", "price", "unique_key"]
@@ -76,8 +76,6 @@ def assert_gate(report: DataFrame) -> None:
 
 def silver_missing_report(silver: DataFrame) -> DataFrame:
     """Missing values per raw column and event_date; informational."""
-    from shoplake.operators.profile import missing_counts
-
     return missing_counts(silver, RAW_COLUMNS + ["event_date"])
 
 
@@ -89,14 +87,45 @@ def unknown_counts(silver: DataFrame) -> DataFrame:
     )
 
 
-__all__ = [
-    "QualityGateError",
-    "absent_columns",
-    "assert_gate",
-    "is_missing_text",
-    "percentage",
-    "silver_missing_report",
-    "silver_quality_gate",
-    "type_violations",
-    "unknown_counts",
-]
+# DuckDB statements of the Silver reports over the relation ``silver``.
+SILVER_MISSING_REPORT_SQL = over_silver(missing_counts_sql("silver", RAW_COLUMNS + ["event_date"]))
+SILVER_UNKNOWN_COUNTS_SQL = over_silver(
+    "SELECT count_if(category_code = 'unknown') AS unknown_category_rows,"
+    " count_if(brand = 'unknown') AS unknown_brand_rows FROM silver"
+)
+SILVER_EVENT_TYPE_COUNTS_SQL = over_silver(
+    "SELECT event_type, count(*) AS event_count FROM silver GROUP BY event_type"
+)
+SILVER_CARDINALITY_OVERVIEW_SQL = over_silver(
+    "SELECT count(*) AS total_rows, count(DISTINCT user_id) AS distinct_users,"
+    " count(DISTINCT product_id) AS distinct_products, count(DISTINCT user_session) AS distinct_sessions,"
+    " count(DISTINCT category_id) AS distinct_category_ids, count(DISTINCT brand) AS distinct_brands FROM silver"
+)
+SILVER_TIME_RANGE_SQL = over_silver(
+    "SELECT min(event_time) AS min_event_time, max(event_time) AS max_event_time,"
+    " min(event_date) AS min_event_date, max(event_date) AS max_event_date FROM silver"
+)
+TOP_CATEGORY_LEVEL_1_SQL = over_silver(top_values_sql("silver", "category_level_1"))
+CLEANING_SUMMARY_SQL = over_silver(
+    "SELECT b AS bronze_rows, s AS silver_rows, b - s AS removed_rows,"
+    " 100.0 * (b - s) / NULLIF(b, 0) AS removed_percentage"
+    " FROM (SELECT (SELECT count(*) FROM shop_events) AS b, (SELECT count(*) FROM silver) AS s)"
+)
+SILVER_QUALITY_GATE_SQL = over_silver(
+    """
+WITH c AS (
+  SELECT count_if(event_type IS NULL OR event_type NOT IN ('view', 'cart', 'purchase')) AS et,
+         count_if(price IS NULL OR NOT price > 0) AS pr,
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT event_time, event_type, product_id, user_id,
+                                                  user_session FROM silver)) AS uk
+  FROM silver),
+checks AS (
+  SELECT 'columns' AS "check", 0::BIGINT AS violations FROM c
+  UNION ALL SELECT 'types', 0::BIGINT FROM c
+  UNION ALL SELECT 'event_type', et FROM c
+  UNION ALL SELECT 'price', pr FROM c
+  UNION ALL SELECT 'unique_key', uk FROM c
+  UNION ALL SELECT 'gate', et + pr + uk FROM c)
+SELECT "check", violations, violations = 0 AS passed FROM checks
+"""
+)

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 256
+FRACTION_SCALE = 10**6
 
 
 def _long_values(df: DataFrame, measures: list[str], group_cols: list[str]) -> DataFrame:
@@ -49,10 +50,14 @@ def cumulative_histogram(
         .agg(F.count(F.lit(1)).alias("n"))
     )
     fractions = [i / buckets for i in range(1, buckets)]
-    edges = hist.groupBy(*keys).agg(
+    sketch = hist.groupBy(*keys).agg(
         F.percentile_approx("value", F.array(*[F.lit(f) for f in fractions]), 10000).alias("_edges")
     )
-    bucketed = hist.join(edges, keys).withColumn(
+    # The sketch depends on the order rows reach it, so it is evaluated once and
+    # its few numbers (buckets - 1 per group) are fixed before both uses below.
+    spark = df.sparkSession
+    edges = spark.createDataFrame(sketch.collect(), sketch.schema)
+    bucketed = hist.join(F.broadcast(edges), keys).withColumn(
         "_bucket", F.size(F.filter("_edges", lambda e: e < F.col("value")))
     ).drop("_edges")
     bucket_totals = bucketed.groupBy(*keys, "_bucket").agg(F.sum("n").alias("_bucket_n"))
@@ -74,10 +79,18 @@ def cumulative_histogram(
     )
 
 
+def _scaled(fraction: float) -> int:
+    """``fraction`` x 10^6 as an exact integer (fractions have at most six decimals)."""
+    scaled = Decimal(repr(fraction)) * FRACTION_SCALE
+    if scaled != scaled.to_integral_value():
+        raise ValueError(f"fraction {fraction} has more than six decimals")
+    return int(scaled)
+
+
 def _reaches(cum: Column, total: Column, fraction: float) -> Column:
-    """cum / total >= fraction, in exact decimal arithmetic."""
-    frac = F.lit(Decimal(repr(fraction))).cast("decimal(20,18)")
-    return cum.cast("decimal(38,0)") >= frac * total.cast("decimal(38,0)")
+    """cum / total >= fraction, compared in whole numbers (no rounding)."""
+    big = "decimal(38,0)"
+    return cum.cast(big) * F.lit(FRACTION_SCALE).cast(big) >= F.lit(_scaled(fraction)).cast(big) * total.cast(big)
 
 
 def discrete_percentiles(
@@ -118,15 +131,17 @@ def continuous_percentile(
     group_cols = list(group_cols or [])
     keys = group_cols + ["measure"]
     hist = cumulative_histogram(df, measures, group_cols, buckets)
-    frac = F.lit(Decimal(repr(fraction))).cast("decimal(20,18)")
-    pos = frac * (F.col("total") - 1).cast("decimal(38,0)")
-    lo = F.floor(pos)
-    hi = F.ceil(pos)
+    # position x 10^6 = fraction x 10^6 x (N - 1), exactly, in whole numbers.
+    scaled_pos = f"({_scaled(fraction)} * (total - 1))"
+    lo = F.expr(f"{scaled_pos} div {FRACTION_SCALE}")
+    rest = F.expr(f"{scaled_pos} % {FRACTION_SCALE}")
+    hi = lo + F.when(rest > 0, 1).otherwise(0)
+    weight = rest / F.lit(float(FRACTION_SCALE))
     # The value at 0-based rank r is the smallest value whose cumulative count exceeds r.
     picked = hist.groupBy(*keys).agg(
         F.min(F.when(F.col("cum") > lo, F.col("value"))).alias("_lo"),
         F.min(F.when(F.col("cum") > hi, F.col("value"))).alias("_hi"),
-        F.first((pos - lo).cast("double")).alias("_w"),
+        F.first(weight).alias("_w"),
     )
     return picked.select(
         *keys,

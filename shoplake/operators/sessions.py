@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions import ratio
+from shoplake.operators.clean import over_silver
+from shoplake.operators.gold import GOLD_SESSION_SUMMARY_BODY
 from shoplake.operators.quantiles import approx_percentiles, continuous_percentile
 
 SESSION_MEASURES = {
@@ -58,3 +60,27 @@ def session_comparison(sessions: DataFrame, approx: bool = False, accuracy: int
     for n in SESSION_MEASURES:
         ordered += [f"mean_{n}", f"median_{n}"]
     return out.select(*ordered)
+
+
+# DuckDB statements over the relation ``silver`` (see clean.over_silver).
+SESSION_COMPARISON_SQL = over_silver(
+    f"""
+WITH s AS ({GOLD_SESSION_SUMMARY_BODY})
+SELECT has_purchase, count(*) AS sessions,
+  avg(event_count) AS mean_events, median(event_count) AS median_events,
+  avg(session_duration_minutes) AS mean_duration_minutes,
+  median(session_duration_minutes) AS median_duration_minutes,
+  avg(view_count) AS mean_views, median(view_count) AS median_views,
+  avg(cart_count) AS mean_carts, median(cart_count) AS median_carts
+FROM s GROUP BY has_purchase
+"""
+)
+
+PURCHASE_SESSION_RATE_SQL = over_silver(
+    f"""
+WITH s AS ({GOLD_SESSION_SUMMARY_BODY})
+SELECT count(*) AS sessions, count_if(has_purchase) AS purchase_sessions,
+  count_if(has_purchase) / NULLIF(count(*), 0)::DOUBLE AS purchase_session_rate
+FROM s
+"""
+)

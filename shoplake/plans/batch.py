@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators.clean import silver_events
+from shoplake.operators import gold
+from shoplake.operators.clean import over_silver
 from shoplake.operators.gold import GOLD_BUILDERS
 from shoplake.operators.quality import assert_gate, silver_quality_gate
-from shoplake.plans.incremental import read_silver, write_silver
+from shoplake.plans.incremental import read_silver
 from shoplake.session import use_utc
 from shoplake.sources.bronze import bronze_ingest
 from shoplake.sources.layers import count_metric, write_layer, write_observed
@@ -74,4 +76,17 @@ def layer_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return out
 
 
-__all__ = ["build_silver", "layer_paths", "run_batch", "write_silver"]
+
+def _batch_counts_sql() -> str:
+    parts = [
+        "SELECT 'bronze' AS layer, count(*) AS row_count FROM shop_events",
+        "SELECT 'silver', count(*) FROM silver",
+    ]
+    for name in GOLD_BUILDERS:
+        body = getattr(gold, f"{name.upper()}_BODY")
+        parts.append(f"SELECT '{name}', count(*) FROM ({body})")
+    return "\nUNION ALL\n".join(parts)
+
+
+# DuckDB statement of the batch run's layer counts over the view ``shop_events``.
+CLICKSTREAM_BATCH_RUN_SQL = over_silver(_batch_counts_sql())

@@ -22,8 +22,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators.clean import dedup_events, silver_events
-from shoplake.operators.gold import gold_daily_sales_trend
+from shoplake.operators.clean import (
+    SILVER_EVENTS_MERGED_SQL,
+    dedup_events,
+    over_merged_silver,
+    silver_events,
+)
+from shoplake.operators.gold import GOLD_DAILY_SALES_TREND_BODY, gold_daily_sales_trend
 from shoplake.schema import SILVER_COLUMNS, SILVER_SCHEMA
 from shoplake.sources import fs
 from shoplake.sources.layers import read_layer, write_layer
@@ -119,3 +124,8 @@ def refresh_daily(
     daily = gold_daily_sales_trend(silver).where(F.col("event_date").isin(_dates_literal(affected)))
     write_daily(daily, daily_path, dynamic=True)
     return affected
+
+
+# DuckDB statements of the merged results over the views ``shop_events`` and ``log_increment``.
+SILVER_INCREMENTAL_MERGE_SQL = SILVER_EVENTS_MERGED_SQL
+GOLD_DAILY_INCREMENTAL_REFRESH_SQL = over_merged_silver(GOLD_DAILY_SALES_TREND_BODY)

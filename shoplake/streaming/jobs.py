@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import count_type, ratio
-from shoplake.operators.clean import clean_events, silver_data
+from shoplake.operators.clean import SILVER_EVENTS_SQL, clean_events, over_silver, silver_data
+from shoplake.operators.gold import GOLD_EVENT_FUNNEL_SQL, GOLD_SESSION_SUMMARY_SQL
 from shoplake.plans.incremental import merge_delivery, read_silver
 from shoplake.schema import BRONZE_SCHEMA, EVENT_KEY, RAW_COLUMNS, RAW_SCHEMA
 from shoplake.session import use_utc, work_path
@@ -253,3 +254,20 @@ def streaming_event_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_path(spark, data_dir, "streaming", "funnel")
     counts_path = stream_funnel(spark, table_path(data_dir, RAW_LOG), root)
     return funnel_from_counts(spark.read.parquet(counts_path))
+
+
+# DuckDB statements of the drained results over the view ``shop_events``: the
+# streams must end with exactly the batch results.
+STREAMING_SILVER_EVENTS_SQL = SILVER_EVENTS_SQL
+STREAMING_EVENT_FUNNEL_SQL = GOLD_EVENT_FUNNEL_SQL
+STREAMING_SESSION_SUMMARY_SQL = GOLD_SESSION_SUMMARY_SQL
+STREAMING_HOURLY_ACTIVITY_SQL = over_silver(
+    """
+SELECT date_trunc('hour', event_time) AS window_start,
+  date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
+  count_if(event_type = 'view') AS views, count_if(event_type = 'cart') AS carts,
+  count_if(event_type = 'purchase') AS purchases,
+  coalesce(sum(CASE WHEN event_type = 'purchase' THEN price END), 0) AS revenue
+FROM silver GROUP BY 1
+"""
+)
