@@ -28,3 +28,12 @@ def fill_unknown(col: Column | str) -> Column:
     """Replace a missing value by ``unknown``; keep the value otherwise."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(is_missing_text(c), F.lit(UNKNOWN)).otherwise(c)
+
+
+def clean_or_unknown(col: Column | str) -> Column:
+    """Trimmed, lower-cased text, or ``unknown`` when that is null, empty or ``null``.
+
+    Equal to ``fill_unknown(clean_text(col))`` with the normalization done once.
+    """
+    v = clean_text(col)
+    return F.when(v.isNull() | v.isin("", "null"), F.lit(UNKNOWN)).otherwise(v)

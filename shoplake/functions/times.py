@@ -12,12 +12,15 @@ def parse_event_time(col: Column | str) -> Column:
     """Timestamp of text laid out exactly as ``yyyy-MM-dd HH:mm:ss``; null otherwise.
 
     The layout check rejects padded text, other layouts and epoch digits; the
-    parser then rejects impossible dates such as 31 November.  A column that is
-    already a timestamp passes through.  Text is read in the session time zone,
-    which the jobs pin to UTC.
+    cast (Spark's fast built-in parser) then rejects impossible dates and times
+    such as 31 November or 25:61.  Text is read in the session time zone, which
+    the jobs pin to UTC.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(
-        c.rlike(EVENT_TIME_PATTERN),
-        F.try_to_timestamp(c, F.lit(EVENT_TIME_FORMAT)),
-    )
+    return F.when(c.rlike(EVENT_TIME_PATTERN), c.try_cast("timestamp"))
+
+
+def parse_event_time_with_format(col: Column | str) -> Column:
+    """As :func:`parse_event_time`, through the pattern-based parser (``EVENT_TIME_FORMAT``)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(c, F.lit(EVENT_TIME_FORMAT)))

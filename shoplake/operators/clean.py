@@ -7,8 +7,7 @@ invalid row can never displace a valid one.
 
 Only the deduplication shuffles.  It hashes rows on the event key, which
 includes the event time, so no shopper, product or category can concentrate
-rows in one task; ``row_number() = 1`` lets Spark keep a per-key top-1 in each
-map task before the shuffle.
+rows in one task, and picks each key's survivor after the shuffle.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import clean_text, fill_unknown, parse_event_time
+from shoplake.functions.text import clean_or_unknown
 from shoplake.schema import (
     EVENT_KEY,
     LINEAGE_COLUMNS,
@@ -72,7 +72,12 @@ def dedup_events(df: DataFrame, key=EVENT_KEY, order=SURVIVOR_ORDER) -> DataFram
     """
     tie_break = [c for c in ("source_file", "ingestion_time") if c in df.columns]
     w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_last() for c in order + tie_break])
-    return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    ranked = df.withColumn("_rank", F.row_number().over(w))
+    # Written as rank - 1 = 0 rather than rank = 1: the latter makes Spark add a
+    # partial top-1 before the shuffle, which sorts every row in the map tasks
+    # to drop the few duplicates.  Here rows are only hashed on the map side and
+    # sorted once, by key, after the shuffle.
+    return ranked.where((F.col("_rank") - 1) == 0).drop("_rank")
 
 
 def split_category(df: DataFrame, levels: int = 3) -> DataFrame:
@@ -87,10 +92,20 @@ def split_category(df: DataFrame, levels: int = 3) -> DataFrame:
 
 
 def clean_events(raw: DataFrame) -> DataFrame:
-    """Row-level cleaning without deduplication: normalized, filled, typed and valid rows."""
-    out = normalize_text(raw)
-    out = fill_missing(out)
-    out = parse_times(out)
+    """Row-level cleaning without deduplication: normalized, filled, typed and valid rows.
+
+    The same result as normalize_text, fill_missing, parse_times and
+    filter_valid in turn, written as one projection so each column is
+    normalized once per row.
+    """
+    out = raw.withColumns(
+        {
+            "event_type": clean_text("event_type"),
+            "brand": clean_or_unknown("brand"),
+            "category_code": clean_or_unknown("category_code"),
+            "event_time": parse_event_time("event_time"),
+        }
+    ).withColumn("event_date", F.to_date("event_time"))
     return filter_valid(out)
 
 

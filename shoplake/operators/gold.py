@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import base_measures, count_type, money_sum, ratio
 from shoplake.operators.clean import over_silver
+from shoplake.session import materialize
 from shoplake.operators.quantiles import (
     approx_percentiles,
     count_below,
@@ -146,6 +147,7 @@ def high_view_low_purchase(
     group is flagged when views >= V and its rate <= R.  Groups without views
     are never flagged.
     """
+    perf = materialize(perf)
     viewed = perf.where(F.col("views") > 0)
     if approx:
         views_cut = approx_percentiles(viewed, ["views"], [view_fraction])
@@ -303,7 +305,7 @@ def rfm_segment(r, f, m):
 def gold_rfm_segments(silver: DataFrame, approx: bool = False) -> DataFrame:
     """Per buyer: recency, frequency, monetary, quintile scores (higher is better) and segment."""
     measures = ["recency_days", "frequency", "monetary"]
-    buyers = rfm_inputs(silver)
+    buyers = materialize(rfm_inputs(silver))
     pick = approx_percentiles if approx else discrete_percentiles
     cuts = cuts_row(pick(buyers, measures, RFM_FRACTIONS), measures)
     scored = buyers.crossJoin(F.broadcast(cuts)).select(

@@ -24,6 +24,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.session import materialize
+
 DEFAULT_BUCKETS = 256
 FRACTION_SCALE = 10**6
 
@@ -44,7 +46,7 @@ def cumulative_histogram(
     """Per (group, measure, distinct value): ``n`` rows, ``cum`` rows at or below it, ``total`` rows."""
     group_cols = list(group_cols or [])
     keys = group_cols + ["measure"]
-    hist = (
+    hist = materialize(
         _long_values(df, measures, group_cols)
         .groupBy(*keys, "value")
         .agg(F.count(F.lit(1)).alias("n"))

@@ -9,6 +9,7 @@ from shoplake.functions import ratio
 from shoplake.operators.clean import over_silver
 from shoplake.operators.gold import GOLD_SESSION_SUMMARY_BODY
 from shoplake.operators.quantiles import approx_percentiles, continuous_percentile
+from shoplake.session import materialize
 
 SESSION_MEASURES = {
     "events": "event_count",
@@ -39,6 +40,7 @@ def session_comparison(sessions: DataFrame, approx: bool = False, accuracy: int
     whose rank error is at most sessions / ``accuracy``.
     """
     cols = list(SESSION_MEASURES.values())
+    sessions = materialize(sessions)
     means = sessions.groupBy("has_purchase").agg(
         F.count(F.lit(1)).alias("sessions"),
         *[F.avg(F.col(c).cast("double")).alias(f"mean_{n}") for n, c in SESSION_MEASURES.items()],

@@ -36,12 +36,20 @@ def layer_paths(out_root: str) -> dict[str, str]:
     return paths
 
 
-def build_silver(bronze: DataFrame, silver_path: str) -> dict:
-    """Clean Bronze into Silver at ``silver_path``; returns rows per event type, observed during the write."""
+def build_silver(bronze: DataFrame, silver_path: str, by_date: bool = True) -> dict:
+    """Clean Bronze into Silver at ``silver_path``; returns rows per event type, observed during the write.
+
+    With ``by_date`` the layer is partitioned by event_date, which later
+    deliveries upsert partition by partition.  Without it the files are only
+    sorted by date and time, which keeps a read-only copy to one folder while
+    row-group statistics still skip by date.
+    """
     metrics = {t: F.count_if(F.col("event_type") == t) for t in VALID_EVENT_TYPES}
     metrics["silver_rows"] = count_metric()
     silver = silver_events(bronze).sortWithinPartitions("event_date", "event_time")
-    return write_observed(silver, silver_path, metrics, "silver", partition_by=["event_date"])
+    return write_observed(
+        silver, silver_path, metrics, "silver", partition_by=["event_date"] if by_date else None
+    )
 
 
 def run_batch(

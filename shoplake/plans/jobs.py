@@ -4,7 +4,8 @@ tables (``shop_events``, ``log_increment``, ``purchase_export``,
 
 Jobs whose result is a stored layer write it under the session's shared
 checkpoint folder (``spark.checkpoint.dir``) and return it as read back.
-Jobs over Silver build it from the raw log in the same plan.
+Jobs over Silver read the stored Silver layer of the raw log, which is built
+once per version of the raw files (see :func:`silver`).
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from shoplake.operators import asof, customers, gold, market, profile, quality,
 from shoplake.operators.clean import silver_data, silver_events as clean_to_silver
 from shoplake.plans import batch, incremental
 from shoplake.session import use_utc, work_path
-from shoplake.sources import bronze, inspect, sample
+from shoplake.sources import bronze, fs, inspect, sample
 from shoplake.sources.layers import read_layer, write_layer
 from shoplake.sources.tables import (
     read_brand_picks,
@@ -37,12 +38,28 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_log(spark, table_path(data_dir, RAW_LOG))
 
 
-def silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver over the raw log, as a lazy plan."""
     use_utc(spark)
     return clean_to_silver(read_raw_with_lineage(spark, table_path(data_dir, RAW_LOG)))
 
 
+def silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored Silver layer of the raw log, built first if the raw files changed.
+
+    Analyses read Silver as the layered design intends: it is cleaned and
+    deduplicated once per version of the raw files (identified by their
+    names, sizes and modification times) and then read by every Gold job,
+    with row groups skipped by date through their statistics.
+    """
+    use_utc(spark)
+    raw_path = table_path(data_dir, RAW_LOG)
+    path = work_path(spark, data_dir, "silver", fs.fingerprint(spark, raw_path))
+    if not fs.is_complete(spark, path):
+        batch.build_silver(read_raw_with_lineage(spark, raw_path), path, by_date=False)
+    return incremental.read_silver(spark, path)
+
+
 def _stored(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
     """Write a Gold table (replacing an earlier one) and return it as read back."""
     path = work_path(spark, data_dir, "gold", name)

@@ -46,3 +46,14 @@ def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     source = data_dir if "://" in data_dir else os.path.abspath(data_dir)
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     return "/".join([checkpoint_root(spark), "shoplake", tag, *parts])
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used where several jobs read the same intermediate (a per-product,
+    per-buyer or per-session table): it is computed once instead of once per
+    job, and a lost executor recomputes nothing upstream of it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

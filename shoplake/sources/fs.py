@@ -32,3 +32,20 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder."""
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short hash of the files under ``path`` (names, sizes, modification times).
+
+    It changes whenever a file is added, replaced or rewritten, so a layer
+    derived from ``path`` can be reused exactly while the input is unchanged.
+    """
+    import hashlib
+
+    fs, p = _fs_path(spark, path)
+    entries = []
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        st = files.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
