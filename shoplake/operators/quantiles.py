@@ -51,17 +51,20 @@ def cumulative_histogram(
         .groupBy(*keys, "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    fractions = [i / buckets for i in range(1, buckets)]
-    sketch = hist.groupBy(*keys).agg(
-        F.percentile_approx("value", F.array(*[F.lit(f) for f in fractions]), 10000).alias("_edges")
-    )
-    # The sketch depends on the order rows reach it, so it is evaluated once and
-    # its few numbers (buckets - 1 per group) are fixed before both uses below.
-    spark = df.sparkSession
-    edges = spark.createDataFrame(sketch.collect(), sketch.schema)
-    bucketed = hist.join(F.broadcast(edges), keys).withColumn(
-        "_bucket", F.size(F.filter("_edges", lambda e: e < F.col("value")))
-    ).drop("_edges")
+    if buckets > 1:
+        fractions = [i / buckets for i in range(1, buckets)]
+        sketch = hist.groupBy(*keys).agg(
+            F.percentile_approx("value", F.array(*[F.lit(f) for f in fractions]), 10000).alias("_edges")
+        )
+        # The sketch depends on the order rows reach it, so it is evaluated once and
+        # its few numbers (buckets - 1 per group) are fixed before both uses below.
+        spark = df.sparkSession
+        edges = spark.createDataFrame(sketch.collect(), sketch.schema)
+        bucketed = hist.join(F.broadcast(edges), keys).withColumn(
+            "_bucket", F.size(F.filter("_edges", lambda e: e < F.col("value")))
+        ).drop("_edges")
+    else:
+        bucketed = hist.withColumn("_bucket", F.lit(0))
     bucket_totals = bucketed.groupBy(*keys, "_bucket").agg(F.sum("n").alias("_bucket_n"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)

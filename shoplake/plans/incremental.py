@@ -81,7 +81,10 @@ def merge_delivery(
         if not dates:
             return []
         merged = cleaned
-        if fs.is_complete(spark, silver_path):
+        # Silver written by an earlier merge has no _SUCCESS marker of its own
+        # (dynamic partition overwrite commits through a temporary folder), so
+        # the folder itself tells whether there is stored Silver to merge with.
+        if fs.exists(spark, silver_path):
             stored = read_silver(spark, silver_path).where(F.col("event_date").isin(_dates_literal(dates)))
             merged = dedup_events(stored.unionByName(cleaned)).select(*SILVER_COLUMNS)
         write_silver(merged, staging_path)

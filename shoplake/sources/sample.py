@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.schema import RAW_COLUMNS, RAW_SCHEMA
-from shoplake.sources.tables import csv_scan
+from shoplake.schema import RAW_SCHEMA
 
 SAMPLE_SCHEMA = T.StructType([T.StructField("row_number", T.LongType())] + RAW_SCHEMA.fields)
 
@@ -78,9 +77,22 @@ def write_csv_sample(df: DataFrame, out_path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(out_path)
 
 
+# Null fields are written empty and unquoted, empty text as "".  On reading, an
+# unquoted empty field becomes this marker (which no delivered text contains),
+# and only the marker is turned back into null, so "" stays empty text.
+NULL_MARKER = "\u0000null\u0000"
+
+
 def read_csv_sample(spark: SparkSession, out_path: str) -> DataFrame:
     """Read a sample written by :func:`write_csv_sample`."""
-    return csv_scan(spark, out_path, SAMPLE_SCHEMA).select(*SAMPLE_SCHEMA.fieldNames())
+    reader = (
+        spark.read.options(**CSV_OPTIONS)
+        .option("multiLine", "true")
+        .option("nullValue", NULL_MARKER)
+        .option("emptyValue", "")
+        .schema(SAMPLE_SCHEMA)
+    )
+    return reader.csv(out_path).select(*SAMPLE_SCHEMA.fieldNames())
 
 
 def head_sample(spark: SparkSession, raw_path: str, out_path: str, n: int) -> DataFrame:
@@ -88,5 +100,3 @@ def head_sample(spark: SparkSession, raw_path: str, out_path: str, n: int) -> Da
     write_csv_sample(repair_text(head_rows(spark, raw_path, n)), out_path)
     return read_csv_sample(spark, out_path)
 
-
-__all__ = ["RAW_COLUMNS", "head_rows", "head_sample", "file_offsets"]
