@@ -5,9 +5,9 @@ category, parse the event time, drop invalid rows, keep one row per event key,
 split the category path.  So ``' VIEW '`` and ``view`` are duplicates, and an
 invalid row can never displace a valid one.
 
-Only the deduplication shuffles.  It hashes rows on the event key, which
-includes the event time, so no shopper, product or category can concentrate
-rows in one task, and picks each key's survivor after the shuffle.
+Only the deduplication shuffles.  It partitions rows by ranges of the event
+key in time order, so no shopper, product or category can concentrate rows
+in one task, and picks each key's survivor after the shuffle.
 """
 
 from __future__ import annotations
@@ -65,11 +65,21 @@ def filter_valid(df: DataFrame) -> DataFrame:
     return df.where(valid_event_predicate())
 
 
-def dedup_events(df: DataFrame, key=EVENT_KEY, order=SURVIVOR_ORDER) -> DataFrame:
+def dedup_events(df: DataFrame, key=EVENT_KEY, order=SURVIVOR_ORDER, by_time: bool = False) -> DataFrame:
     """One row per event key: the lowest (price, category_id, category_code, brand).
 
     Remaining ties are broken by lineage so the survivor is repeatable.
+
+    The shuffle hashes rows on the key.  With ``by_time`` it range-partitions
+    them on the key in time order (event_time first) instead: that still
+    brings every copy of a key together, with no second exchange for the
+    window, and each task then holds one contiguous stretch of time, sized by
+    sampling whatever the traffic of a day.  Silver written partitioned by
+    date then gets about one file per task instead of one per task and date,
+    for the price of the sampling pass over the input.
     """
+    if by_time and key and key[0] == "event_time":
+        df = df.repartitionByRange(*key)
     tie_break = [c for c in ("source_file", "ingestion_time") if c in df.columns]
     w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_last() for c in order + tie_break])
     ranked = df.withColumn("_rank", F.row_number().over(w))
@@ -109,17 +119,19 @@ def clean_events(raw: DataFrame) -> DataFrame:
     return filter_valid(out)
 
 
-def silver_events(bronze: DataFrame) -> DataFrame:
+def silver_events(bronze: DataFrame, by_time: bool = False) -> DataFrame:
     """The Silver layer over raw or Bronze rows, in the declared column order.
 
     Rows without lineage columns get null lineage, so the same cleaning serves
-    raw scans, Bronze and streamed batches.
+    raw scans, Bronze and streamed batches.  ``by_time`` shapes the
+    deduplication shuffle for a write partitioned by date (see
+    :func:`dedup_events`).
     """
     df = bronze
     for c in LINEAGE_COLUMNS:
         if c not in df.columns:
             df = df.withColumn(c, F.lit(None).cast("timestamp" if c == "ingestion_time" else "string"))
-    out = dedup_events(clean_events(df))
+    out = dedup_events(clean_events(df), by_time=by_time)
     out = split_category(out)
     return out.select(*SILVER_COLUMNS)
 

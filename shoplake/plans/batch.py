@@ -46,7 +46,7 @@ def build_silver(bronze: DataFrame, silver_path: str, by_date: bool = True) -> d
     """
     metrics = {t: F.count_if(F.col("event_type") == t) for t in VALID_EVENT_TYPES}
     metrics["silver_rows"] = count_metric()
-    silver = silver_events(bronze).sortWithinPartitions("event_date", "event_time")
+    silver = silver_events(bronze, by_time=by_date).sortWithinPartitions("event_date", "event_time")
     return write_observed(
         silver, silver_path, metrics, "silver", partition_by=["event_date"] if by_date else None
     )

@@ -76,17 +76,18 @@ def merge_delivery(
     if staged_ok and not applied:
         log.info("resuming merge from %s", staging_path)
     else:
-        cleaned = silver_events(delivery)
+        # Silver written by an earlier merge has no _SUCCESS marker of its own
+        # (dynamic partition overwrite commits through a temporary folder), so
+        # the folder itself tells whether there is stored Silver to merge with.
+        stored_exists = fs.exists(spark, silver_path)
+        cleaned = silver_events(delivery, by_time=not stored_exists)
         dates = sorted(r[0] for r in cleaned.select("event_date").distinct().collect())
         if not dates:
             return []
         merged = cleaned
-        # Silver written by an earlier merge has no _SUCCESS marker of its own
-        # (dynamic partition overwrite commits through a temporary folder), so
-        # the folder itself tells whether there is stored Silver to merge with.
-        if fs.exists(spark, silver_path):
+        if stored_exists:
             stored = read_silver(spark, silver_path).where(F.col("event_date").isin(_dates_literal(dates)))
-            merged = dedup_events(stored.unionByName(cleaned)).select(*SILVER_COLUMNS)
+            merged = dedup_events(stored.unionByName(cleaned), by_time=True).select(*SILVER_COLUMNS)
         write_silver(merged, staging_path)
     staged = read_silver(spark, staging_path)
     dates = sorted(r[0] for r in staged.select("event_date").distinct().collect())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -49,11 +50,15 @@ def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` once as Parquet under the shared checkpoint folder and continue from that table.
 
     Used where several jobs read the same intermediate (a per-product,
     per-buyer or per-session table): it is computed once instead of once per
-    job, and a lost executor recomputes nothing upstream of it.
+    job, and a lost executor recomputes nothing upstream of it.  Unlike an
+    RDD checkpoint, which runs the plan once to count and again to write,
+    the table is written in a single pass.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/shoplake/intermediate/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

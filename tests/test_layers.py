@@ -87,10 +87,10 @@ def test_batch_run_stops_before_gold_when_the_gate_fails(spark, monkeypatch):
     raw_path = f"{scratch}/raw.parquet"
     write_raw(spark, JOURNEY_ROWS, raw_path)
 
-    def broken_silver(bronze_df):
+    def broken_silver(bronze_df, **options):
         from shoplake.operators.clean import silver_events
 
-        good = silver_events(bronze_df)
+        good = silver_events(bronze_df, **options)
         return good.unionByName(good.limit(1))
 
     monkeypatch.setattr(batch, "silver_events", broken_silver)
