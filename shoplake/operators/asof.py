@@ -7,11 +7,11 @@ before the purchase instant.
 * The first earlier event is the key's earliest event if that lies before the
   purchase, so it needs only a per-key ``min`` (partially aggregated, however
   hot the key) joined back to the purchases.
-* The last earlier event is split by calendar day: the last event of earlier
-  days comes from a per-(key, day) ``max`` and a window over those daily rows
-  (one row per day per key); the same-day part comes from a window over one
-  key's carts and purchases of one day.  No task ever holds a key's whole
-  history.
+* The last earlier event is split by hour: the last event of earlier hours
+  comes from a per-(key, hour) ``max`` and a window over those hourly rows
+  (at most one row per hour per key, bounded by the calendar); the same-hour
+  part comes from a window over one key's events of one hour.  No task ever
+  holds a key's whole history.
 """
 
 from __future__ import annotations
@@ -41,34 +41,32 @@ def first_before(targets: DataFrame, events: DataFrame, keys: list[str], out: st
 
 def last_before(targets: DataFrame, events: DataFrame, keys: list[str], out: str) -> DataFrame:
     """Add ``out``: the latest ``events`` time with the same keys strictly before the target's time."""
-    day = F.to_date("event_time")
+    hour = F.floor(F.unix_seconds("event_time") / 3600)
     tagged = events.select(*keys, "event_time", F.lit(True).alias("_is_event")).unionByName(
         targets.select(*keys, "event_time", F.lit(False).alias("_is_event"))
-    ).withColumn("_day", day)
+    ).withColumn("_hour", hour)
 
-    # Last event of every earlier day, per key: daily rows only.
-    daily = tagged.groupBy(*keys, "_day").agg(
-        F.max(F.when(F.col("_is_event"), F.col("event_time"))).alias("_day_last")
+    # Last event of every earlier hour, per key: one row per key and hour.
+    hourly = tagged.groupBy(*keys, "_hour").agg(
+        F.max(F.when(F.col("_is_event"), F.col("event_time"))).alias("_hour_last")
     )
-    earlier_days = Window.partitionBy(*keys).orderBy(F.unix_date("_day")).rangeBetween(
-        Window.unboundedPreceding, -1
-    )
-    before_day = daily.select(*keys, "_day", F.max("_day_last").over(earlier_days).alias("_before_day"))
+    earlier_hours = Window.partitionBy(*keys).orderBy("_hour").rangeBetween(Window.unboundedPreceding, -1)
+    before_hour = hourly.select(*keys, "_hour", F.max("_hour_last").over(earlier_hours).alias("_before_hour"))
 
-    # Same day, strictly earlier instant.
-    same_day = Window.partitionBy(*keys, "_day").orderBy(F.unix_micros("event_time")).rangeBetween(
+    # Same hour, strictly earlier instant.
+    same_hour = Window.partitionBy(*keys, "_hour").orderBy(F.unix_micros("event_time")).rangeBetween(
         Window.unboundedPreceding, -1
     )
-    within_day = (
+    within_hour = (
         tagged.withColumn(
-            "_same_day", F.max(F.when(F.col("_is_event"), F.col("event_time"))).over(same_day)
+            "_same_hour", F.max(F.when(F.col("_is_event"), F.col("event_time"))).over(same_hour)
         )
         .where(~F.col("_is_event"))
-        .select(*keys, "event_time", "_day", "_same_day")
+        .select(*keys, "event_time", "_hour", "_same_hour")
         .distinct()
     )
-    matched = within_day.join(before_day, keys + ["_day"], "left").select(
-        *keys, "event_time", F.greatest("_same_day", "_before_day").alias(out)
+    matched = within_hour.join(before_hour, keys + ["_hour"], "left").select(
+        *keys, "event_time", F.greatest("_same_hour", "_before_hour").alias(out)
     )
     return targets.join(matched, keys + ["event_time"], "left")
 

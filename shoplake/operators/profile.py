@@ -351,3 +351,26 @@ FROM (SELECT {col}, count(*) AS event_count FROM {table} GROUP BY {col}
 TOP_BRANDS_SQL = top_values_sql("shop_events", "brand")
 TOP_CATEGORY_CODES_SQL = top_values_sql("shop_events", "category_code")
 CLICKSTREAM_SQL_MAX_CATEGORY_SQL = "SELECT max(category_code) AS max_category_code FROM shop_events"
+
+
+def sql_query(df: DataFrame, sql: str, view: str = "clickstream") -> DataFrame:
+    """Run ad hoc SQL over ``df`` exposed as the temporary view ``view`` (default ``clickstream``)."""
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(sql)
+
+
+def cleaning_summary(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Bronze rows, Silver rows, rows removed by cleaning and their percentage (0 to 100).
+
+    Two one-row counts joined side by side; the percentage is null for an
+    empty Bronze.
+    """
+    bronze_rows = bronze.agg(F.count(F.lit(1)).alias("bronze_rows"))
+    silver_rows = silver.agg(F.count(F.lit(1)).alias("silver_rows"))
+    removed = F.col("bronze_rows") - F.col("silver_rows")
+    return bronze_rows.crossJoin(silver_rows).select(
+        "bronze_rows",
+        "silver_rows",
+        removed.alias("removed_rows"),
+        percentage(removed, "bronze_rows").alias("removed_percentage"),
+    )

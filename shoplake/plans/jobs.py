@@ -283,23 +283,13 @@ def silver_unknown_counts(spark, data_dir):
 
 
 def cleaning_summary(spark, data_dir):
-    from pyspark.sql import functions as F
-
-    bronze_rows = raw(spark, data_dir).agg(F.count(F.lit(1)).alias("bronze_rows"))
-    silver_rows = silver(spark, data_dir).agg(F.count(F.lit(1)).alias("silver_rows"))
-    both = bronze_rows.crossJoin(silver_rows)
-    removed = F.col("bronze_rows") - F.col("silver_rows")
-    return both.select(
-        "bronze_rows",
-        "silver_rows",
-        removed.alias("removed_rows"),
-        profile.percentage(removed, "bronze_rows").alias("removed_percentage"),
-    )
+    return profile.cleaning_summary(raw(spark, data_dir), silver(spark, data_dir))
 
 
 def clickstream_sql_max_category(spark, data_dir):
-    raw(spark, data_dir).createOrReplaceTempView("clickstream")
-    return spark.sql("SELECT max(category_code) AS max_category_code FROM clickstream")
+    return profile.sql_query(
+        raw(spark, data_dir), "SELECT max(category_code) AS max_category_code FROM clickstream"
+    )
 
 
 def raw_source_inspection(spark, data_dir):
