@@ -27,6 +27,10 @@ from pyspark.sql import functions as F
 from shoplake.session import materialize
 
 DEFAULT_BUCKETS = 256
+# Histograms with at most this many rows (distinct values over all groups and
+# measures) are ranked in one window per group and measure; larger ones are
+# split into buckets first.  The row count comes from the written histogram.
+SINGLE_WINDOW_LIMIT = 1_000_000
 FRACTION_SCALE = 10**6
 
 
@@ -42,8 +46,13 @@ def cumulative_histogram(
     measures: list[str],
     group_cols: list[str] | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    single_window_limit: int | None = None,
 ) -> DataFrame:
-    """Per (group, measure, distinct value): ``n`` rows, ``cum`` rows at or below it, ``total`` rows."""
+    """Per (group, measure, distinct value): ``n`` rows, ``cum`` rows at or below it, ``total`` rows.
+
+    ``buckets`` applies when the histogram exceeds ``SINGLE_WINDOW_LIMIT`` rows;
+    pass ``single_window_limit=0`` to force the bucketed path.
+    """
     group_cols = list(group_cols or [])
     keys = group_cols + ["measure"]
     hist = materialize(
@@ -51,6 +60,19 @@ def cumulative_histogram(
         .groupBy(*keys, "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    limit = SINGLE_WINDOW_LIMIT if single_window_limit is None else single_window_limit
+    if hist.count() <= limit:
+        # Few distinct values: one window per (group, measure) holds them all.
+        in_order = Window.partitionBy(*keys).orderBy("value").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        return hist.select(
+            *keys,
+            "value",
+            "n",
+            F.sum("n").over(in_order).alias("cum"),
+            F.sum("n").over(Window.partitionBy(*keys)).alias("total"),
+        )
     if buckets > 1:
         fractions = [i / buckets for i in range(1, buckets)]
         sketch = hist.groupBy(*keys).agg(
@@ -104,6 +126,7 @@ def discrete_percentiles(
     fractions: list[float],
     group_cols: list[str] | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    single_window_limit: int | None = None,
 ) -> DataFrame:
     """Per (group, measure): ``cuts``, the discrete percentile for each fraction, in order.
 
@@ -111,7 +134,7 @@ def discrete_percentiles(
     rows reaches the fraction.
     """
     group_cols = list(group_cols or [])
-    hist = cumulative_histogram(df, measures, group_cols, buckets)
+    hist = cumulative_histogram(df, measures, group_cols, buckets, single_window_limit)
     picks = [
         F.min(F.when(_reaches(F.col("cum"), F.col("total"), f), F.col("value"))).alias(f"_p{i}")
         for i, f in enumerate(fractions)
@@ -126,6 +149,7 @@ def continuous_percentile(
     fraction: float,
     group_cols: list[str] | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    single_window_limit: int | None = None,
 ) -> DataFrame:
     """Per (group, measure): ``percentile``, linearly interpolated between neighbouring ranks.
 
@@ -135,7 +159,7 @@ def continuous_percentile(
     """
     group_cols = list(group_cols or [])
     keys = group_cols + ["measure"]
-    hist = cumulative_histogram(df, measures, group_cols, buckets)
+    hist = cumulative_histogram(df, measures, group_cols, buckets, single_window_limit)
     # position x 10^6 = fraction x 10^6 x (N - 1), exactly, in whole numbers.
     scaled_pos = f"({_scaled(fraction)} * (total - 1))"
     lo = F.expr(f"{scaled_pos} div {FRACTION_SCALE}")
