@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import count_type, ratio
+from shoplake.functions.measures import MONEY_TYPE
 from shoplake.operators.clean import over_silver
 from shoplake.operators.gold import (
     discrete_percentile_sql,
@@ -177,6 +178,59 @@ def category_level_performance(silver: DataFrame, levels=(1, 2, 3)) -> DataFrame
     )
 
 
+def brand_drilldown(silver: DataFrame, levels=(1, 2, 3)) -> DataFrame:
+    """Per brand and category at each category level: the brand's measures there
+    and its share of that category's revenue.
+
+    Categories at a level are the ``category_level_<n>`` values, as in
+    :func:`category_level_performance`; null (absent level) and '' (empty
+    level) are separate categories, matched null-safely.  The stacked rows are
+    partially aggregated before the only large shuffle, so no brand or
+    category gathers its events in one task; the category totals come from
+    the (brand, level, category) aggregate, whose size is bounded by the
+    brand and category lists, not by the number of events.  Revenue is summed
+    exactly and shares are null where a category has no revenue.
+    """
+    stacked = silver.select(
+        "brand",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("level"), F.col(f"category_level_{i}").alias("category"))
+                    for i in levels
+                ]
+            )
+        ).alias("g"),
+        "event_type",
+        "price",
+    ).select("brand", "g.level", "g.category", "event_type", "price")
+    money = F.when(F.col("event_type") == "purchase", F.col("price").cast(MONEY_TYPE))
+    grouped = stacked.groupBy("brand", "level", "category").agg(
+        count_type("view").alias("views"),
+        count_type("cart").alias("carts"),
+        count_type("purchase").alias("purchases"),
+        F.coalesce(F.sum(money), F.lit(0).cast(MONEY_TYPE)).alias("_revenue"),
+    )
+    totals = grouped.groupBy(
+        F.col("level").alias("_level"), F.col("category").alias("_category")
+    ).agg(F.sum("_revenue").alias("_category_revenue"))
+    joined = grouped.join(
+        totals,
+        (F.col("level") == F.col("_level")) & F.col("category").eqNullSafe(F.col("_category")),
+    )
+    return joined.select(
+        "brand",
+        F.col("level").cast("int").alias("level"),
+        "category",
+        "views",
+        "carts",
+        "purchases",
+        F.col("_revenue").cast("double").alias("revenue"),
+        F.col("_category_revenue").cast("double").alias("category_revenue"),
+        ratio("_revenue", "_category_revenue").alias("category_revenue_share"),
+    )
+
+
 # DuckDB statements over the relation ``silver`` (see clean.over_silver).
 BRAND_HIGH_VIEW_LOW_PURCHASE_SQL = over_silver(
     f"""
@@ -261,3 +315,26 @@ FROM ({performance_sql(f"category_level_{i}").replace(f"SELECT category_level_{i
         for i in (1, 2, 3)
     )
 )
+
+BRAND_DRILLDOWN_SQL = over_silver(
+    """
+WITH stacked AS (
+  SELECT brand, 1 AS level, category_level_1 AS category, event_type, price FROM silver
+  UNION ALL SELECT brand, 2, category_level_2, event_type, price FROM silver
+  UNION ALL SELECT brand, 3, category_level_3, event_type, price FROM silver
+), g AS (
+  SELECT brand, level, category,
+    count_if(event_type = 'view') AS views,
+    count_if(event_type = 'cart') AS carts,
+    count_if(event_type = 'purchase') AS purchases,
+    coalesce(sum(CASE WHEN event_type = 'purchase' THEN CAST(price AS DECIMAL(28, 6)) END), 0) AS revenue
+  FROM stacked GROUP BY brand, level, category
+)
+SELECT brand, level, category, views, carts, purchases,
+  CAST(revenue AS DOUBLE) AS revenue,
+  CAST(sum(revenue) OVER (PARTITION BY level, category) AS DOUBLE) AS category_revenue,
+  CAST(revenue AS DOUBLE) / NULLIF(CAST(sum(revenue) OVER (PARTITION BY level, category) AS DOUBLE), 0)
+    AS category_revenue_share
+FROM g
+"""
+)

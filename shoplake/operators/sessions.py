@@ -32,6 +32,32 @@ def purchase_session_rate(sessions: DataFrame) -> DataFrame:
     )
 
 
+def session_funnel_by_hour(sessions: DataFrame) -> DataFrame:
+    """Per hour of day a session started (0-23, UTC, all days pooled): how many
+    sessions reached a cart and a purchase, and those shares.
+
+    A session reaches a stage when it holds at least one event of that type;
+    a purchase without a cart in the same session still counts as reaching
+    purchase.  The aggregate has at most 24 groups, so it is one partial
+    aggregation over the session summary.
+    """
+    by_hour = sessions.groupBy(F.hour("session_start").alias("start_hour")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("cart_count") > 0).alias("cart_sessions"),
+        F.count_if(F.col("has_purchase")).alias("purchase_sessions"),
+        F.count_if((F.col("cart_count") > 0) & F.col("has_purchase")).alias("cart_and_purchase_sessions"),
+    )
+    return by_hour.select(
+        "start_hour",
+        "sessions",
+        "cart_sessions",
+        "purchase_sessions",
+        ratio("cart_sessions", "sessions").alias("cart_session_rate"),
+        ratio("purchase_sessions", "sessions").alias("purchase_session_rate"),
+        ratio("cart_and_purchase_sessions", "cart_sessions").alias("cart_to_purchase_session_rate"),
+    )
+
+
 def session_comparison(sessions: DataFrame, approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Purchase against non-purchase sessions: count, and mean and median of events, duration, views, carts.
 
@@ -86,3 +112,21 @@ SELECT count(*) AS sessions, count_if(has_purchase) AS purchase_sessions,
 FROM s
 """
 )
+
+SESSION_FUNNEL_BY_HOUR_SQL = over_silver(
+    f"""
+WITH s AS ({GOLD_SESSION_SUMMARY_BODY}),
+h AS (
+  SELECT CAST(hour(session_start) AS INTEGER) AS start_hour,
+    count(*) AS sessions,
+    count_if(cart_count > 0) AS cart_sessions,
+    count_if(has_purchase) AS purchase_sessions,
+    count_if(cart_count > 0 AND has_purchase) AS cart_and_purchase_sessions
+  FROM s GROUP BY 1)
+SELECT start_hour, sessions, cart_sessions, purchase_sessions,
+  cart_sessions / NULLIF(sessions, 0)::DOUBLE AS cart_session_rate,
+  purchase_sessions / NULLIF(sessions, 0)::DOUBLE AS purchase_session_rate,
+  cart_and_purchase_sessions / NULLIF(cart_sessions, 0)::DOUBLE AS cart_to_purchase_session_rate
+FROM h
+"""
+)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators import asof, customers, gold, market, profile, quality, sessions, trends
+from shoplake.operators import asof, customers, gold, market, profile, quality, reconcile, sessions, trends
 from shoplake.operators.clean import silver_data, silver_events as clean_to_silver
 from shoplake.plans import batch, incremental
 from shoplake.session import use_utc, work_path
@@ -20,6 +20,7 @@ from shoplake.sources import bronze, fs, inspect, sample
 from shoplake.sources.layers import read_layer, write_layer
 from shoplake.sources.tables import (
     read_brand_picks,
+    read_purchase_export,
     read_raw_log,
     read_raw_with_lineage,
     table_path,
@@ -216,6 +217,19 @@ def cart_purchase_divergence(spark, data_dir):
     return trends.cart_purchase_divergence(gold.gold_daily_sales_trend(silver(spark, data_dir)))
 
 
+def session_funnel_by_hour(spark, data_dir):
+    return sessions.session_funnel_by_hour(gold.gold_session_summary(silver(spark, data_dir)))
+
+
+def brand_drilldown(spark, data_dir):
+    return market.brand_drilldown(silver(spark, data_dir))
+
+
+def purchase_export_reconciliation(spark, data_dir):
+    export = read_purchase_export(spark, table_path(data_dir, PURCHASE_EXPORT))
+    return reconcile.purchase_export_reconciliation(silver(spark, data_dir), export)
+
+
 # Profiling -----------------------------------------------------------------
 
 def event_type_distribution(spark, data_dir):
