@@ -49,11 +49,16 @@ def event_type_distribution(df: DataFrame) -> DataFrame:
     return out.orderBy(F.col("event_count").desc(), F.col("event_type").asc_nulls_last())
 
 
-def cardinality_overview(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> DataFrame:
+def cardinality_overview(df: DataFrame, approx: bool = False, rsd: float = 0.0125) -> DataFrame:
     """Total rows and distinct non-null users, products, sessions, category ids and brands.
 
     Values are compared as stored.  ``approx`` uses HyperLogLog++ sketches
     (relative standard deviation ``rsd``), which need no shuffle of the values.
+    The default gives 2^13 registers (a standard deviation of about 1.2%), so
+    an error of 5% lies more than four standard deviations out.  A smaller
+    ``rsd`` doubles the registers per step, and the aggregation buffer grows
+    with them: at 0.01 generating its code costs several seconds per query
+    whatever the input size.
     """
     if approx:
         distinct = [F.approx_count_distinct(c, rsd).alias(n) for n, c in CARDINALITY_COLUMNS.items()]
