@@ -44,20 +44,43 @@ def parse_times(df: DataFrame) -> DataFrame:
     return typed.withColumn("event_date", F.to_date("event_time"))
 
 
+def required_present() -> Column:
+    """Every column a Silver row needs is non-null."""
+    cond = F.col(REQUIRED_COLUMNS[0]).isNotNull()
+    for c in REQUIRED_COLUMNS[1:]:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
+def positive_finite_price() -> Column:
+    """Price above 0 and finite (Spark orders NaN above every number, so it is excluded explicitly)."""
+    price = F.col("price")
+    return (price > 0) & ~F.isnan(price) & (price != F.lit(float("inf")))
+
+
+def known_event_type() -> Column:
+    """event_type is view, cart or purchase."""
+    return F.col("event_type").isin(VALID_EVENT_TYPES)
+
+
 def valid_event_predicate() -> Column:
     """Required columns present, price finite and positive, event type known."""
-    present = [F.col(c).isNotNull() for c in REQUIRED_COLUMNS]
-    cond = present[0]
-    for p in present[1:]:
-        cond = cond & p
-    price = F.col("price")
-    return (
-        cond
-        & (price > 0)
-        & ~F.isnan(price)
-        & (price != F.lit(float("inf")))
-        & F.col("event_type").isin(VALID_EVENT_TYPES)
-    )
+    return required_present() & positive_finite_price() & known_event_type()
+
+
+def drop_null_required(df: DataFrame) -> DataFrame:
+    """Drop rows missing any required column."""
+    return df.where(required_present())
+
+
+def filter_positive_price(df: DataFrame) -> DataFrame:
+    """Keep rows with a finite price above 0."""
+    return df.where(positive_finite_price())
+
+
+def filter_event_types(df: DataFrame) -> DataFrame:
+    """Keep view, cart and purchase rows."""
+    return df.where(known_event_type())
 
 
 def filter_valid(df: DataFrame) -> DataFrame:

@@ -43,15 +43,85 @@ def _col_or_null(df: DataFrame, name: str):
     return F.col(name) if name in df.columns else F.lit(None)
 
 
-def silver_quality_gate(silver: DataFrame) -> DataFrame:
-    """One row per check (columns, types, event_type, price, unique_key, gate): violations and passed."""
-    event_type = _col_or_null(silver, "event_type")
+def _event_type_violations(df: DataFrame) -> F.Column:
+    t = _col_or_null(df, "event_type")
+    return F.count_if(t.isNull() | ~t.isin(VALID_EVENT_TYPES))
+
+
+def _price_violations(df: DataFrame) -> F.Column:
+    p = _col_or_null(df, "price")
+    return F.count_if(p.isNull() | ~(p > 0))
+
+
+def _distinct_keys(df: DataFrame) -> F.Column:
+    # A struct is never null, so keys with null parts are counted, not dropped.
+    return F.count_distinct(F.struct(*[_col_or_null(df, c).alias(c) for c in EVENT_KEY]))
+
+
+def _report(df: DataFrame, check: str, extra: list[str] | None = None) -> DataFrame:
+    return df.select(
+        F.lit(check).alias("check"),
+        F.col("violations").cast("bigint").alias("violations"),
+        (F.col("violations") == 0).alias("passed"),
+        *(extra or []),
+    )
+
+
+def check_event_types(silver: DataFrame) -> DataFrame:
+    """Rows whose event type is null or not view, cart or purchase; passes at 0."""
+    return _report(silver.agg(_event_type_violations(silver).alias("violations")), "event_type")
+
+
+def check_prices(silver: DataFrame) -> DataFrame:
+    """Rows with a null or non-positive price; passes at 0.  Also the lowest and highest price."""
     price = _col_or_null(silver, "price")
-    key = F.struct(*[_col_or_null(silver, c).alias(c) for c in EVENT_KEY])
+    agg = silver.agg(
+        _price_violations(silver).alias("violations"),
+        F.min(price).alias("min_price"),
+        F.max(price).alias("max_price"),
+    )
+    return _report(agg, "price", ["min_price", "max_price"])
+
+
+def check_unique_key(silver: DataFrame) -> DataFrame:
+    """Rows minus distinct event keys (null parts equal); passes at 0."""
+    agg = silver.agg(F.count(F.lit(1)).alias("rows"), _distinct_keys(silver).alias("distinct_keys"))
+    agg = agg.withColumn("violations", F.col("rows") - F.col("distinct_keys"))
+    return _report(agg, "unique_key", ["rows", "distinct_keys"])
+
+
+def check_columns(silver: DataFrame, expected: list[str] | None = None) -> DataFrame:
+    """One row per expected Silver column: whether it is present.  Extras and order are ignored."""
+    spark = silver.sparkSession
+    have = set(silver.columns)
+    rows = [(c, c in have) for c in (expected or SILVER_COLUMNS)]
+    return spark.createDataFrame(rows, "column_name string, present boolean")
+
+
+def check_types(silver: DataFrame) -> DataFrame:
+    """event_time must be TIMESTAMP (session time zone, not NTZ) and event_date DATE: one row each."""
+    spark = silver.sparkSession
+    types = {f.name: f.dataType for f in silver.schema.fields}
+    wanted = {"event_time": T.TimestampType(), "event_date": T.DateType()}
+    rows = [
+        (name, want.simpleString(), types[name].simpleString() if name in types else None,
+         isinstance(types.get(name), type(want)))
+        for name, want in wanted.items()
+    ]
+    return spark.createDataFrame(rows, "column_name string, expected_type string, actual_type string, passed boolean")
+
+
+def silver_quality_gate(silver: DataFrame) -> DataFrame:
+    """One row per check (columns, types, event_type, price, unique_key, gate): violations and passed.
+
+    The three data checks are the expressions of :func:`check_event_types`,
+    :func:`check_prices` and :func:`check_unique_key`, evaluated in one
+    aggregate so the gate reads Silver once.
+    """
     data = silver.agg(
-        F.count_if(event_type.isNull() | ~event_type.isin(VALID_EVENT_TYPES)).alias("event_type"),
-        F.count_if(price.isNull() | ~(price > 0)).alias("price"),
-        (F.count(F.lit(1)) - F.count_distinct(key)).alias("unique_key"),
+        _event_type_violations(silver).alias("event_type"),
+        _price_violations(silver).alias("price"),
+        (F.count(F.lit(1)) - _distinct_keys(silver)).alias("unique_key"),
     )
     data = data.select(
         F.lit(len(absent_columns(silver))).cast("bigint").alias("columns"),
