@@ -217,6 +217,10 @@ def cart_purchase_divergence(spark, data_dir):
     return trends.cart_purchase_divergence(gold.gold_daily_sales_trend(silver(spark, data_dir)))
 
 
+def weekday_hour_activity(spark, data_dir):
+    return trends.weekday_hour_activity(silver(spark, data_dir))
+
+
 def session_funnel_by_hour(spark, data_dir):
     return sessions.session_funnel_by_hour(gold.gold_session_summary(silver(spark, data_dir)))
 

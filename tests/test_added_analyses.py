@@ -1,12 +1,12 @@
-"""Purchase-export reconciliation, brand drilldown and the session funnel by start hour,
-on hand-built journeys whose results are worked out by hand."""
+"""Purchase-export reconciliation, brand drilldown, the session funnel by start hour and
+weekday-by-hour activity, on hand-built journeys whose results are worked out by hand."""
 
 import datetime as dt
 
 import pytest
 
 from rows import JOURNEY_ROWS, raw_frame
-from shoplake.operators import clean, gold, market, reconcile, sessions
+from shoplake.operators import clean, gold, market, reconcile, sessions, trends
 from shoplake.schema import PURCHASE_EXPORT_SCHEMA
 
 # Export rows in the export's own column order.  Made up for the tests: two
@@ -89,3 +89,17 @@ def test_session_funnel_by_start_hour(silver):
     assert (late["sessions"], late["cart_sessions"], late["purchase_sessions"]) == (1, 1, 0)
     assert late["cart_to_purchase_session_rate"] == 0.0
     assert rows[10]["cart_to_purchase_session_rate"] == 1.0
+
+
+def test_weekday_hour_activity(silver):
+    rows = {(r["day_of_week"], r["hour"]): r for r in trends.weekday_hour_activity(silver).collect()}
+    # 2024-01-07 is a Sunday, 01-08 and 01-15 Mondays, 01-03 a Wednesday, 01-04 a Thursday.
+    assert sorted(rows) == [(1, 9), (3, 12), (3, 23), (4, 0), (7, 10)]
+    monday = rows[(1, 9)]
+    assert (monday["days"], monday["purchases"], monday["revenue"]) == (2, 2, 120.0)
+    assert monday["revenue_per_day"] == 60.0 and monday["purchases_per_day"] == 1.0
+    assert monday["view_to_purchase_rate"] is None
+    sunday = rows[(7, 10)]
+    assert (sunday["days"], sunday["views"], sunday["carts"], sunday["purchases"]) == (1, 2, 1, 1)
+    assert sunday["view_to_purchase_rate"] == 0.5
+    assert rows[(3, 23)]["days"] == 1 and rows[(3, 23)]["revenue"] == 0.0
