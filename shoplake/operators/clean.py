@@ -5,9 +5,9 @@ category, parse the event time, drop invalid rows, keep one row per event key,
 split the category path.  So ``' VIEW '`` and ``view`` are duplicates, and an
 invalid row can never displace a valid one.
 
-Only the deduplication shuffles.  It partitions rows by ranges of the event
-key in time order, so no shopper, product or category can concentrate rows
-in one task, and picks each key's survivor after the shuffle.
+Only the deduplication shuffles, on the event key, which contains the event
+instant, so no shopper, product or category can concentrate rows in one task;
+copies of one event are reduced in the map tasks before the shuffle.
 """
 
 from __future__ import annotations
@@ -91,26 +91,39 @@ def filter_valid(df: DataFrame) -> DataFrame:
 def dedup_events(df: DataFrame, key=EVENT_KEY, order=SURVIVOR_ORDER, by_time: bool = False) -> DataFrame:
     """One row per event key: the lowest (price, category_id, category_code, brand).
 
-    Remaining ties are broken by lineage so the survivor is repeatable.
+    Remaining ties are broken by lineage so the survivor is repeatable; in
+    every ranking column a null loses to a value.
 
-    The shuffle hashes rows on the key.  With ``by_time`` it range-partitions
-    them on the key in time order (event_time first) instead: that still
-    brings every copy of a key together, with no second exchange for the
-    window, and each task then holds one contiguous stretch of time, sized by
-    sampling whatever the traffic of a day.  Silver written partitioned by
-    date then gets about one file per task instead of one per task and date,
-    for the price of the sampling pass over the input.
+    By default the survivor is a ``min`` over a struct that starts with the
+    ranking columns, grouped on the key.  Spark computes it partially in each
+    map task before the shuffle, so however many copies of one event arrive
+    (even a third of all rows), each task ships one row per key.
+
+    With ``by_time`` the rows are range-partitioned on the key in time order
+    (event_time first) instead, and the survivor is picked by a window after
+    that single exchange.  Each task then holds one contiguous stretch of
+    time, sized by sampling whatever the traffic of a day, so Silver written
+    partitioned by date gets about one file per task instead of one per task
+    and date.  That layout costs the map-side reduction of copies.
     """
-    if by_time and key and key[0] == "event_time":
-        df = df.repartitionByRange(*key)
     tie_break = [c for c in ("source_file", "ingestion_time") if c in df.columns]
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_last() for c in order + tie_break])
-    ranked = df.withColumn("_rank", F.row_number().over(w))
-    # Written as rank - 1 = 0 rather than rank = 1: the latter makes Spark add a
-    # partial top-1 before the shuffle, which sorts every row in the map tasks
-    # to drop the few duplicates.  Here rows are only hashed on the map side and
-    # sorted once, by key, after the shuffle.
-    return ranked.where((F.col("_rank") - 1) == 0).drop("_rank")
+    ranking = list(order) + tie_break
+    if by_time and key and key[0] == "event_time":
+        w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_last() for c in ranking])
+        ranked = df.repartitionByRange(*key).withColumn("_rank", F.row_number().over(w))
+        # Written as rank - 1 = 0 rather than rank = 1: the latter makes Spark add
+        # a partial top-1 before the range exchange, which sorts every row in the
+        # map tasks to drop the few duplicates.
+        return ranked.where((F.col("_rank") - 1) == 0).drop("_rank")
+    rest = [c for c in df.columns if c not in key and c not in ranking]
+    # (is null, value) per ranking column: struct order compares field by field,
+    # so a null ranks after every value, as asc_nulls_last would order it.
+    fields = []
+    for c in ranking:
+        fields += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c).alias(c)]
+    survivor = F.min(F.struct(*fields, *[F.col(c) for c in rest])).alias("_survivor")
+    picked = df.groupBy(*key).agg(survivor)
+    return picked.select(*[F.col(c) if c in key else F.col(f"_survivor.{c}").alias(c) for c in df.columns])
 
 
 def split_category(df: DataFrame, levels: int = 3) -> DataFrame:

@@ -86,3 +86,34 @@ def test_empty_input_gives_zero_counts_and_null_ratios(spark):
     assert funnel["view_to_cart_rate"] is None
     stats = profile.duplicate_report(raw_frame(spark, [])).first()
     assert stats["total_rows"] == 0 and stats["duplicate_percentage"] is None
+
+
+def test_hot_group_of_copies_keeps_the_same_survivor(spark):
+    """Thousands of copies of one event, spread over many partitions, with ties left
+    to lineage (some of it null): both deduplication plans keep the row a
+    brute-force ranking keeps."""
+    import random
+
+    rng = random.Random(7)
+    base = ("2024-10-05 12:00:00", "view", 1, 10, "a.b", "acme", 9.0, 100, "s1")
+    rows = []
+    for i in range(3000):
+        price = rng.choice([9.0, 8.5, 8.5, 12.0])
+        source = rng.choice([None, f"f{rng.randint(1, 50):02d}"])
+        rows.append((*base[:6], price, *base[7:], source))
+    others = [("2024-10-05 12:00:01", "cart", 2, 11, "x", "zed", 3.0, 101, "s2", "f99")]
+    schema = "event_time string, event_type string, product_id bigint, category_id bigint, category_code string, " \
+             "brand string, price double, user_id bigint, user_session string, source_file string"
+    df = spark.createDataFrame(rows + others, schema).repartition(16)
+    df = df.withColumn("ingestion_time", F.lit(None).cast("timestamp"))
+    cleaned = clean.clean_events(df)
+
+    def key_of(r):
+        return (r[6], r[9] is None, r[9] or "")
+
+    expected = min(rows, key=key_of)
+    for by_time in (False, True):
+        got = sorted(clean.dedup_events(cleaned, by_time=by_time).collect(), key=lambda r: r["product_id"])
+        assert len(got) == 2
+        hot = got[0]
+        assert (hot["price"], hot["source_file"]) == (expected[6], expected[9]), by_time
