@@ -99,12 +99,14 @@ def performance(silver: DataFrame, key: str | list[str], share_within: list[str]
     """Base measures, average purchase price, conversion and revenue share per group.
 
     ``revenue_share`` divides by the revenue of all groups, or of all groups
-    with the same ``share_within`` values.  The totals table has one row per
+    with the same ``share_within`` values.  The grouped table is written once
+    (see :func:`materialize`), so the totals come from it rather than from a
+    second scan and aggregation of Silver.  The totals table has one row per
     ``share_within`` value (one row without it), so it is broadcast.
     """
     keys = [key] if isinstance(key, str) else list(key)
     share_within = list(share_within or [])
-    grouped = silver.groupBy(*keys).agg(*base_measures())
+    grouped = materialize(silver.groupBy(*keys).agg(*base_measures()))
     total = grouped.groupBy(*share_within).agg(
         F.sum(F.col("revenue").cast("decimal(38,6)")).cast("double").alias("_total")
     )

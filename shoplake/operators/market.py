@@ -184,11 +184,11 @@ def brand_drilldown(silver: DataFrame, levels=(1, 2, 3)) -> DataFrame:
 
     Categories at a level are the ``category_level_<n>`` values, as in
     :func:`category_level_performance`; null (absent level) and '' (empty
-    level) are separate categories, matched null-safely.  The stacked rows are
-    partially aggregated before the only large shuffle, so no brand or
-    category gathers its events in one task; the category totals come from
-    the (brand, level, category) aggregate, whose size is bounded by the
-    brand and category lists, not by the number of events.  Revenue is summed
+    level) are separate categories.  The stacked rows are partially
+    aggregated before the only shuffle of Silver rows, so no brand or
+    category gathers its events in one task.  The category totals are a
+    window over that (brand, level, category) aggregate, so Silver is read
+    once; a window group holds at most one row per brand.  Revenue is summed
     exactly and shares are null where a category has no revenue.
     """
     stacked = silver.select(
@@ -211,14 +211,9 @@ def brand_drilldown(silver: DataFrame, levels=(1, 2, 3)) -> DataFrame:
         count_type("purchase").alias("purchases"),
         F.coalesce(F.sum(money), F.lit(0).cast(MONEY_TYPE)).alias("_revenue"),
     )
-    totals = grouped.groupBy(
-        F.col("level").alias("_level"), F.col("category").alias("_category")
-    ).agg(F.sum("_revenue").alias("_category_revenue"))
-    joined = grouped.join(
-        totals,
-        (F.col("level") == F.col("_level")) & F.col("category").eqNullSafe(F.col("_category")),
-    )
-    return joined.select(
+    category = Window.partitionBy("level", "category")
+    totals = grouped.withColumn("_category_revenue", F.sum("_revenue").over(category))
+    return totals.select(
         "brand",
         F.col("level").cast("int").alias("level"),
         "category",
