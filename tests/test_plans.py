@@ -48,3 +48,17 @@ def test_no_python_evaluation(spark, data_root, name):
 def test_top_performers_keeps_only_k_rows_per_task(spark, data_root):
     text = plan_text(jobs.top_performers(spark, f"{data_root}/sf0.01"))
     assert "WindowGroupLimit" in text
+
+
+def _silver_scans(text: str) -> int:
+    """Scans of Silver rows (those read event_type) in a formatted plan."""
+    return len(re.findall(r"ReadSchema: struct<[^>]*event_type", text))
+
+
+def test_performance_and_drilldown_read_silver_once(spark, data_root):
+    from shoplake.operators import market
+
+    silver = jobs.silver(spark, f"{data_root}/sf0.01")
+    # The grouped brand table is written while the plan is built; what is left reads only that table.
+    assert _silver_scans(plan_text(gold.gold_brand_performance(silver))) == 0
+    assert _silver_scans(plan_text(market.brand_drilldown(silver))) == 1
