@@ -14,6 +14,8 @@ import base64
 import codecs
 import gc
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +26,11 @@ from shoplake.llm import text as texts
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: States, token pairs and encoded pieces kept per worker; beyond it they are dropped and made anew.
-MAX_STATES = 300_000
-MAX_PAIRS = 1_000_000
-MAX_PIECES = 500_000
+#: What a worker keeps of states, token pairs and encoded pieces.  The most frequent ones come
+#: first; once the room is full, others are worked out each time they are needed.
+MAX_STATES = 150_000
+MAX_PAIRS = 300_000
+MAX_PIECES = 300_000
 
 #: Rank of two parts that never merge.
 UNMERGED = 1 << 62
@@ -44,15 +47,15 @@ def parse_ranks(file: bytes) -> dict[bytes, int]:
 class State(dict):
     """A state of the transducer: byte -> (ids that are now settled, next state)."""
 
-    __slots__ = ("owner", "last", "open", "rest")
+    __slots__ = ("owner", "last", "open")
 
     def __init__(self, owner: "Encoder", last: int | None, readings: tuple):
         self.owner, self.last, self.open = owner, last, readings
-        # The reading with no unfinished token is what remains when the text ends here.
-        self.rest = readings[-1][1]
 
     def __missing__(self, byte: int) -> tuple[tuple[int, ...], "State"]:
-        arc = self[byte] = self.owner.step(self, byte)
+        arc = self.owner.step(self, byte)
+        if len(self.owner.states) < MAX_STATES:
+            self[byte] = arc
         return arc
 
 
@@ -75,20 +78,18 @@ class Encoder:
             self.ends[node] = rank
         self.edges: dict[tuple[int, int], list | None] = {}
         self.pairs: dict[tuple[int | None, int], bool] = {}
-        self.reset()
         self.pieces: dict[str, bytes] = {}
-
-    def reset(self) -> None:
         self.states: dict[tuple, State] = {}
-        if len(self.pairs) > MAX_PAIRS:
-            self.pairs.clear()
         self.start = self.state(None, ((0, ()),))
 
     def state(self, last: int | None, readings: tuple) -> State:
         key = (last, readings)
-        if key not in self.states:
-            self.states[key] = State(self, last, readings)
-        return self.states[key]
+        state = self.states.get(key)
+        if state is None:
+            state = State(self, last, readings)
+            if len(self.states) < MAX_STATES:
+                self.states[key] = state
+        return state
 
     def halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two parts whose merge makes ``token``; None for one byte or a token that merging never makes."""
@@ -137,7 +138,8 @@ class Encoder:
                         i += 1
                     else:
                         j += 1
-            self.pairs[left, right] = known
+            if len(self.pairs) < MAX_PAIRS:
+                self.pairs[left, right] = known
         return known
 
     def step(self, state: State, byte: int) -> tuple[tuple[int, ...], State]:
@@ -160,22 +162,29 @@ class Encoder:
         readings = tuple((node, pending[settled:]) for node, pending in readings)
         return ids, self.state(ids[-1] if ids else state.last, readings)
 
+    def close(self, state: State, byte: int) -> tuple[int, ...]:
+        """The ids still open in ``state`` when ``byte`` is the last one; it needs no further state."""
+        for node, pending in state.open:
+            node = self.children[node].get(byte)
+            token = None if node is None else self.ends[node]
+            if token is not None and self.neighbours(pending[-1] if pending else state.last, token):
+                return (*pending, token)
+        raise ValueError("the vocabulary lacks a single byte")
+
     def encode_piece(self, piece: str) -> bytes:
         """Ids of one match of the split pattern, as little-endian unsigned 32-bit integers."""
         data = piece.encode()
         whole = self.ranks.get(data)
         if whole is not None:
             return whole.to_bytes(4, "little")
-        if len(self.states) > MAX_STATES:
-            self.reset()
         ids: list[int] = []
         state = self.start
-        for byte in data:
+        for byte in data[:-1]:
             settled, state = state[byte]
             if settled:
                 ids += settled
-        ids += state.rest
-        return np.array(ids, "<u4").tobytes()
+        ids += self.close(state, data[-1])
+        return pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, as little-endian unsigned 32-bit integers."""
@@ -184,9 +193,7 @@ class Encoder:
             ids = known.get(piece)
             if ids is None:
                 ids = self.encode_piece(piece)
-                if len(piece) <= 64:
-                    if len(known) >= MAX_PIECES:
-                        known.clear()
+                if len(known) < MAX_PIECES and len(piece) <= 64:
                     known[piece] = ids
             out.append(ids)
         return b"".join(out)
@@ -210,6 +217,15 @@ class Decoder:
         return self.stream(ids[i : i + DECODE_IDS] for i in range(0, len(ids), DECODE_IDS))
 
 
+@lru_cache(maxsize=1)
+def _codec(ranks_file: bytes) -> tuple[Encoder, Decoder]:
+    """The states that one task has made serve the next ones of the same worker."""
+    # The many small, lasting states would be walked again and again by cycle collection.
+    gc.disable()
+    ranks = parse_ranks(ranks_file)
+    return Encoder(ranks), Decoder(ranks)
+
+
 def encode_documents(docs: DataFrame, ranks_file: bytes, decode: bool = False) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers) of every whole text.
 
@@ -221,10 +237,7 @@ def encode_documents(docs: DataFrame, ranks_file: bytes, decode: bool = False) -
     shared = docs.sparkSession.sparkContext.broadcast(ranks_file)
 
     def run(batches):
-        # The many small, lasting states would be walked again and again by cycle collection.
-        gc.disable()
-        ranks = parse_ranks(shared.value)
-        encoder, decoder = Encoder(ranks), Decoder(ranks)
+        encoder, decoder = _codec(shared.value)
         for batch in batches:
             for part in texts.slices(batch, "text"):
                 ids = [encoder.encode(x or "") for x in part.column("text").to_pylist()]
@@ -243,7 +256,7 @@ def decode_documents(encoded: DataFrame, ranks_file: bytes) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(ranks_file)
 
     def run(batches):
-        decoder = Decoder(parse_ranks(shared.value))
+        _, decoder = _codec(shared.value)
         for batch in batches:
             for part in texts.slices(batch, "ids"):
                 text = ["".join(decoder.decode(x or b"")) for x in part.column("ids").to_pylist()]
