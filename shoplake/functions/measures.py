@@ -6,11 +6,13 @@ in one hash aggregate with map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Money is summed exactly as decimal, so the result does not depend on how rows
-# are split over partitions; it is turned back into a double at the end.
+# are split over partitions; it is turned back into a double at the end.  What this
+# type does not hold (fractions below a millionth, absurdly large prices) is summed
+# beside it as a double, which is 0 for ordinary prices.
 MONEY_TYPE = "decimal(28,6)"
 
 
@@ -19,10 +21,16 @@ def count_type(event_type: str, type_col: str = "event_type") -> Column:
     return F.count_if(F.col(type_col) == F.lit(event_type))
 
 
-def money_sum(col: Column | str) -> Column:
-    """Exact sum of a money column, as double; 0 when there is nothing to sum."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.sum(c.cast(MONEY_TYPE)), F.lit(0).cast(MONEY_TYPE)).cast("double")
+def money_sum(col: Column | str, window: WindowSpec | None = None) -> Column:
+    """Sum of a money column, as double; exact to a millionth, and 0 when there is nothing to sum.
+
+    With ``window``, the sum over each row's window instead of the group.
+    """
+    over = (lambda total: total.over(window)) if window is not None else (lambda total: total)
+    c = (F.col(col) if isinstance(col, str) else col).cast("double")
+    held = c.try_cast(MONEY_TYPE)
+    rest = c - F.coalesce(held.cast("double"), F.lit(0.0))
+    return F.coalesce(over(F.sum(held)).cast("double"), F.lit(0.0)) + F.coalesce(over(F.sum(rest)), F.lit(0.0))
 
 
 def revenue_sum(price_col: str = "price", type_col: str = "event_type") -> Column:

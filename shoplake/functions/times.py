@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoplake.schema import EVENT_TIME_FORMAT, EVENT_TIME_PATTERN
+from shoplake.schema import EVENT_TIME_PATTERN
 
 
 def parse_event_time(col: Column | str) -> Column:
@@ -18,9 +18,3 @@ def parse_event_time(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c.rlike(EVENT_TIME_PATTERN), c.try_cast("timestamp"))
-
-
-def parse_event_time_with_format(col: Column | str) -> Column:
-    """As :func:`parse_event_time`, through the pattern-based parser (``EVENT_TIME_FORMAT``)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(c, F.lit(EVENT_TIME_FORMAT)))

@@ -94,27 +94,18 @@ def dedup_events(df: DataFrame, key=EVENT_KEY, order=SURVIVOR_ORDER, by_time: bo
     Remaining ties are broken by lineage so the survivor is repeatable; in
     every ranking column a null loses to a value.
 
-    By default the survivor is a ``min`` over a struct that starts with the
-    ranking columns, grouped on the key.  Spark computes it partially in each
-    map task before the shuffle, so however many copies of one event arrive
-    (even a third of all rows), each task ships one row per key.
-
-    With ``by_time`` the rows are range-partitioned on the key in time order
-    (event_time first) instead, and the survivor is picked by a window after
-    that single exchange.  Each task then holds one contiguous stretch of
-    time, sized by sampling whatever the traffic of a day, so Silver written
-    partitioned by date gets about one file per task instead of one per task
-    and date.  That layout costs the map-side reduction of copies.
+    The survivor is a ``min`` over a struct that starts with the ranking columns,
+    grouped on the key.  Spark computes it partially in each map task before the
+    shuffle, so however many copies of one event arrive (even a third of all rows),
+    each task ships one row per key.
+
+    With ``by_time`` the survivors are then range-partitioned on the key in time order.
+    Each task holds one contiguous stretch of time, sized by sampling whatever the
+    traffic of a day, so Silver written partitioned by date gets about one file per task
+    instead of one per task and date.
     """
     tie_break = [c for c in ("source_file", "ingestion_time") if c in df.columns]
     ranking = list(order) + tie_break
-    if by_time and key and key[0] == "event_time":
-        w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_last() for c in ranking])
-        ranked = df.repartitionByRange(*key).withColumn("_rank", F.row_number().over(w))
-        # Written as rank - 1 = 0 rather than rank = 1: the latter makes Spark add
-        # a partial top-1 before the range exchange, which sorts every row in the
-        # map tasks to drop the few duplicates.
-        return ranked.where((F.col("_rank") - 1) == 0).drop("_rank")
     rest = [c for c in df.columns if c not in key and c not in ranking]
     # (is null, value) per ranking column: struct order compares field by field,
     # so a null ranks after every value, as asc_nulls_last would order it.
@@ -123,7 +114,8 @@ def dedup_events(df: DataFrame, key=EVENT_KEY, order=SURVIVOR_ORDER, by_time: bo
         fields += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c).alias(c)]
     survivor = F.min(F.struct(*fields, *[F.col(c) for c in rest])).alias("_survivor")
     picked = df.groupBy(*key).agg(survivor)
-    return picked.select(*[F.col(c) if c in key else F.col(f"_survivor.{c}").alias(c) for c in df.columns])
+    out = picked.select(*[F.col(c) if c in key else F.col(f"_survivor.{c}").alias(c) for c in df.columns])
+    return out.repartitionByRange(*key) if by_time else out
 
 
 def split_category(df: DataFrame, levels: int = 3) -> DataFrame:

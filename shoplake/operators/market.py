@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import count_type, ratio
-from shoplake.functions.measures import MONEY_TYPE
+from shoplake.functions.measures import money_sum, revenue_sum
 from shoplake.operators.clean import over_silver
 from shoplake.operators.gold import (
     discrete_percentile_sql,
@@ -204,15 +204,14 @@ def brand_drilldown(silver: DataFrame, levels=(1, 2, 3)) -> DataFrame:
         "event_type",
         "price",
     ).select("brand", "g.level", "g.category", "event_type", "price")
-    money = F.when(F.col("event_type") == "purchase", F.col("price").cast(MONEY_TYPE))
     grouped = stacked.groupBy("brand", "level", "category").agg(
         count_type("view").alias("views"),
         count_type("cart").alias("carts"),
         count_type("purchase").alias("purchases"),
-        F.coalesce(F.sum(money), F.lit(0).cast(MONEY_TYPE)).alias("_revenue"),
+        revenue_sum().alias("_revenue"),
     )
     category = Window.partitionBy("level", "category")
-    totals = grouped.withColumn("_category_revenue", F.sum("_revenue").over(category))
+    totals = grouped.withColumn("_category_revenue", money_sum("_revenue", category))
     return totals.select(
         "brand",
         F.col("level").cast("int").alias("level"),
@@ -220,8 +219,8 @@ def brand_drilldown(silver: DataFrame, levels=(1, 2, 3)) -> DataFrame:
         "views",
         "carts",
         "purchases",
-        F.col("_revenue").cast("double").alias("revenue"),
-        F.col("_category_revenue").cast("double").alias("category_revenue"),
+        F.col("_revenue").alias("revenue"),
+        F.col("_category_revenue").alias("category_revenue"),
         ratio("_revenue", "_category_revenue").alias("category_revenue_share"),
     )
 

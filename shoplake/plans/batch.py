@@ -19,7 +19,7 @@ from shoplake.operators import gold
 from shoplake.operators.clean import over_silver
 from shoplake.operators.gold import GOLD_BUILDERS
 from shoplake.operators.quality import assert_gate, silver_quality_gate
-from shoplake.plans.incremental import read_silver
+from shoplake.plans.incremental import read_as_written, read_silver
 from shoplake.session import use_utc
 from shoplake.sources.bronze import bronze_ingest
 from shoplake.sources.layers import count_metric, write_layer, write_observed
@@ -63,8 +63,8 @@ def run_batch(
     paths = layer_paths(out_root)
     bronze = bronze_ingest(spark, raw_path, paths["bronze"], ingested_at)
     build_silver(bronze, paths["silver"])
+    assert_gate(silver_quality_gate(read_as_written(spark, paths["silver"])))
     silver = read_silver(spark, paths["silver"])
-    assert_gate(silver_quality_gate(silver))
     for name, build in GOLD_BUILDERS.items():
         write_layer(build(silver), paths[name])
     return layer_counts(spark, paths)
@@ -73,7 +73,7 @@ def run_batch(
 def layer_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Row count of each written layer, from Parquet footers."""
     parts = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+        (read_silver(spark, path) if layer == "silver" else spark.read.parquet(path)).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(layer).alias("layer"), "row_count"
         )
         for layer, path in paths.items()

@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ from shoplake.operators.clean import (
 )
 from shoplake.operators.gold import GOLD_DAILY_SALES_TREND_BODY, gold_daily_sales_trend
 from shoplake.schema import SILVER_COLUMNS, SILVER_SCHEMA
+from shoplake.session import materialize
 from shoplake.sources import fs
 from shoplake.sources.layers import read_layer, write_layer
 
@@ -60,6 +62,19 @@ def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     return read_layer(spark, silver_path, SILVER_SCHEMA)
 
 
+def read_as_written(spark: SparkSession, silver_path: str) -> DataFrame:
+    """Stored Silver with the columns and types its files really have, for checking them.
+
+    A layer without rows has no files, and so the declared schema.
+    """
+    try:
+        return spark.read.parquet(silver_path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return read_silver(spark, silver_path)
+
+
 def _dates_literal(dates: list[dt.date]):
     return [F.lit(d) for d in dates]
 
@@ -69,30 +84,37 @@ def merge_delivery(
 ) -> list[dt.date]:
     """Upsert raw or Bronze rows of a delivery into the Silver layer at ``silver_path``.
 
-    Returns the event dates the delivery touched (bounded by the calendar).
+    A merge that an earlier call staged but did not finish is applied first.  Returns the
+    event dates touched by either (bounded by the calendar).
     """
-    staged_ok = fs.is_complete(spark, staging_path)
-    applied = fs.exists(spark, staging_path.rstrip("/") + "/_APPLIED")
-    if staged_ok and not applied:
-        log.info("resuming merge from %s", staging_path)
-    else:
-        # Silver written by an earlier merge has no _SUCCESS marker of its own
-        # (dynamic partition overwrite commits through a temporary folder), so
-        # the folder itself tells whether there is stored Silver to merge with.
-        stored_exists = fs.exists(spark, silver_path)
-        cleaned = silver_events(delivery, by_time=not stored_exists)
-        dates = sorted(r[0] for r in cleaned.select("event_date").distinct().collect())
-        if not dates:
-            return []
+    applied = f"{staging_path.rstrip('/')}/_APPLIED"
+    dates = set()
+    if fs.is_complete(spark, staging_path) and not fs.exists(spark, applied):
+        log.info("finishing the merge staged in %s", staging_path)
+        dates |= _apply_staged(spark, silver_path, staging_path)
+    # Silver written by an earlier merge has no _SUCCESS marker of its own
+    # (dynamic partition overwrite commits through a temporary folder), so
+    # the folder itself tells whether there is stored Silver to merge with.
+    stored_exists = fs.exists(spark, silver_path)
+    # The delivery is cleaned once; its dates and the merge both come from the written rows.
+    cleaned = materialize(silver_events(delivery))
+    touched = sorted(r[0] for r in cleaned.select("event_date").distinct().collect())
+    if touched:
         merged = cleaned
         if stored_exists:
-            stored = read_silver(spark, silver_path).where(F.col("event_date").isin(_dates_literal(dates)))
-            merged = dedup_events(stored.unionByName(cleaned), by_time=True).select(*SILVER_COLUMNS)
-        write_silver(merged, staging_path)
+            stored = read_silver(spark, silver_path).where(F.col("event_date").isin(_dates_literal(touched)))
+            merged = stored.unionByName(cleaned)
+        write_silver(dedup_events(merged, by_time=True), staging_path)
+        dates |= _apply_staged(spark, silver_path, staging_path)
+    return sorted(dates)
+
+
+def _apply_staged(spark: SparkSession, silver_path: str, staging_path: str) -> set[dt.date]:
+    """Replace the staged dates in Silver and mark the staging folder as applied."""
     staged = read_silver(spark, staging_path)
-    dates = sorted(r[0] for r in staged.select("event_date").distinct().collect())
+    dates = {r[0] for r in staged.select("event_date").distinct().collect()}
     write_silver(staged, silver_path, dynamic=True)
-    fs.touch(spark, staging_path.rstrip("/") + "/_APPLIED")
+    fs.touch(spark, f"{staging_path.rstrip('/')}/_APPLIED")
     return dates
 
 
@@ -109,7 +131,9 @@ def write_daily(daily: DataFrame, daily_path: str, dynamic: bool = False) -> Non
 
 
 def read_daily(spark: SparkSession, daily_path: str) -> DataFrame:
-    return spark.read.parquet(daily_path).select(*DAILY_COLUMNS)
+    """The stored daily table; its types are declared, as a table without rows has no files to take them from."""
+    no_events = spark.createDataFrame([], SILVER_SCHEMA)
+    return read_layer(spark, daily_path, gold_daily_sales_trend(no_events).select(*DAILY_COLUMNS).schema)
 
 
 def refresh_daily(

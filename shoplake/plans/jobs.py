@@ -335,8 +335,8 @@ def silver_events(spark, data_dir):
 
 
 def silver_quality_gate(spark, data_dir):
-    stored = silver_events(spark, data_dir)
-    return quality.silver_quality_gate(stored)
+    silver_events(spark, data_dir)
+    return quality.silver_quality_gate(incremental.read_as_written(spark, work_path(spark, data_dir, "layers", "silver")))
 
 
 def head_sample(spark, data_dir, n: int = HEAD_SAMPLE_ROWS):

@@ -109,7 +109,7 @@ UNKNOWN = "unknown"
 
 # Exact text layout of event_time in the raw log.
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 # Names of the Gold tables built by the batch run, in build order.
 GOLD_TABLES = [

@@ -23,7 +23,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     session without the setting gets a fresh folder of its own.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # The configured folder itself: Spark derives another folder below it for each session,
+    # in which a later session would not find what this one wrote.
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if current:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(current)

@@ -22,26 +22,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import count_type, ratio
+from shoplake.functions.measures import money_sum, revenue_sum
 from shoplake.operators.clean import SILVER_EVENTS_SQL, clean_events, over_silver, silver_data
 from shoplake.operators.gold import GOLD_EVENT_FUNNEL_SQL, GOLD_SESSION_SUMMARY_SQL
 from shoplake.plans.incremental import merge_delivery, read_silver
-from shoplake.schema import BRONZE_SCHEMA, EVENT_KEY, RAW_COLUMNS, RAW_SCHEMA
+from shoplake.schema import BRONZE_SCHEMA, EVENT_KEY, RAW_COLUMNS, RAW_SCHEMA, SILVER_SCHEMA
 from shoplake.session import use_utc, work_path
 from shoplake.sources import fs
-from shoplake.sources.layers import write_layer
+from shoplake.sources.layers import read_layer, write_layer
 from shoplake.sources.tables import table_path
 
 RAW_LOG = "shop_events"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def raw_stream(spark: SparkSession, raw_path: str, files_per_trigger: int = 1) -> DataFrame:
+def raw_stream(spark: SparkSession, raw_path: str, files_per_trigger: int | None = None) -> DataFrame:
     """New raw rows as they are delivered, with lineage columns.
 
     ``raw_path`` is a folder that receives delivery files, or one file, in
-    which case its folder is watched for files of that name.
+    which case its folder is watched for files of that name.  A backlog is one batch
+    unless ``files_per_trigger`` limits it.
     """
-    reader = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(RAW_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     folder, name = raw_path.rstrip("/").rsplit("/", 1)
     if name.endswith(".parquet") and not fs.is_dir(spark, raw_path):
         reader = reader.option("pathGlobFilter", name)
@@ -83,16 +87,14 @@ def hourly_partials(silver: DataFrame) -> DataFrame:
         count_type("view").alias("views"),
         count_type("cart").alias("carts"),
         count_type("purchase").alias("purchases"),
-        F.sum(F.when(F.col("event_type") == "purchase", F.col("price")).cast("decimal(28,6)")).alias(
-            "revenue"
-        ),
+        revenue_sum().alias("revenue"),
     ).select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
         "views",
         "carts",
         "purchases",
-        F.coalesce("revenue", F.lit(0).cast("decimal(38,6)")).cast("decimal(38,6)").alias("revenue"),
+        "revenue",
         "event_date",
     )
 
@@ -106,9 +108,7 @@ def session_partials(silver: DataFrame) -> DataFrame:
         count_type("view").alias("view_count"),
         count_type("cart").alias("cart_count"),
         count_type("purchase").alias("purchase_count"),
-        F.sum(F.when(F.col("event_type") == "purchase", F.col("price")).cast("decimal(28,6)"))
-        .cast("decimal(38,6)")
-        .alias("session_revenue"),
+        revenue_sum().alias("session_revenue"),
     )
 
 
@@ -121,7 +121,7 @@ def sessions_from_partials(partials: DataFrame) -> DataFrame:
         F.sum("view_count").alias("view_count"),
         F.sum("cart_count").alias("cart_count"),
         F.sum("purchase_count").alias("purchase_count"),
-        F.coalesce(F.sum("session_revenue"), F.lit(0)).cast("double").alias("session_revenue"),
+        money_sum("session_revenue").alias("session_revenue"),
     )
     duration = (F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(60_000_000.0)
     return merged.select(
@@ -145,6 +145,12 @@ def _refresh_dates(spark, silver_path, target_path, build, dates) -> None:
     write_layer(build(touched), target_path, partition_by=["event_date"], dynamic=True)
 
 
+def _maintained(spark: SparkSession, path: str, build) -> DataFrame:
+    """A maintained table with the types of its builder; without rows so far, an empty one."""
+    empty = build(spark.createDataFrame([], SILVER_SCHEMA))
+    return read_layer(spark, path, empty.schema) if fs.exists(spark, path) else empty
+
+
 def stream_silver(
     spark: SparkSession,
     raw_path: str,
@@ -229,6 +235,8 @@ def streaming_silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     root = work_path(spark, data_dir, "streaming", "silver")
     silver_path = stream_silver(spark, table_path(data_dir, RAW_LOG), root)
+    if not fs.exists(spark, silver_path):
+        return silver_data(spark.createDataFrame([], SILVER_SCHEMA))
     return silver_data(read_silver(spark, silver_path))
 
 
@@ -236,7 +244,7 @@ def streaming_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     root = work_path(spark, data_dir, "streaming", "hourly")
     stream_silver(spark, table_path(data_dir, RAW_LOG), root, {"hourly": hourly_partials})
-    hourly = spark.read.parquet(f"{root}/hourly")
+    hourly = _maintained(spark, f"{root}/hourly", hourly_partials)
     return hourly.select(
         "window_start", "window_end", "views", "carts", "purchases", F.col("revenue").cast("double")
     )
@@ -246,7 +254,7 @@ def streaming_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     root = work_path(spark, data_dir, "streaming", "sessions")
     stream_silver(spark, table_path(data_dir, RAW_LOG), root, {"session_partials": session_partials})
-    return sessions_from_partials(spark.read.parquet(f"{root}/session_partials"))
+    return sessions_from_partials(_maintained(spark, f"{root}/session_partials", session_partials))
 
 
 def streaming_event_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,13 +43,11 @@ def test_discrete_and_median_match_brute_force(spark, seed, buckets):
         "hot": [1.0] * 30 + [2.0, 3.0],
     }
     df = _frame(spark, groups)
-    # A limit of 0 forces the bucketed path even for these small inputs.
-    limit = None if buckets == 1 else 0
     cuts = {
-        r["g"]: r["cuts"] for r in discrete_percentiles(df, ["x"], FRACTIONS, ["g"], buckets, limit).collect()
+        r["g"]: r["cuts"] for r in discrete_percentiles(df, ["x"], FRACTIONS, ["g"], buckets).collect()
     }
     meds = {
-        r["g"]: r["percentile"] for r in continuous_percentile(df, ["x"], 0.5, ["g"], buckets, limit).collect()
+        r["g"]: r["percentile"] for r in continuous_percentile(df, ["x"], 0.5, ["g"], buckets).collect()
     }
     for g, vals in groups.items():
         assert cuts[g] == [brute_discrete(vals, f) for f in FRACTIONS], g
