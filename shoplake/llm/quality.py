@@ -10,7 +10,6 @@ weights of rare n-grams to zero.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -118,15 +117,23 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -
                     rows.append((found.index[a:b].astype(np.int32), found.value[a:b].astype(np.float32), label))
         if rows:
             rows = [rows[i] for i in np.random.default_rng(7).permutation(len(rows))]
-            yield pa.RecordBatch.from_arrays([pa.array([train(rows).astype(np.float32).tobytes()])], ["weights"])
+            weights = train(rows)
+            used = np.flatnonzero(weights)
+            # The last row counts the group.
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(used, WEIGHTS)), pa.array(np.append(weights[used], 1.0))], ["place", "weight"]
+            )
 
     groups = (
         docs.select("doc_id", "text").join(drawn, "doc_id").select("doc_id", "text", "label")
         .repartition(GROUPS, F.xxhash64("doc_id")).sortWithinPartitions("doc_id")
-        .mapInArrow(learn, "weights binary").collect()
+        .mapInArrow(learn, "place long, weight double")
     )
-    total = [np.frombuffer(row.weights, np.float32) for row in groups]
-    return reduce(np.add, total) / len(total) if total else np.zeros(WEIGHTS, np.float32)
+    # However many groups there are, one sum for each weight reaches the Spark driver.
+    total = groups.groupBy("place").agg(F.sum("weight").alias("weight")).toArrow()
+    weights = np.zeros(WEIGHTS + 1)
+    weights[total.column("place").to_numpy()] = total.column("weight").to_numpy()
+    return (weights[:-1] / max(weights[-1], 1)).astype(np.float32)
 
 
 def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
