@@ -139,7 +139,8 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
         rows.where("doc_id is not null").groupBy("w1", "w2").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
     )
     pairs = stored(candidate_pairs(distinct))
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # The ids grow with the corpus, so they are merged with the texts and never broadcast, whatever their number.
+    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
     sets = stored(docs.join(named, "doc_id", "left_semi").mapInArrow(_shingle_rows, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]))
     # Each document is first compared with the partner it met most often; that joins most classes.
     best = F.max(F.struct("bands", -F.col("other")))
