@@ -28,8 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: What a worker keeps of states, token pairs and encoded pieces.  The most frequent ones come
 #: first; once the room is full, others are worked out each time they are needed.
-MAX_STATES = 150_000
-MAX_PAIRS = 300_000
+MAX_STATES = 100_000
+MAX_PAIRS = 200_000
 MAX_PIECES = 300_000
 
 #: Rank of two parts that never merge.

@@ -28,6 +28,9 @@ PERIOD = 7
 COVER = (0, 1, 3)
 ANCHOR = WINDOW - PERIOD + 1
 
+#: Text bytes compared within a task before rows are sent; the more, the fewer rows for common passages.
+TOGETHER_BYTES = 4 << 20
+
 _COVERED = np.isin(np.arange(PERIOD), COVER)
 _LOW = (1 << 32) - 1
 
@@ -55,7 +58,7 @@ def _spread(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
 def _anchor_rows(batches):
     """A row for each anchor of a document: key, doc_id, and its first place with whether it is known to be shared."""
     for batch in batches:
-        for part in texts.slices(batch, "text"):
+        for part in texts.slices(batch, "text", TOGETHER_BYTES):
             w = texts.words(part.column("text"))
             keys, place, text = _anchors(w, texts.span_hashes(w.data, w.starts, w.ends))
             docs = part.column("doc_id").to_numpy(zero_copy_only=False)[text]
@@ -79,7 +82,7 @@ def _anchor_rows(batches):
 def _window_rows(batches):
     """Windows around shared anchors: one row to be compared, or one row for each stretch that is settled here."""
     for batch in batches:
-        for part in texts.slices(batch, "text"):
+        for part in texts.slices(batch, "text", TOGETHER_BYTES):
             w = texts.words(part.column("text"))
             ids = part.column("doc_id").to_numpy(zero_copy_only=False)
             hashes = texts.span_hashes(w.data, w.starts, w.ends)
