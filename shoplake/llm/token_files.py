@@ -12,6 +12,8 @@ part is summed from the small columns of all parts when reading.
 from __future__ import annotations
 
 import zlib
+from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +25,14 @@ from shoplake.llm import text as texts
 #: Closes every document.
 END_ID = 1
 
-#: Distinct words whose ids a worker keeps; beyond it they are dropped and encoded anew.
-MAX_WORDS = 1_000_000
+#: Distinct words whose ids a worker keeps; others are encoded once for each slice of texts.
+MAX_WORDS = 200_000
+
+#: Text bytes encoded at a time; the more, the fewer words come up again.
+TOGETHER_BYTES = 2 << 20
 
 #: Text bytes that go into one part file, before tokenizing.
-PART_BYTES = 64 << 20
+PART_BYTES = 32 << 20
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -49,19 +54,27 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, np.ndarray] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def encode(self, column: pa.Array) -> list[np.ndarray]:
         """Ids of every text of a column (null: none), each closed by END_ID."""
         split = [x.split() if x else [] for x in column.cast(pa.binary()).to_pylist()]
-        new = list({word for words in split for word in words if word not in self.known})
-        if len(self.known) + len(new) > MAX_WORDS:
-            self.known.clear()
-            new = list({word for words in split for word in words})
-        encoded = self.tokenizer.encode_batch([word.decode() for word in new], add_special_tokens=False)
-        self.known.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(new, encoded))
+        known = self.known
+        words = list(set().union(*split).difference(known))
+        found = self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
+        known.update((word, pack(f"<{len(ids)}I", *ids)) for word, ids in zip(words, (x.ids for x in found)))
         end = np.array([END_ID], "<u4").tobytes()
-        return [np.frombuffer(b"".join((*map(self.known.__getitem__, words), end)), "<i4") for words in split]
+        out = [np.frombuffer(b"".join(map(known.__getitem__, text)) + end, "<i4") for text in split]
+        if len(known) > MAX_WORDS:
+            for word in words:
+                del known[word]
+        return out
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    """The words that one task has encoded serve the next ones of the same worker."""
+    return WordEncoder(definition)
 
 
 def write_tokens(docs: DataFrame, definition: str, path: str) -> None:
@@ -74,9 +87,9 @@ def write_tokens(docs: DataFrame, definition: str, path: str) -> None:
     shared = spark.sparkContext.broadcast(definition)
 
     def run(batches):
-        encoder, before = WordEncoder(shared.value), 0
+        encoder, before = _encoder(shared.value), 0
         for batch in batches:
-            for part in texts.slices(batch, "text"):
+            for part in texts.slices(batch, "text", TOGETHER_BYTES):
                 ids = encoder.encode(part.column("text"))
                 sizes = np.array([len(x) for x in ids], np.int64)
                 offsets = np.concatenate(([0], np.cumsum(sizes)))
