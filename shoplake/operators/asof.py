@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.operators.clean import over_silver
+from shoplake.session import materialize
 
 USER_PRODUCT = ["user_id", "product_id"]
 USER_PRODUCT_SESSION = ["user_id", "product_id", "user_session"]
@@ -82,6 +83,11 @@ def _purchases(silver: DataFrame) -> DataFrame:
     return _of_type(silver, "purchase").select(*PURCHASE_ID)
 
 
+def _carts_and_purchases(silver: DataFrame) -> DataFrame:
+    """The narrow rows that matching purchases to carts reads several times, written once."""
+    return materialize(silver.where(F.col("event_type").isin("cart", "purchase")).select(*PURCHASE_ID, "event_type"))
+
+
 def first_view_lag(silver: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Per Silver purchase: the user's first earlier view of the product (any session) and the lag in seconds."""
     keys = keys or USER_PRODUCT
@@ -97,8 +103,9 @@ def first_view_lag(silver: DataFrame, keys: list[str] | None = None) -> DataFram
 def last_cart_lag(silver: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Per Silver purchase: the user's last earlier cart of the product (any session) and the lag in seconds."""
     keys = keys or USER_PRODUCT
-    carts = _of_type(silver, "cart").select(*keys, "event_time")
-    out = last_before(_purchases(silver), carts, keys, "last_cart_time")
+    events = _carts_and_purchases(silver)
+    carts = _of_type(events, "cart").select(*keys, "event_time")
+    out = last_before(_purchases(events), carts, keys, "last_cart_time")
     return out.select(
         *PURCHASE_ID,
         "last_cart_time",
@@ -109,9 +116,10 @@ def last_cart_lag(silver: DataFrame, keys: list[str] | None = None) -> DataFrame
 def purchase_lag_in_session(silver: DataFrame) -> DataFrame:
     """Per Silver purchase: first-view and last-cart lags counting only events of its own session."""
     views = _of_type(silver, "view").select(*USER_PRODUCT_SESSION, "event_time")
-    carts = _of_type(silver, "cart").select(*USER_PRODUCT_SESSION, "event_time")
-    out = first_before(_purchases(silver), views, USER_PRODUCT_SESSION, "_first_view")
-    out = last_before(out, carts, USER_PRODUCT_SESSION, "_last_cart")
+    events = _carts_and_purchases(silver)
+    carts = _of_type(events, "cart").select(*USER_PRODUCT_SESSION, "event_time")
+    out = first_before(_purchases(events), views, USER_PRODUCT_SESSION, "_first_view")
+    out = last_before(materialize(out), carts, USER_PRODUCT_SESSION, "_last_cart")
     return out.select(
         *PURCHASE_ID,
         _lag_seconds("event_time", "_first_view").alias("first_view_lag_seconds"),

@@ -20,6 +20,7 @@ from shoplake.functions.text import clean_or_unknown
 from shoplake.schema import (
     EVENT_KEY,
     LINEAGE_COLUMNS,
+    RAW_COLUMNS,
     REQUIRED_COLUMNS,
     SILVER_COLUMNS,
     SILVER_DATA_COLUMNS,
@@ -68,6 +69,21 @@ def valid_event_predicate() -> Column:
     return required_present() & positive_finite_price() & known_event_type()
 
 
+def invalid_events(raw: DataFrame) -> DataFrame:
+    """Raw rows that cleaning rejects as invalid, unchanged, with the names of the columns at fault.
+
+    Rows dropped only as duplicates are valid and not listed.
+    """
+    absent = {c: F.col(c).isNull() for c in ("category_id", "product_id", "user_id", "user_session")}
+    at_fault = absent | {
+        "event_time": parse_event_time("event_time").isNull(),
+        "event_type": ~F.coalesce(clean_text("event_type").isin(VALID_EVENT_TYPES), F.lit(False)),
+        "price": ~F.coalesce(positive_finite_price(), F.lit(False)),
+    }
+    names = F.array_compact(F.array(*[F.when(at_fault[c], F.lit(c)) for c in sorted(at_fault)]))
+    return raw.select(*RAW_COLUMNS, names.alias("invalid_columns")).where(F.size("invalid_columns") > 0)
+
+
 def drop_null_required(df: DataFrame) -> DataFrame:
     """Drop rows missing any required column."""
     return df.where(required_present())
@@ -215,6 +231,22 @@ FROM ranked WHERE rn = 1
 """
 
 
+# DuckDB statement of the rejected rows over the view ``shop_events``.
+INVALID_EVENT_QUARANTINE_SQL = r"""
+SELECT * FROM (SELECT *, list_filter([
+    CASE WHEN category_id IS NULL THEN 'category_id' END,
+    CASE WHEN event_time IS NULL OR NOT regexp_full_match(event_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+              OR try_strptime(event_time, '%Y-%m-%d %H:%M:%S') IS NULL THEN 'event_time' END,
+    CASE WHEN event_type IS NULL OR lower(trim(event_type, ' ')) NOT IN ('view', 'cart', 'purchase')
+         THEN 'event_type' END,
+    CASE WHEN price IS NULL OR NOT isfinite(price) OR price <= 0 THEN 'price' END,
+    CASE WHEN product_id IS NULL THEN 'product_id' END,
+    CASE WHEN user_id IS NULL THEN 'user_id' END,
+    CASE WHEN user_session IS NULL THEN 'user_session' END], lambda x: x IS NOT NULL) AS invalid_columns
+  FROM shop_events) WHERE len(invalid_columns) > 0
+"""
+
+
 def over_silver(body: str) -> str:
     """A DuckDB statement over the relation ``silver`` built from the view ``shop_events``."""
     return f"WITH silver AS ({SILVER_EVENTS_SQL})\nSELECT * FROM ({body})"

@@ -116,6 +116,47 @@ def rfm_segment_summary(rfm: DataFrame) -> DataFrame:
     )
 
 
+# Share of a cohort's intervals that each percentile must reach, as a whole-number fraction.
+INTERVAL_PERCENTILES = {"p25_days": (1, 4), "median_days": (1, 2), "p75_days": (3, 4), "p90_days": (9, 10)}
+
+
+def repeat_purchase_interval(silver: DataFrame) -> DataFrame:
+    """Per first-purchase cohort: buyers, repeat buyers, and days between consecutive purchase dates.
+
+    Each buyer becomes a set of dates and each cohort a count per interval length, both
+    bounded by the calendar, so the percentiles are exact running counts.
+    """
+    dates = F.array_sort(F.collect_set("event_date")).alias("dates")
+    buyers = silver.where(F.col("event_type") == "purchase").groupBy("user_id").agg(dates)
+    intervals = F.size("dates") - 1
+    gaps = F.zip_with(
+        F.slice("dates", F.lit(2), intervals), F.slice("dates", F.lit(1), intervals), lambda later, date: F.datediff(later, date)
+    )
+    # A buyer of one date keeps a row without interval.
+    rows = buyers.select(
+        F.to_date(F.date_trunc("week", F.get("dates", F.lit(0)))).alias("cohort_week"),
+        F.posexplode_outer(gaps).alias("position", "days"),
+    )
+    lengths = rows.groupBy("cohort_week", "days").agg(
+        F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("buyers"),
+        F.count_if(F.col("position") == 0).alias("repeat_buyers"),
+        F.count("days").alias("n"),
+    )
+    cohort = Window.partitionBy("cohort_week")
+    running = cohort.orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = lengths.withColumns({"cum": F.sum("n").over(running), "total": F.sum("n").over(cohort)})
+    return counted.groupBy("cohort_week").agg(
+        F.sum("buyers").alias("buyers"),
+        F.sum("repeat_buyers").alias("repeat_buyers"),
+        F.sum("n").alias("intervals"),
+        ratio(F.sum(F.col("days") * F.col("n")), F.sum("n")).alias("mean_days"),
+        *[
+            F.min(F.when(F.col("cum") * whole >= F.col("total") * part, F.col("days"))).alias(name)
+            for name, (part, whole) in INTERVAL_PERCENTILES.items()
+        ],
+    )
+
+
 # DuckDB statements over the relation ``silver`` (see clean.over_silver).
 COHORT_RANKING_SQL = over_silver(
     f"""
@@ -174,3 +215,17 @@ SELECT coalesce(sum(price), 0) AS revenue, count(DISTINCT user_id) AS purchasing
 FROM silver WHERE event_type = 'purchase'
 """
 )
+
+REPEAT_PURCHASE_INTERVAL_SQL = over_silver(
+    """
+WITH d AS (SELECT DISTINCT user_id, event_date FROM silver WHERE event_type = 'purchase'),
+g AS (SELECT user_id, min(event_date) OVER w AS first_date,
+        CAST(event_date - lag(event_date) OVER (PARTITION BY user_id ORDER BY event_date) AS INT) AS days
+      FROM d WINDOW w AS (PARTITION BY user_id))
+SELECT CAST(date_trunc('week', first_date) AS DATE) AS cohort_week, count(DISTINCT user_id) AS buyers,
+  count(DISTINCT user_id) FILTER (days IS NOT NULL) AS repeat_buyers, count(days) AS intervals,
+  avg(days) AS mean_days, quantile_disc(days, 0.25) AS p25_days, quantile_disc(days, 0.5) AS median_days,
+  quantile_disc(days, 0.75) AS p75_days, quantile_disc(days, 0.9) AS p90_days
+FROM g GROUP BY 1
+"""
+)

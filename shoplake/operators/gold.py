@@ -252,7 +252,9 @@ def gold_cohort_retention(silver: DataFrame) -> DataFrame:
         .groupBy("cohort_week", "weeks_after")
         .agg(F.count(F.lit(1)).alias("returning_users"))
     )
-    sizes = buyers.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
+    ages = materialize(ages)
+    # Every buyer returns at age 0, with the first purchase itself.
+    sizes = ages.where("weeks_after = 0").select("cohort_week", F.col("returning_users").alias("cohort_size"))
     grid = sizes.crossJoin(F.broadcast(last_event_date(silver))).select(
         "cohort_week",
         "cohort_size",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import is_missing_text, ratio
 from shoplake.schema import EVENT_KEY
+from shoplake.session import materialize
 
 CARDINALITY_COLUMNS = {
     "distinct_users": "user_id",
@@ -180,53 +181,48 @@ def preview_rows(df: DataFrame, n: int = 5, order: list[str] | None = None) -> D
 
 
 def raw_profile_report(raw: DataFrame, k: int = 20) -> DataFrame:
-    """The whole raw profile in one scan and one shuffle, as long rows.
+    """The whole raw profile as long rows, from two scans of the log.
 
-    One grouping-sets aggregate groups the log by nothing (totals, prices,
-    missing values, time range), by each identifier (distinct counts), by
-    event type, brand and category code (frequencies) and by the event key
-    (duplicates).  Every section of the report is then a small aggregate over
-    that one result, whose exchange Spark reuses.
+    One aggregate without groups gives totals, prices, missing values and the time range.
+    One grouping-sets count by each identifier (distinct counts), by event type, brand and
+    category code (frequencies) and by the event key (duplicates) is written once, and the
+    other sections are small aggregates over that table.
 
     Columns: section, item, metric, value (double), text (string value).
     """
-    d = raw.select(
-        *raw.columns,
-        F.struct(*EVENT_KEY).alias("_key"),
-    )
-    spark = raw.sparkSession
     missing_cols = list(raw.columns)
-    missing_aggs = ",\n".join(
-        f"count_if(`{c}` IS NULL OR lower(trim(CAST(`{c}` AS STRING))) IN ('', 'null')) AS `m_{c}`"
-        for c in missing_cols
+    price = _valid_price()
+    time = F.try_to_timestamp("event_time", F.lit("yyyy-MM-dd HH:mm:ss"))
+    totals = raw.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(price).alias("price_count"),
+        F.min(price).alias("min_price"),
+        F.max(price).alias("max_price"),
+        F.avg(price).alias("avg_price"),
+        F.stddev_samp(price).alias("stddev_price"),
+        F.count_if(F.col("price").isNull() | F.isnan("price")).alias("null_price_rows"),
+        F.count_if(F.col("price") <= 0).alias("non_positive_price_rows"),
+        F.min(time).alias("min_time"),
+        F.max(time).alias("max_time"),
+        *[F.count_if(is_missing_text(c)).alias(f"m_{c}") for c in missing_cols],
     )
-    grouped = spark.sql(
-        f"""
-        SELECT grouping_id() AS gid, user_id, product_id, user_session, category_id,
-               brand, category_code, event_type, _key,
-               count(1) AS n,
-               count(CASE WHEN NOT isnan(price) THEN price END) AS price_count,
-               min(CASE WHEN NOT isnan(price) THEN price END) AS min_price,
-               max(CASE WHEN NOT isnan(price) THEN price END) AS max_price,
-               avg(CASE WHEN NOT isnan(price) THEN price END) AS avg_price,
-               stddev_samp(CASE WHEN NOT isnan(price) THEN price END) AS stddev_price,
-               count_if(price IS NULL OR isnan(price)) AS null_price_rows,
-               count_if(price <= 0) AS non_positive_price_rows,
-               min(try_to_timestamp(event_time, 'yyyy-MM-dd HH:mm:ss')) AS min_time,
-               max(try_to_timestamp(event_time, 'yyyy-MM-dd HH:mm:ss')) AS max_time,
-               {missing_aggs}
-        FROM {{profile_input}}
-        GROUP BY GROUPING SETS ((), (user_id), (product_id), (user_session), (category_id),
-                                (brand), (category_code), (event_type), (_key))
-        """,
-        profile_input=d,
+    grouped = materialize(
+        raw.sparkSession.sql(
+            """
+            SELECT grouping_id() AS gid, user_id, product_id, user_session, category_id,
+                   brand, category_code, event_type, _key, count(1) AS n
+            FROM {profile_input}
+            GROUP BY GROUPING SETS ((user_id), (product_id), (user_session), (category_id),
+                                    (brand), (category_code), (event_type), (_key))
+            """,
+            profile_input=raw.select("*", F.struct(*EVENT_KEY).alias("_key")),
+        )
     )
     gid = {}
     cols = ["user_id", "product_id", "user_session", "category_id", "brand", "category_code", "event_type", "_key"]
     # grouping_id() sets one bit per column left out of the grouping set, first column highest.
     for i, c in enumerate(cols):
         gid[c] = ((1 << len(cols)) - 1) ^ (1 << (len(cols) - 1 - i))
-    gid["total"] = (1 << len(cols)) - 1
 
     def row(section, item, metric, value, text=None):
         return F.struct(
@@ -237,7 +233,6 @@ def raw_profile_report(raw: DataFrame, k: int = 20) -> DataFrame:
             (text if text is not None else F.lit(None)).cast("string").alias("text"),
         )
 
-    totals = grouped.where(F.col("gid") == gid["total"])
     total_rows = [
         row("size", None, "total_rows", F.col("n")),
         row("price", None, "price_count", F.col("price_count")),
@@ -252,7 +247,7 @@ def raw_profile_report(raw: DataFrame, k: int = 20) -> DataFrame:
     ] + [
         row("missing", c, "missing_count", F.col(f"m_{c}")) for c in missing_cols
     ] + [
-        row("missing", c, "missing_percentage", F.col(f"m_{c}") * 100.0 / F.col("n")) for c in missing_cols
+        row("missing", c, "missing_percentage", percentage(f"m_{c}", "n")) for c in missing_cols
     ]
     sections = [totals.select(F.explode(F.array(*total_rows)).alias("r"))]
     for name, c in CARDINALITY_COLUMNS.items():
@@ -261,7 +256,7 @@ def raw_profile_report(raw: DataFrame, k: int = 20) -> DataFrame:
         )
         sections.append(part)
     keys = grouped.where(F.col("gid") == gid["_key"]).agg(
-        F.count(F.lit(1)).alias("distinct_keys"), F.sum("n").alias("rows")
+        F.count(F.lit(1)).alias("distinct_keys"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows")
     )
     sections.append(
         keys.select(
@@ -273,7 +268,7 @@ def raw_profile_report(raw: DataFrame, k: int = 20) -> DataFrame:
                         "duplicates",
                         None,
                         "duplicate_percentage",
-                        (F.col("rows") - F.col("distinct_keys")) * 100.0 / F.col("rows"),
+                        percentage(F.col("rows") - F.col("distinct_keys"), "rows"),
                     ),
                 )
             ).alias("r")

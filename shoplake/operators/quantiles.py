@@ -30,10 +30,11 @@ DEFAULT_BUCKETS = 256
 FRACTION_SCALE = 10**6
 
 
-def _long_values(df: DataFrame, measures: list[str], group_cols: list[str]) -> DataFrame:
-    """One row per (group, measure, non-null value), values as double."""
-    casted = df.select(*group_cols, *[F.col(m).cast("double").alias(m) for m in measures])
-    long = casted.unpivot(group_cols, measures, "measure", "value")
+def _long_values(df: DataFrame, measures: list[str], group_cols: list[str], weight: str | None = None) -> DataFrame:
+    """One row per (group, measure, non-null value), values as double; ``_weight`` rows stand behind each."""
+    weights = F.lit(1) if weight is None else F.col(weight)
+    casted = df.select(*group_cols, weights.alias("_weight"), *[F.col(m).cast("double").alias(m) for m in measures])
+    long = casted.unpivot([*group_cols, "_weight"], measures, "measure", "value")
     return long.where(F.col("value").isNotNull())
 
 
@@ -42,14 +43,18 @@ def cumulative_histogram(
     measures: list[str],
     group_cols: list[str] | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    weight: str | None = None,
 ) -> DataFrame:
-    """Per (group, measure, distinct value): ``n`` rows, ``cum`` rows at or below it, ``total`` rows."""
+    """Per (group, measure, distinct value): ``n`` rows, ``cum`` rows at or below it, ``total`` rows.
+
+    With ``weight``, each row of ``df`` stands for that many rows.
+    """
     group_cols = list(group_cols or [])
     keys = group_cols + ["measure"]
     hist = materialize(
-        _long_values(df, measures, group_cols)
+        _long_values(df, measures, group_cols, weight)
         .groupBy(*keys, "value")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("_weight").alias("n"))
     )
     if buckets > 1:
         fractions = [i / buckets for i in range(1, buckets)]
@@ -104,14 +109,15 @@ def discrete_percentiles(
     fractions: list[float],
     group_cols: list[str] | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per (group, measure): ``cuts``, the discrete percentile for each fraction, in order.
 
     The discrete percentile is the smallest value whose cumulative share of
-    rows reaches the fraction.
+    rows reaches the fraction.  With ``weight``, each row of ``df`` stands for that many rows.
     """
     group_cols = list(group_cols or [])
-    hist = cumulative_histogram(df, measures, group_cols, buckets)
+    hist = cumulative_histogram(df, measures, group_cols, buckets, weight)
     picks = [
         F.min(F.when(_reaches(F.col("cum"), F.col("total"), f), F.col("value"))).alias(f"_p{i}")
         for i, f in enumerate(fractions)

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.clean import silver_events
 from shoplake.operators import gold
-from shoplake.operators.clean import over_silver
+from shoplake.operators.clean import over_merged_silver, over_silver
 from shoplake.operators.gold import GOLD_BUILDERS
 from shoplake.operators.quality import assert_gate, silver_quality_gate
-from shoplake.plans.incremental import read_as_written, read_silver
+from shoplake.plans.incremental import merge_delivery, read_as_written, read_silver
 from shoplake.session import use_utc
 from shoplake.sources.bronze import bronze_ingest
 from shoplake.sources.layers import count_metric, write_layer, write_observed
@@ -57,17 +57,44 @@ def run_batch(
     raw_path: str,
     out_root: str,
     ingested_at: dt.datetime | None = None,
+    file_format: str = "parquet",
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Run every layer; returns one row per written table: layer, row_count (read from the written table)."""
+    """Run every layer; returns one row per written table: layer, row_count (read from the written table).
+
+    The raw log may be ``parquet`` or headed ``csv`` (see :func:`bronze_ingest`).
+    """
     use_utc(spark)
     paths = layer_paths(out_root)
-    bronze = bronze_ingest(spark, raw_path, paths["bronze"], ingested_at)
+    bronze = bronze_ingest(spark, raw_path, paths["bronze"], ingested_at, file_format, multi_line)
     build_silver(bronze, paths["silver"])
+    build_gold(spark, paths)
+    return layer_counts(spark, paths)
+
+
+def build_gold(spark: SparkSession, paths: dict[str, str]) -> None:
+    """Replace the nine Gold tables from stored Silver; raises before the first one if the gate fails."""
     assert_gate(silver_quality_gate(read_as_written(spark, paths["silver"])))
     silver = read_silver(spark, paths["silver"])
     for name, build in GOLD_BUILDERS.items():
         write_layer(build(silver), paths[name])
-    return layer_counts(spark, paths)
+
+
+def refresh_with_delivery(spark: SparkSession, delivery_path: str, out_root: str) -> DataFrame:
+    """Take a later delivery through the layers that :func:`run_batch` wrote to ``out_root``.
+
+    Silver is merged date by date.  Gold is built again from all of Silver, since shares,
+    scores, flags and retention can change in rows the delivery has no event for.  Running
+    the same delivery again, also after a stop, ends with the same layers.  Returns layer
+    and row_count of Silver and the Gold tables.
+    """
+    use_utc(spark)
+    root = out_root.rstrip("/")
+    paths = layer_paths(root)
+    delivery = bronze_ingest(spark, delivery_path, f"{root}/delivery/bronze")
+    merge_delivery(spark, paths["silver"], delivery, f"{root}/delivery/staging")
+    build_gold(spark, paths)
+    return layer_counts(spark, {name: path for name, path in paths.items() if name != "bronze"})
 
 
 def layer_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
@@ -85,11 +112,8 @@ def layer_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 
 
-def _batch_counts_sql() -> str:
-    parts = [
-        "SELECT 'bronze' AS layer, count(*) AS row_count FROM shop_events",
-        "SELECT 'silver', count(*) FROM silver",
-    ]
+def _layer_counts_sql() -> str:
+    parts = ["SELECT 'silver' AS layer, count(*) AS row_count FROM silver"]
     for name in GOLD_BUILDERS:
         body = getattr(gold, f"{name.upper()}_BODY")
         parts.append(f"SELECT '{name}', count(*) FROM ({body})")
@@ -97,4 +121,9 @@ def _batch_counts_sql() -> str:
 
 
 # DuckDB statement of the batch run's layer counts over the view ``shop_events``.
-CLICKSTREAM_BATCH_RUN_SQL = over_silver(_batch_counts_sql())
+CLICKSTREAM_BATCH_RUN_SQL = over_silver(
+    f"SELECT 'bronze' AS layer, count(*) AS row_count FROM shop_events UNION ALL {_layer_counts_sql()}"
+)
+
+# The counts after a later delivery, over ``shop_events`` and ``log_increment``.
+DELIVERY_REFRESH_RUN_SQL = over_merged_silver(_layer_counts_sql())

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators import asof, customers, gold, market, profile, quality, reconcile, sessions, trends
-from shoplake.operators.clean import silver_data, silver_events as clean_to_silver
+from shoplake.operators import asof, customers, gold, market, merchandising, profile, quality, reconcile, sessions, traffic, trends
+from shoplake.operators.clean import invalid_events, silver_data, silver_events as clean_to_silver
 from shoplake.plans import batch, incremental
-from shoplake.session import use_utc, work_path
+from shoplake.schema import EVENT_KEY
+from shoplake.session import materialize, use_utc, work_path
 from shoplake.sources import bronze, fs, inspect, sample
 from shoplake.sources.layers import read_layer, write_layer
 from shoplake.sources.tables import (
@@ -200,8 +201,13 @@ def purchase_lag_in_session(spark, data_dir):
     return asof.purchase_lag_in_session(silver(spark, data_dir))
 
 
+def _daily(spark, data_dir):
+    """The daily table, written once for analyses that compare its days with each other."""
+    return materialize(gold.gold_daily_sales_trend(silver(spark, data_dir)))
+
+
 def lagged_interest_signal(spark, data_dir):
-    return trends.lagged_interest_signal(gold.gold_daily_sales_trend(silver(spark, data_dir)))
+    return trends.lagged_interest_signal(_daily(spark, data_dir))
 
 
 def peak_periods(spark, data_dir):
@@ -210,11 +216,11 @@ def peak_periods(spark, data_dir):
 
 
 def revenue_growth_drivers(spark, data_dir):
-    return trends.revenue_growth_drivers(gold.gold_daily_sales_trend(silver(spark, data_dir)))
+    return trends.revenue_growth_drivers(_daily(spark, data_dir))
 
 
 def cart_purchase_divergence(spark, data_dir):
-    return trends.cart_purchase_divergence(gold.gold_daily_sales_trend(silver(spark, data_dir)))
+    return trends.cart_purchase_divergence(_daily(spark, data_dir))
 
 
 def weekday_hour_activity(spark, data_dir):
@@ -234,6 +240,35 @@ def purchase_export_reconciliation(spark, data_dir):
     return reconcile.purchase_export_reconciliation(silver(spark, data_dir), export)
 
 
+def repeat_purchase_interval(spark, data_dir):
+    return customers.repeat_purchase_interval(silver(spark, data_dir))
+
+
+def abandoned_carts(spark, data_dir):
+    return merchandising.abandoned_carts(silver(spark, data_dir))
+
+
+def also_bought_products(spark, data_dir):
+    return merchandising.also_bought_products(silver(spark, data_dir))
+
+
+def price_band_conversion(spark, data_dir):
+    return merchandising.price_band_conversion(silver(spark, data_dir))
+
+
+def crawler_adjusted_funnel(spark, data_dir):
+    return traffic.crawler_adjusted_funnel(silver(spark, data_dir))
+
+
+def category_code_recovery(spark, data_dir):
+    """Write Silver with recovered category codes; return what was recovered per category id."""
+    s = silver(spark, data_dir)
+    usage = merchandising.category_code_usage(s)
+    codes = merchandising.category_codes(usage)
+    write_layer(merchandising.with_recovered_codes(s, codes), work_path(spark, data_dir, "layers", "silver_recovered"))
+    return merchandising.category_code_recovery(usage, codes)
+
+
 # Profiling -----------------------------------------------------------------
 
 def event_type_distribution(spark, data_dir):
@@ -310,11 +345,24 @@ def clickstream_sql_max_category(spark, data_dir):
     )
 
 
+def preview_rows(spark, data_dir, n: int = 5):
+    return profile.preview_rows(silver(spark, data_dir), n, EVENT_KEY)
+
+
+def _delivered(spark, data_dir, names):
+    return {name: inspect.read_as_delivered(spark, table_path(data_dir, name)) for name in names}
+
+
+def source_event_type_counts(spark, data_dir):
+    return inspect.source_event_type_counts(_delivered(spark, data_dir, [RAW_LOG, INCREMENT, PURCHASE_EXPORT]))
+
+
 def raw_source_inspection(spark, data_dir):
-    sources = {
-        RAW_LOG: inspect.read_as_delivered(spark, table_path(data_dir, RAW_LOG)),
-        PURCHASE_EXPORT: inspect.read_as_delivered(spark, table_path(data_dir, PURCHASE_EXPORT)),
-    }
+    """Columns, types and row counts; event type counts of the sources that have them are written beside."""
+    sources = _delivered(spark, data_dir, [RAW_LOG, PURCHASE_EXPORT])
+    counts = inspect.source_event_type_counts(sources)
+    if counts is not None:
+        write_layer(counts, work_path(spark, data_dir, "inspection", "event_type_counts"))
     return inspect.inspect_sources(sources)
 
 
@@ -339,6 +387,14 @@ def silver_quality_gate(spark, data_dir):
     return quality.silver_quality_gate(incremental.read_as_written(spark, work_path(spark, data_dir, "layers", "silver")))
 
 
+def invalid_event_quarantine(spark, data_dir):
+    """Write the raw rows that cleaning rejects, with the columns at fault, and return them."""
+    found = invalid_events(raw(spark, data_dir))
+    path = work_path(spark, data_dir, "layers", "quarantine")
+    write_layer(found, path)
+    return read_layer(spark, path, found.schema)
+
+
 def head_sample(spark, data_dir, n: int = HEAD_SAMPLE_ROWS):
     return sample.head_sample(
         spark,
@@ -352,6 +408,12 @@ def clickstream_batch_run(spark, data_dir):
     return batch.run_batch(spark, table_path(data_dir, RAW_LOG), work_path(spark, data_dir, "batch"))
 
 
+def delivery_refresh_run(spark, data_dir):
+    root = work_path(spark, data_dir, "delivery_refresh")
+    batch.run_batch(spark, table_path(data_dir, RAW_LOG), root)
+    return batch.refresh_with_delivery(spark, table_path(data_dir, INCREMENT), root)
+
+
 def _initial_layers(spark, data_dir, root):
     """Bronze and Silver over the raw log, as the state a later delivery is merged into."""
     use_utc(spark)

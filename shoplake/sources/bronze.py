@@ -16,13 +16,16 @@ def bronze_ingest(
     raw_path: str,
     bronze_path: str,
     ingested_at: dt.datetime | None = None,
+    file_format: str = "parquet",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Land the raw log at ``raw_path`` in Bronze at ``bronze_path`` and return Bronze.
 
-    The raw log is read with its declared schema; the write replaces any earlier
+    The raw log is read with its declared schema, from ``parquet`` or headed ``csv`` files
+    (``multi_line`` if texts in them hold line breaks); the write replaces any earlier
     Bronze, so a rerun never appends.  The row count is observed during the
     write and logged.
     """
-    rows = read_raw_with_lineage(spark, raw_path, ingested_at)
+    rows = read_raw_with_lineage(spark, raw_path, ingested_at, file_format, multi_line)
     write_observed(rows, bronze_path, {"bronze_rows": count_metric()}, "bronze")
     return read_layer(spark, bronze_path, BRONZE_SCHEMA)

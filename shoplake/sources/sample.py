@@ -13,19 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.schema import RAW_SCHEMA
+from shoplake.sources.tables import CSV_OPTIONS, csv_scan
 
 SAMPLE_SCHEMA = T.StructType([T.StructField("row_number", T.LongType())] + RAW_SCHEMA.fields)
 
-# Writing and reading the sample use the same CSV dialect, so text survives the
-# round trip exactly: surrounding spaces kept, quotes doubled, "" for empty text.
-CSV_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
 def file_offsets(spark: SparkSession, path: str, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
     """Per file of the table: its row count and the number of rows in files before it."""
@@ -46,16 +37,17 @@ def head_rows(spark: SparkSession, path: str, n: int, schema: T.StructType = RAW
     if n <= 0:
         return spark.createDataFrame([], SAMPLE_SCHEMA)
     offsets = file_offsets(spark, path, schema).where(F.col("offset") < n)
-    needed = offsets.select("file", "offset").collect()  # one row per file, never data rows
+    needed = offsets.select(F.col("file").alias("_file"), "offset").collect()  # one row per file, never data rows
     if not needed:
         return spark.createDataFrame([], SAMPLE_SCHEMA)
-    scan = spark.read.schema(schema).parquet(*[r["file"] for r in needed])
-    positioned = scan.select(
+    positioned = spark.read.schema(schema).parquet(path).select(
         *schema.fieldNames(),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_pos"),
     )
-    starts = offsets.select(F.col("file").alias("_file"), "offset")
+    # Spark compares the paths with the file listing and opens only these files.
+    positioned = positioned.where(F.col("_file").isin([r["_file"] for r in needed]))
+    starts = spark.createDataFrame(needed, "_file string, offset long")
     numbered = positioned.join(F.broadcast(starts), "_file").withColumn(
         "row_number", F.col("offset") + F.col("_pos") + 1
     )
@@ -77,22 +69,9 @@ def write_csv_sample(df: DataFrame, out_path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(out_path)
 
 
-# Null fields are written empty and unquoted, empty text as "".  On reading, an
-# unquoted empty field becomes this marker (which no delivered text contains),
-# and only the marker is turned back into null, so "" stays empty text.
-NULL_MARKER = "\u0000null\u0000"
-
-
 def read_csv_sample(spark: SparkSession, out_path: str) -> DataFrame:
     """Read a sample written by :func:`write_csv_sample`."""
-    reader = (
-        spark.read.options(**CSV_OPTIONS)
-        .option("multiLine", "true")
-        .option("nullValue", NULL_MARKER)
-        .option("emptyValue", "")
-        .schema(SAMPLE_SCHEMA)
-    )
-    return reader.csv(out_path).select(*SAMPLE_SCHEMA.fieldNames())
+    return csv_scan(spark, out_path, SAMPLE_SCHEMA, multi_line=True).select(*SAMPLE_SCHEMA.fieldNames())
 
 
 def head_sample(spark: SparkSession, raw_path: str, out_path: str, n: int) -> DataFrame:

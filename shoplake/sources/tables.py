@@ -33,31 +33,48 @@ def parquet_scan(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def csv_scan(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, infer: bool = False
-) -> DataFrame:
-    """Read a headed CSV file or folder.
-
-    The pipeline passes a declared schema; inference (an extra pass over the
-    data) is only for first inspection of an unknown file.  Spaces around
-    values are kept, since they are part of the raw text.
+# CSV as the shop delivers it and as samples are written: quotes doubled, surrounding
+# spaces kept, null an empty field and empty text a quoted one.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+# On reading, an unquoted empty field becomes this marker (which no delivered text
+# contains), and only the marker is turned back into null, so "" stays empty text.
+NULL_MARKER = "\u0000null\u0000"
+
+
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
+    """Read a headed CSV file or folder, its columns matched to ``schema`` by name.
+
+    All files must have the header of the first one; another header fails the read.
+    Columns that ``schema`` does not name are read as text.  Large files are split over
+    tasks; texts with line breaks need ``multi_line``, which reads each file in one task.
     """
     reader = (
-        spark.read.option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        spark.read.options(**CSV_OPTIONS)
+        .option("multiLine", multi_line)
+        .option("nullValue", NULL_MARKER)
+        .option("emptyValue", "")
     )
-    if schema is not None:
-        reader = reader.schema(schema)
-    elif infer:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    types = {f.name: f.dataType for f in schema.fields}
+    header = reader.csv(path).columns
+    stored = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])
+    return reader.option("enforceSchema", False).schema(stored).csv(path)
 
 
-def read_raw_log(spark: SparkSession, path: str) -> DataFrame:
-    """The raw event log with its nine declared columns."""
+def read_raw_log(
+    spark: SparkSession, path: str, file_format: str = "parquet", multi_line: bool = False
+) -> DataFrame:
+    """The raw event log with its nine declared columns, from ``parquet`` or headed ``csv`` files."""
+    if file_format == "csv":
+        return csv_scan(spark, path, RAW_SCHEMA, multi_line)
+    if file_format != "parquet":
+        raise ValueError(f"file_format must be parquet or csv, not {file_format}")
     return parquet_scan(spark, path, RAW_SCHEMA)
 
 
@@ -92,7 +109,11 @@ def with_lineage(scan: DataFrame, ingested_at: dt.datetime | None = None) -> Dat
 
 
 def read_raw_with_lineage(
-    spark: SparkSession, path: str, ingested_at: dt.datetime | None = None
+    spark: SparkSession,
+    path: str,
+    ingested_at: dt.datetime | None = None,
+    file_format: str = "parquet",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Raw log rows with lineage columns, as Bronze stores them."""
-    return with_lineage(read_raw_log(spark, path), ingested_at)
+    return with_lineage(read_raw_log(spark, path, file_format, multi_line), ingested_at)

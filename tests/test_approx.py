@@ -44,3 +44,24 @@ def test_approx_rfm_and_flags_have_the_exact_columns(spark, data_dir):
     flagged = gold.gold_product_performance(s, approx=True)
     assert flagged.columns == gold.gold_product_performance(s).columns
     assert flagged.where("views = 0 AND high_view_low_purchase").count() == 0
+
+
+def test_approx_rfm_scores_within_one_percent_of_rank(spark, data_dir):
+    rows = gold.gold_rfm_segments(jobs.silver(spark, data_dir), approx=True).toPandas()
+    # A score of s says that s - 1 cut points, at ranks 0.2, 0.4, ..., lie below the value.
+    for value, score in {
+        "recency_days": 6 - rows["r_score"], "frequency": rows["f_score"], "monetary": rows["m_score"]
+    }.items():
+        below = rows[value].rank(method="min").sub(1) / len(rows)
+        up_to = rows[value].rank(method="max") / len(rows)
+        assert (up_to >= (score - 1) / 5 - 0.01).all(), value
+        assert ((below <= score / 5 + 0.01) | (score == 5)).all(), value
+
+
+def test_approx_flags_differ_from_exact_ones_only_near_the_cut_points(spark, data_dir):
+    s = jobs.silver(spark, data_dir)
+    exact = gold.gold_product_performance(s).toPandas().set_index("product_id")
+    approx = gold.gold_product_performance(s, approx=True).toPandas().set_index("product_id")
+    other = exact["high_view_low_purchase"] != approx["high_view_low_purchase"].reindex(exact.index)
+    assert exact["high_view_low_purchase"].any()
+    assert other.mean() <= 0.02

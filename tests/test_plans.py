@@ -62,3 +62,24 @@ def test_performance_and_drilldown_read_silver_once(spark, data_root):
     # The grouped brand table is written while the plan is built; what is left reads only that table.
     assert _silver_scans(plan_text(gold.gold_brand_performance(silver))) == 0
     assert _silver_scans(plan_text(market.brand_drilldown(silver))) == 1
+
+
+def test_analyses_that_compare_days_or_events_leave_no_repeated_silver_scan(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    # The daily table, and the narrow cart and purchase rows, are written once while the plan is built.
+    for job in (jobs.lagged_interest_signal, jobs.cart_purchase_divergence, jobs.revenue_growth_drivers):
+        assert "category_level" not in plan_text(job(spark, data_dir))
+        assert _silver_scans(plan_text(job(spark, data_dir))) == 0
+    from shoplake.operators import asof
+
+    silver = jobs.silver(spark, data_dir)
+    path = silver.inputFiles()[0].rsplit("/", 1)[0].split("://")[-1].lstrip("/")
+    assert path not in plan_text(asof.last_cart_lag(silver))
+    assert path not in plan_text(asof.purchase_lag_in_session(silver))
+
+
+def test_raw_profile_leaves_one_raw_scan_after_its_counts(spark, data_root):
+    from shoplake.operators import profile
+
+    text = plan_text(profile.raw_profile_report(jobs.raw(spark, f"{data_root}/sf0.01")))
+    assert len(re.findall(r"Location: [^\n]*shop_events", text)) == 1
