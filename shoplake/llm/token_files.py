@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import zlib
 from functools import lru_cache
-from struct import pack
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,16 @@ from shoplake.llm import text as texts
 #: Closes every document.
 END_ID = 1
 
-#: Distinct words whose ids a worker keeps; others are encoded once for each slice of texts.
-MAX_WORDS = 200_000
+#: Distinct words whose ids a worker keeps, at about 40 bytes each; beyond them it starts anew.
+MAX_WORDS = 1_000_000
+
+#: New words of letters go to the tokenizer in lots of this size.
+LOT = 1000
+
+# Letters and digits are 1, marks that end a word's letters are 2.  The apostrophe is neither: it can open an ending ('s).
+_KIND = np.zeros(256, np.uint8)
+_KIND[[x for x in range(128) if chr(x).isalnum()]] = 1
+_KIND[list(b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~')] = 2
 
 #: Text bytes encoded at a time; the more, the fewer words come up again.
 TOGETHER_BYTES = 2 << 20
@@ -46,29 +54,75 @@ SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 
 
 class WordEncoder:
-    """Ids of texts under a tokenizer that never joins characters across blanks.
+    """Ids of texts under a tokenizer that joins no characters across blanks, nor a letter or digit to a mark after it.
 
-    Each distinct word is given to the tokenizer once, so a text costs a lookup per word.
+    Texts are cut there, and each distinct piece is given to the tokenizer once.  Pieces
+    are known by a 64-bit hash: ``hashes`` is sorted, and the ids of piece i are the
+    ``counts[i]`` values of ``ids`` from ``starts[i]``.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, column: pa.Array) -> list[np.ndarray]:
-        """Ids of every text of a column (null: none), each closed by END_ID."""
-        split = [x.split() if x else [] for x in column.cast(pa.binary()).to_pylist()]
-        known = self.known
-        words = list(set().union(*split).difference(known))
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-        known.update((word, pack(f"<{len(ids)}I", *ids)) for word, ids in zip(words, (x.ids for x in found)))
-        end = np.array([END_ID], "<u4").tobytes()
-        out = [np.frombuffer(b"".join(map(known.__getitem__, text)) + end, "<i4") for text in split]
-        if len(known) > MAX_WORDS:
-            for word in words:
-                del known[word]
-        return out
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith(self.tokenizer.model.end_of_word_suffix)]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, one after the other, and how many each has."""
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _lot_ids(self, lot: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_ids``, for pieces of letters: each closes with a word end, so they can be encoded as one text."""
+        ids, _ = self._ids([" ".join(lot)])
+        ends = np.flatnonzero(self.closes[ids]) + 1
+        # Some letters decompose into a letter and a mark, which is then a word of its own.
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(lot) else self._ids(lot)
+
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        plain = np.array([x.isalpha() for x in pieces])
+        letters, others = np.flatnonzero(plain), np.flatnonzero(~plain)
+        found = [self._lot_ids([pieces[i] for i in letters[k : k + LOT]]) for k in range(0, len(letters), LOT)]
+        found.append(self._ids([pieces[i] for i in others]))
+        ids, counts = map(np.concatenate, zip(*found))
+        order = np.concatenate((letters, others))
+        starts = len(self.ids) + np.cumsum(counts) - counts
+        self.hashes = np.concatenate((self.hashes, hashes[order]))
+        self.starts, self.counts = np.concatenate((self.starts, starts)), np.concatenate((self.counts, counts))
+        self.ids = np.concatenate((self.ids, ids))
+        order = np.argsort(self.hashes)
+        self.hashes, self.starts, self.counts = self.hashes[order], self.starts[order], self.counts[order]
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts of a column (null: none), each closed by END_ID, and where each text's ids start and end."""
+        w = texts.words(column)
+        kind = _KIND[w.data]
+        cut = np.zeros(len(kind) + 1, bool)
+        cut[1:-1] = (kind[:-1] == 1) & (kind[1:] == 2)
+        cut[w.offsets] = False
+        cuts = np.flatnonzero(cut)
+        starts, ends = np.sort(np.concatenate((w.starts, cuts))), np.sort(np.concatenate((w.ends, cuts)))
+        hashes, example, piece = np.unique(texts.span_hashes(w.data, starts, ends), return_index=True, return_inverse=True)
+        if len(self.hashes) > MAX_WORDS:
+            self.forget()
+        new = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
+        if len(new):
+            data = w.data.tobytes()
+            spans = zip(starts[example[new]].tolist(), ends[example[new]].tolist())
+            self._learn(hashes[new], [data[a:b].decode() for a, b in spans])
+        known = np.searchsorted(self.hashes, hashes)[piece]
+
+        counts = self.counts[known]
+        before = np.concatenate(([0], np.cumsum(counts)))
+        ids = self.ids[np.repeat(self.starts[known] - before[:-1], counts) + np.arange(before[-1])]
+        offsets = before[np.searchsorted(starts, w.offsets)]
+        return np.insert(ids, offsets[1:], END_ID), offsets + np.arange(len(offsets))
 
 
 @lru_cache(maxsize=1)
@@ -90,16 +144,14 @@ def write_tokens(docs: DataFrame, definition: str, path: str) -> None:
         encoder, before = _encoder(shared.value), 0
         for batch in batches:
             for part in texts.slices(batch, "text", TOGETHER_BYTES):
-                ids = encoder.encode(part.column("text"))
-                sizes = np.array([len(x) for x in ids], np.int64)
-                offsets = np.concatenate(([0], np.cumsum(sizes)))
+                ids, offsets = encoder.encode(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"),
                         part.column("part"),
                         pa.array(before + offsets[:-1]),
-                        pa.array(sizes),
-                        pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.concatenate(ids))),
+                        pa.array(np.diff(offsets)),
+                        pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids)),
                     ],
                     ["doc_id", "part", "part_start", "n_tokens", "ids"],
                 )
