@@ -86,7 +86,7 @@ def tokenized_corpus(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     path = f"{checkpoint_root(spark)}/shoplake/tokens/{uuid.uuid4().hex}"
     definition = _tokenizer("word_bpe_49k.json", tokenizer_dir).decode()
     token_files.write_tokens(_table(spark, data_dir, "documents"), definition, path)
-    return token_files.ids_crc32(token_files.read_tokens(spark, path))
+    return token_files.read_checksums(spark, path)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

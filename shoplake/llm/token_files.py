@@ -169,25 +169,35 @@ def write_tokens(docs: DataFrame, definition: str, path: str) -> None:
     )
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """doc_id, ``start`` (ids of all documents before it), n_tokens and ids, from the files below ``path``."""
-    rows = spark.read.schema(SCHEMA).orc(path)
+def _with_start(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """``rows`` with ``start``, the number of ids of all documents before each, summed from the small columns of ``files``."""
     # One row for each part file, so one task can add them up.
-    totals = rows.groupBy("part").agg(F.sum("n_tokens").alias("total"))
+    totals = files.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     before = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
-    return rows.join(before, "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids")
+    return rows.join(before, "part").withColumn("start", F.col("before") + F.col("part_start"))
+
+
+def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """doc_id, ``start`` (ids of all documents before it), n_tokens and ids, from the files below ``path``."""
+    files = spark.read.schema(SCHEMA).orc(path)
+    return _with_start(files, files).select("doc_id", "start", "n_tokens", "ids")
 
 
-def ids_crc32(tokens: DataFrame) -> DataFrame:
-    """``tokens`` with ``ids_crc32``, the checksum of the ids as little-endian unsigned 32-bit integers, for ids."""
+def read_checksums(spark: SparkSession, path: str) -> DataFrame:
+    """As ``read_tokens``, with ``ids_crc32`` for ids: the checksum of the ids as little-endian unsigned 32-bit integers.
+
+    It is taken where the ids are read, so they are never exchanged.
+    """
+    kept = ["doc_id", "part", "part_start", "n_tokens"]
 
     def run(batches):
         for batch in batches:
             ids = batch.column("ids")
-            values, offsets = ids.flatten().to_numpy().astype("<i4"), ids.offsets.to_numpy()
+            values, offsets = ids.flatten().to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
             offsets = offsets - offsets[0]
             sums = [zlib.crc32(values[a:b]) for a, b in zip(offsets, offsets[1:])]
-            names = ["doc_id", "start", "n_tokens"]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(sums, pa.int64())], [*names, "ids_crc32"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(sums, pa.int64())], [*kept, "ids_crc32"])
 
-    return tokens.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    files = spark.read.schema(SCHEMA).orc(path)
+    sums = files.mapInArrow(run, "doc_id long, part int, part_start long, n_tokens long, ids_crc32 long")
+    return _with_start(sums, files).select("doc_id", "start", "n_tokens", "ids_crc32")
