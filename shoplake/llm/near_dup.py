@@ -7,11 +7,12 @@ two documents keep the same shingle is their probability Jaccard similarity.  A
 stops sending once its next arrival comes after all registers are filled.
 
 Documents with equal registers in some band meet in a bucket.  A bucket is not paired
-out: each member is compared with two members only, drawn at random for each band.
-Over the many bands that similar documents share, that tests all pairs of a small group
-and dozens of partners per member of a large one.  A pair is linked if the Jaccard
-similarity of the shingle sets, computed exactly, reaches the threshold; linked documents
-form a class.
+out.  Each member first draws two others in each band, and is compared with the one it met
+most often; that joins most classes.  Buckets that still span several classes are then
+searched in full: of two similar sets, the rarest shingles of one are among the rarest of
+the other, so only documents that share such a shingle are compared.  No link between two
+classes is lost, however large the bucket.  A pair is linked if the Jaccard similarity of
+the shingle sets, computed exactly, reaches the threshold; linked documents form a class.
 """
 
 from __future__ import annotations
@@ -95,7 +96,7 @@ def _shingle_rows(batches):
 
 
 def candidate_pairs(distinct: DataFrame) -> DataFrame:
-    """Pairs a < b of ``distinct`` (doc_id, bands) to compare, with the number of bands in which they were drawn.
+    """Pairs a < b of ``distinct`` (doc_id, bands) to compare first, with the number of bands in which they were drawn.
 
     In each bucket, members are ordered by a random value of their own for that band, and
     each is paired with the first and the last.  Both are found by partial aggregation and
@@ -126,6 +127,46 @@ def similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def undecided(distinct: DataFrame, classes: DataFrame) -> DataFrame:
+    """doc_id and class_id of the documents in buckets that span several classes."""
+    named = distinct.join(classes, F.col("doc_id") == F.col("node"), "left")
+    rows = named.select("doc_id", F.coalesce("component", "doc_id").alias("class_id"), F.explode("bands").alias("band"))
+    spanning = rows.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low != high")
+    return rows.join(spanning, "band", "left_semi").select("doc_id", "class_id").distinct()
+
+
+def pairs_across_classes(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """All pairs a < b of ``members`` (doc_id, class_id) of different classes that can reach the similarity.
+
+    Two sets that do have at least threshold * n shingles in common, for the size n of
+    either.  So, with shingles in one order for all sets, the first n - threshold * n + 1
+    of both share one.  Rare shingles come first, which keeps passages that many documents
+    share out of the search.
+    """
+    rows = stored(members.join(sets, "doc_id").select("doc_id", "class_id", F.explode("shingles").alias("shingle")))
+    ranked = rows.join(rows.groupBy("shingle").agg(F.count("*").alias("uses")), "shingle")
+    sorted_sets = ranked.groupBy("doc_id", "class_id").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("all"))
+    n = F.size("all")
+    # The small term keeps rounding from shortening a list.
+    first = F.slice("all", 1, n - F.ceil(threshold * n - 1e-9).cast("int") + 1)
+    heads = stored(
+        sorted_sets.select("doc_id", "class_id", n.alias("n"), F.explode(first).alias("x"))
+        .where("x.uses > 1")
+        .select("doc_id", "class_id", "n", "x.shingle")
+    )
+    # Members of a shingle's largest class are only met by those of its other classes, never by each other.
+    by_class = heads.groupBy("shingle", "class_id").agg(F.count("*").alias("members"))
+    largest = by_class.groupBy("shingle").agg(F.max(F.struct("members", "class_id"))["class_id"].alias("largest"), F.count("*").alias("classes"))
+    outside = heads.join(largest.where("classes > 1"), "shingle").where("class_id != largest")
+    near = F.least("n", "other_n") >= threshold * F.greatest("n", "other_n") - 1e-9
+    others = heads.select("shingle", F.col("doc_id").alias("other"), F.col("class_id").alias("other_class"), F.col("n").alias("other_n"))
+    return (
+        outside.join(others, "shingle").where((F.col("class_id") != F.col("other_class")) & near)
+        .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """doc_id and class_id of every row of ``docs``; class_id is the least doc_id of the class.
 
@@ -149,14 +190,8 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     first = first.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
     links = stored(similar(first, sets, threshold))
     classes = components(links)
-    # The others matter only where they can join two classes.
-    of = lambda end: classes.select(F.col("node").alias(end), F.col("component").alias(f"{end}_class"))
-    apart = (
-        pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-        .where("coalesce(a_class, a) != coalesce(b_class, b)")
-        .join(first, ["a", "b"], "left_anti")
-    )
-    classes = components(links.union(similar(apart, sets, threshold)))
+    rest = pairs_across_classes(stored(undecided(distinct, classes)), sets, threshold)
+    classes = components(links.union(similar(rest, sets, threshold)))
     named = distinct.join(classes, F.col("doc_id") == F.col("node"), "left").select(
         "w1", "w2", F.coalesce("component", "doc_id").alias("class_id")
     )
