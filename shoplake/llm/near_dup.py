@@ -7,8 +7,8 @@ two documents keep the same shingle is their probability Jaccard similarity.  A
 stops sending once its next arrival comes after all registers are filled.
 
 Documents with equal registers in some band meet in a bucket.  A bucket is not paired
-out.  Each member first draws two others in each band, and is compared with the one it met
-most often; that joins most classes.  Buckets that still span several classes are then
+out.  Each member first draws two others in each band and is compared with them, which
+joins most classes.  Buckets that still span several classes are then
 searched in full: of two similar sets, the rarest shingles of one are among the rarest of
 the other, so only documents that share such a shingle are compared.  No link between two
 classes is lost, however large the bucket.  A pair is linked if the Jaccard similarity of
@@ -188,10 +188,17 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     both = pairs.select(F.col("a").alias("doc_id"), F.col("b").alias("other"), "bands").union(pairs.select("b", "a", "bands"))
     first = both.groupBy("doc_id").agg(best.alias("x")).select("doc_id", (-F.col("x").getField("col2")).alias("other"))
     first = first.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
-    links = stored(similar(first, sets, threshold))
-    classes = components(links)
+    classes = components(similar(first, sets, threshold))
+    # The other drawn pairs matter only where they can join two classes.
+    of = lambda end: classes.select(F.col("node").alias(end), F.col("component").alias(f"{end}_class"))
+    apart = (
+        pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+        .where("coalesce(a_class, a) != coalesce(b_class, b)")
+        .join(first, ["a", "b"], "left_anti")
+    )
+    classes = components(classes.union(similar(apart, sets, threshold)).toDF("a", "b"))
     rest = pairs_across_classes(stored(undecided(distinct, classes)), sets, threshold)
-    classes = components(links.union(similar(rest, sets, threshold)))
+    classes = components(classes.union(similar(rest, sets, threshold)).toDF("a", "b"))
     named = distinct.join(classes, F.col("doc_id") == F.col("node"), "left").select(
         "w1", "w2", F.coalesce("component", "doc_id").alias("class_id")
     )
