@@ -1,10 +1,12 @@
 """Near-duplicate documents by ProbMinHash sketches, banding and exact verification.
 
-A document is its set of five-word shingles, each weighted by how often it stands there.
-Every shingle is the source of random arrivals whose rate is its weight; an arrival
-picks a register, and a register keeps the shingle that arrived first.  The chance that
-two documents keep the same shingle is their probability Jaccard similarity.  A shingle
-stops sending once its next arrival comes after all registers are filled.
+A document is its set of five-word shingles.  Every shingle is the source of random
+arrivals whose rate is its weight; an arrival picks a register, and a register keeps the
+shingle that arrived first.  The chance that two documents keep the same shingle is their
+probability Jaccard similarity.  A shingle stops sending once its next arrival comes after
+all registers are filled.  Each document has a sketch in which all shingles weigh the same,
+so that similar sets meet however often their passages repeat.  Where shingles do repeat,
+it has another one, weighted by how often each stands there.
 
 Documents with equal registers in some band meet in a bucket.  A bucket is not paired
 out.  Each member first draws two others in each band and is compared with them, which
@@ -28,7 +30,7 @@ from shoplake.llm.store import stored
 SHINGLE = 5
 SIMILARITY = 0.8
 
-#: Two documents of similarity 0.8 share no band with a probability of 6e-5.
+#: Two documents whose shingle sets have similarity 0.8 share no band with a probability of 6e-5.
 BANDS = 32
 BAND_ROWS = 6
 REGISTERS = BANDS * BAND_ROWS
@@ -69,19 +71,37 @@ def sketches(text: np.ndarray, found: np.ndarray, weight: np.ndarray, rows: int)
     return kept.reshape(rows, REGISTERS)
 
 
+def band_hashes(kept: np.ndarray) -> np.ndarray:
+    """One hash for each band of each sketch."""
+    band = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(kept), 1))
+    for k in range(BAND_ROWS):
+        band = texts.mix(band + kept[:, k::BAND_ROWS])
+    return band
+
+
+def document_bands(text: np.ndarray, found: np.ndarray, count: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bands of both sketches of each text, and which of them count: without repeats, both sketches are the same."""
+    bands = np.zeros((rows, 2 * BANDS), np.uint64)
+    use = np.zeros((rows, 2 * BANDS), bool)
+    bands[:, :BANDS] = band_hashes(sketches(text, found, np.ones(len(text)), rows))
+    use[text, :BANDS] = True
+    repeats = np.unique(text[count > 1])
+    own = np.isin(text, repeats)
+    weighted = sketches(np.searchsorted(repeats, text[own]), found[own], count[own], len(repeats))
+    bands[repeats, BANDS:] = band_hashes(weighted)
+    use[repeats, BANDS:] = bands[repeats, BANDS:] != bands[repeats, :BANDS]
+    return bands, use
+
+
 def _sketch_rows(batches):
     for batch in batches:
         for part in texts.slices(batch, "text"):
             w = texts.words(part.column("text"))
             hashes = [texts.span_hashes(w.data, w.starts, w.ends, family) for family in (0, 1)]
             whole = [texts.text_hashes(h, w.first, family).view(np.int64) for family, h in enumerate(hashes)]
-            kept = sketches(*shingles(w, hashes[0]), part.num_rows)
-            band = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (part.num_rows, 1))
-            for k in range(BAND_ROWS):
-                band = texts.mix(band + kept[:, k::BAND_ROWS])
-            empty = np.diff(w.first) == 0
-            offsets = np.concatenate(([0], np.cumsum(np.where(empty, 0, BANDS))))
-            bands = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(band[~empty].view(np.int64).ravel()))
+            band, use = document_bands(*shingles(w, hashes[0]), part.num_rows)
+            offsets = np.concatenate(([0], np.cumsum(use.sum(axis=1))))
+            bands = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(band[use].view(np.int64)))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, whole), bands], ["doc_id", "w1", "w2", "bands"])
 
 
