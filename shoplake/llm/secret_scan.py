@@ -29,8 +29,14 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 #: A run of hexadecimal digits that is shorter than this is no secret.
 LONG_HEX = re.compile(r"[0-9a-f]{32,}")
 
-#: Base64 in one run or in lines of equal length, as PEM files wrap it.
-BASE64 = re.compile(r"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]{16,})*={0,2}")
+#: A line break, also one that is escaped as in JSON strings.
+BREAK = re.compile(r"\r?\n|(?:\\+r)?\\+n")
+
+#: Base64 in one run or in lines, as PEM files wrap it, from a letter with which keys begin.
+BASE64 = re.compile(
+    rf"[MAb](?:(?<=\\n.)|(?<![A-Za-z0-9+/].))[A-Za-z0-9+/]{{39,}}(?:(?:{BREAK.pattern})[A-Za-z0-9+/]+)*={{0,2}}"
+)
+SSH_TYPES = (b"ssh-", b"ecdsa-", b"sk-")
 HEX_BYTES = re.compile(r"(?:[0-9a-fA-F]{2}){32,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
@@ -91,32 +97,90 @@ def names_algorithm(data: bytes) -> bool:
 def is_ssh_key(data: bytes) -> bool:
     """An OpenSSH key: a private key file, or a public key whose length-prefixed fields fill it."""
     if data.startswith(SSH_MAGIC):
-        return ssh_fields(data[len(SSH_MAGIC) :], 3) is not None
-    fields = ssh_fields(data, None)
-    return bool(fields) and len(fields) >= 2 and fields[0].startswith((b"ssh-", b"ecdsa-", b"sk-"))
+        return len(ssh_ends(data, len(SSH_MAGIC), 3)) == 3
+    ends = ssh_ends(data, 0)
+    return len(ends) >= 2 and ends[-1] == len(data) and data[4:].startswith(SSH_TYPES)
 
 
-def ssh_fields(data: bytes, count: int | None) -> list[bytes] | None:
-    found, at = [], 0
-    while at < len(data) and (count is None or len(found) < count):
-        size = int.from_bytes(data[at : at + 4], "big")
-        if at + 4 + size > len(data):
-            return None
-        found.append(data[at + 4 : at + 4 + size])
-        at += 4 + size
-    return found if count is None or len(found) == count else None
+def ssh_ends(data: bytes, at: int, count: int | None = None) -> list[int]:
+    """Where each of the length-prefixed fields from ``at`` on ends, up to the first that does not fit."""
+    ends = []
+    while at < len(data) and (count is None or len(ends) < count):
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+        if at > len(data):
+            break
+        ends.append(at)
+    return ends
+
+
+def der_size(data: bytes) -> int:
+    """Bytes of the DER value that ``data`` begins with, by its length field."""
+    count = data[1] & 0x7F if data[1] & 0x80 else 0
+    return 2 + count + (int.from_bytes(data[2 : 2 + count], "big") if count else data[1])
+
+
+def ssh_sizes(data: bytes) -> list[int]:
+    """Sizes that an OpenSSH key at the start of ``data`` can have by its length fields."""
+    if not data.startswith(SSH_MAGIC):
+        return ssh_ends(data, 0)
+    # Cipher and key derivation, the number of keys, each public key, and all private ones in one field.
+    head = ssh_ends(data, len(SSH_MAGIC), 3)
+    keys = int.from_bytes(data[head[-1] : head[-1] + 4], "big") if len(head) == 3 else 0
+    # Without its end, the start of a private key is secret as well.
+    return [len(data), *(ssh_ends(data, head[-1] + 4, keys + 1)[keys:] if keys else [])]
 
 
 def is_key(data: bytes) -> bool:
     return is_der_key(data) or is_ssh_key(data)
 
 
-def decode_base64(value: str) -> bytes | None:
-    value = re.sub(r"[\r\n=]", "", value)
-    try:
-        return base64.b64decode(value + "=" * (-len(value) % 4), validate=True)
-    except (binascii.Error, ValueError):
-        return None
+def decode_base64(letters: str) -> bytes:
+    """The whole bytes in ``letters``, which have no padding."""
+    spare = len(letters) % 4
+    return base64.b64decode(letters[:-1] if spare == 1 else letters + "=" * (-spare % 4))
+
+
+def letters_of(size: int) -> int:
+    """Base64 letters that hold so many bytes, without padding."""
+    return -(-size * 4 // 3)
+
+
+def keys_in(value: str) -> list[tuple[int, int]]:
+    """Start and end of the keys in a match of BASE64.
+
+    A key begins and ends with a line.  The lines around it can be other text that looks like
+    base64, so the key's own length fields tell which line is its last.
+    """
+    letters = BREAK.sub("", value).rstrip("=")
+    breaks = [(0, 0), *(m.span() for m in BREAK.finditer(value)), (len(value), len(value))]
+    begins, ends, count = {}, {}, 0
+    for (_, start), (end, _) in zip(breaks, breaks[1:]):
+        begins[count] = start
+        count = min(count + end - start, len(letters))
+        ends[count] = end
+    found, done = [], 0
+    for first, start in begins.items():
+        if first < done or letters[first : first + 1] not in ("M", "A", "b"):
+            continue
+        head = decode_base64(letters[first : first + 40])
+        if len(head) < 30:
+            break
+        if head[0] == SEQUENCE:
+            sizes = [der_size(head)]
+            last = first + letters_of(sizes[0])
+            data = decode_base64(letters[first:last]) if last in ends else b""
+        elif head.startswith(SSH_MAGIC) or head[4:].startswith(SSH_TYPES):
+            data = decode_base64(letters[first:])
+            sizes = ssh_sizes(data)
+        else:
+            continue
+        for size in reversed(sizes):
+            last = first + letters_of(size)
+            if last in ends and size <= len(data) and is_key(data[:size]):
+                found.append((start, ends[last]))
+                done = last
+                break
+    return found
 
 
 def is_signed_token(value: str) -> bool:
@@ -138,9 +202,7 @@ def find_secrets(text: str | None) -> list[Span]:
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in LONG_HEX.finditer(text)]
     for m in BASE64.finditer(text):
-        data = decode_base64(m[0])
-        if data and is_key(data):
-            found.append(("key", *m.span()))
+        found += [("key", m.start() + start, m.start() + end) for start, end in keys_in(m[0])]
     found += [("hexkey", *m.span()) for m in HEX_BYTES.finditer(text) if is_key(bytes.fromhex(m[0]))]
     found += [("jwt", *m.span()) for m in TOKEN.finditer(text) if is_signed_token(m[0])]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
