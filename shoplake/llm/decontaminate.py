@@ -4,13 +4,14 @@ An occurrence of an item of m bytes with at most k edits keeps at least
 m - GRAM + 1 - k * GRAM of the item's q-grams, and they all lie on k + 1 neighbouring
 diagonals (place in the text less place in the item).  Diagonals are therefore counted in
 bands of 2(k + 1) that overlap by half, so that one band sees the whole occurrence.  Only
-bands that reach the bound are aligned, within that band.
+bands that reach the bound are aligned, within that band.  Letter case makes no difference.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from shoplake.llm import text as texts
@@ -31,6 +32,11 @@ _BITS = 22
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
+def folded(column: pa.Array) -> pa.Array:
+    """Texts without letter case.  Each character becomes one character, so places in characters stay the same."""
+    return pc.utf8_lower(pc.utf8_upper(column))
+
+
 def grams(data: np.ndarray) -> np.ndarray:
     """The GRAM bytes from each place of ``data`` as one number."""
     count = max(len(data) - GRAM + 1, 0)
@@ -154,7 +160,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, start, end (code points, end exclusive) and edits of each benchmark item in each document.
 
     Every row of ``docs`` is searched for every item of ``benchmark`` (item_id, text) of at
-    least MIN_BYTES bytes, in blocks of items of bounded size.  Null and empty texts hold
+    least MIN_BYTES bytes, in any letter case, in blocks of items of bounded size.  Null and empty texts hold
     nothing.  Repeated items and repeated rows are reported once for each item_id and row.
     """
     items = benchmark.where(F.octet_length("text") >= MIN_BYTES).select("item_id", "text").distinct()
@@ -168,7 +174,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def _search(docs: DataFrame, block: DataFrame) -> DataFrame:
     rows = block.orderBy("item_id", "text").collect()
-    shared = docs.sparkSession.sparkContext.broadcast(([row.item_id for row in rows], [row.text.encode() for row in rows]))
+    items = folded(pa.array([row.text for row in rows], pa.string())).to_pylist()
+    shared = docs.sparkSession.sparkContext.broadcast(([row.item_id for row in rows], [x.encode() for x in items]))
     kind = block.schema["item_id"].dataType.simpleString()
     own = docs.schema["doc_id"].dataType.simpleString()
 
@@ -178,7 +185,7 @@ def _search(docs: DataFrame, block: DataFrame) -> DataFrame:
         items = Items(*shared.value)
         for batch in batches:
             for part in texts.slices(batch, "text"):
-                data, offsets = texts.raw(part.column("text"))
+                data, offsets = texts.raw(folded(part.column("text")))
                 ids = part.column("doc_id").to_pylist()
                 length = lambda text, byte: len(data[offsets[text] : offsets[text] + byte].tobytes().decode(errors="ignore"))
                 rows = [
@@ -189,4 +196,5 @@ def _search(docs: DataFrame, block: DataFrame) -> DataFrame:
                     columns = [pa.array(x) for x in zip(*rows)]
                     yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "start", "end", "edits"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {own}, item_id {kind}, start long, end long, edits long")
+    valid = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    return valid.mapInArrow(run, f"doc_id {own}, item_id {kind}, start long, end long, edits long")
