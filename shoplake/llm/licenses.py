@@ -19,8 +19,12 @@ from pyspark.sql import Column, DataFrame, functions as F
 #: What stands between words: all of ASCII but letters and digits.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-#: A text without any of these holds no detection of any rule.
-PREFILTER = rf"(?i)licen[cs]|cc{BETWEEN}by|cc0|cc{BETWEEN}zero|public{BETWEEN}domain|copyleft|spdx"
+#: The words before the name of a license in a notice that need not say "license".
+OPENING = "(?:released|distributed|published|available|dedicated) (?:under|to|into)"
+
+#: Every form and phrase below has one of these, so a text without any holds no detection.
+NEEDED = ("licen[cs]", "cc by", OPENING)
+PREFILTER = "(?i)" + "|".join(NEEDED).replace(" ", BETWEEN)
 
 #: Phrases that are always reported, at every place, and their labels.
 PHRASES = {
@@ -90,7 +94,7 @@ NAMES = (
 FORMS = (
     (4, 1.0, r"spdx licen[cs]e identifier (?:{name})"),
     (3, 0.95, r"(?:dual |re)?licen[cs]ed under (?:the )?(?:terms of )?(?:the )?(?:{name})(?: licen[cs]e)?"),
-    (3, 0.9, r"(?:released|distributed|published|available|dedicated) (?:under|to|into) (?:the )?(?:terms of )?(?:the )?(?:{name})(?: licen[cs]e)?"),
+    (3, 0.9, OPENING + r" (?:the )?(?:terms of )?(?:the )?(?:{name})(?: licen[cs]e)?"),
     (2, 0.8, r"(?:{name}) (?:software )?licen[cs]e(?: agreement| terms)?"),
     (1, 0.7, r"licen[cs]e (?:is |type )?(?:the )?(?:{name})"),
 )
