@@ -71,12 +71,15 @@ NAMES = (
     ("libpng", "libpng", r"libpng"),
     ("openssl", "openssl", r"openssl"),
     ("php-3.01", "php", r"php(?: licen[cs]e)?(?: version)? 3 01"),
-    ("python-2.0", "python", r"python(?: software foundation)?(?: licen[cs]e)?(?: version)?(?: 2(?: 0)?)?|psf"),
+    ("python-2.0", "python", r"python(?: software foundation)?(?: licen[cs]e)?(?: version)?(?: 2(?: 0)?)?"),
+    ("python-2.0", "psf", r"psf"),
     ("ruby", "ruby", r"ruby"),
     ("wtfpl", "wtfpl", r"wtfpl"),
     ("unlicense", "unlicense", r"(?:the )?unlicense"),
-    ("ofl-1.1", "ofl", r"(?:sil )?(?:ofl|open font licen[cs]e) ?(?:version )?1 1|ofl"),
-    ("odbl-1.0", "od", r"odbl(?: 1 0)?|open (?:data commons open )?database"),
+    ("ofl-1.1", "ofl", r"(?:sil )?ofl(?: (?:version )?1 1)?"),
+    ("ofl-1.1", "open font", r"(?:sil )?open font licen[cs]e (?:version )?1 1"),
+    ("odbl-1.0", "odbl", r"odbl(?: 1 0)?"),
+    ("odbl-1.0", "database", r"open (?:data commons open )?database"),
     ("cc0-1.0", "cc", r"(?:cc0|cc zero)(?: 1 0)?(?: universal)?"),
     ("cc-by", "cc by", r"cc by(?: [1-4] [05])?"),
     ("cc-by-sa", "cc by sa", r"cc by sa(?: [1-4] [05])?"),
