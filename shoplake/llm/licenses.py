@@ -12,6 +12,7 @@ All of it is DataFrame functions; texts without any license keyword are only cou
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -22,8 +23,8 @@ BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: The words before the name of a license in a notice that need not say "license".
 OPENING = "(?:released|distributed|published|available|dedicated) (?:under|to|into)"
 
-#: Every form and phrase below has one of these, so a text without any holds no detection.
-NEEDED = ("licen[cs]", "cc by", OPENING)
+#: Every form, notice and phrase below has one of these, so a text without any holds no detection.
+NEEDED = ("licen[cs]", "cc by", "gpl", "permission (?:is|to)", "redistribution and use", "unencumbered", "creativecommons", OPENING)
 PREFILTER = "(?i)" + "|".join(NEEDED).replace(" ", BETWEEN)
 
 #: Phrases that are always reported, at every place, and their labels.
@@ -34,17 +35,54 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Label, keyword and name of each license, as lower-case words.
+#: Label, keyword, name and versions of license families; a name is found with and without a version.
+FAMILIES = (
+    ("gpl", "gpl", r"(?:gnu )?gpl", ("1.0", "2.0", "3.0")),
+    ("gpl", "general public", r"(?:gnu )?general public licen[cs]e", ("1.0", "2.0", "3.0")),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl", ("2.0", "2.1", "3.0")),
+    ("lgpl", "general public", r"(?:gnu )?(?:lesser|library) general public licen[cs]e", ("2.0", "2.1", "3.0")),
+    ("agpl", "agpl", r"(?:gnu )?agpl", ("3.0",)),
+    ("agpl", "affero", r"(?:gnu )?affero general public licen[cs]e", ("3.0",)),
+    ("gfdl", "fdl", r"(?:gnu )?g?fdl", ("1.2", "1.3")),
+    ("gfdl", "free documentation", r"(?:gnu )?free documentation licen[cs]e", ("1.2", "1.3")),
+    ("mpl", "mpl", r"mpl", ("1.1", "2.0")),
+    ("mpl", "mozilla public", r"mozilla public licen[cs]e", ("1.1", "2.0")),
+    ("epl", "epl", r"epl", ("1.0", "2.0")),
+    ("epl", "eclipse public", r"eclipse public licen[cs]e", ("1.0", "2.0")),
+    ("eupl", "eupl", r"eupl", ("1.2",)),
+    ("eupl", "european union public", r"european union public licen[cs]e", ("1.2",)),
+    ("cddl", "cddl", r"cddl", ("1.0",)),
+    ("cddl", "common development", r"common development and distribution licen[cs]e", ("1.0",)),
+    ("cpl", "cpl", r"cpl", ("1.0",)),
+    ("cpl", "common public", r"common public licen[cs]e", ("1.0",)),
+    ("apache", "apache", r"apache(?: software)?", ()),
+    ("bsd", "bsd", r"bsd", ()),
+    ("artistic", "artistic", r"artistic", ()),
+    ("php", "php", r"php", ()),
+    ("ofl", "open font", r"(?:sil )?open font licen[cs]e", ()),
+    ("cc", "creative commons", r"creative commons", ()),
+)
+
+#: What stands between the name of a family and its version, and after the version.
+TO_VERSION = r"(?: licen[cs]e)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
+AFTER_VERSION = r"(?: only| or (?:any )?later)?"
+
+#: Label, keyword and wording of notices that do not follow the forms, and of the first words of license texts.
+NOTICES = (
+    ("mit", "free of charge", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("bsl-1.0", "free of charge", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("isc", "with or without fee", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
+    ("zlib", "granted to anyone", r"permission is granted to anyone to use this software for any purpose including commercial applications"),
+    ("bsd", "redistribution and use", r"redistribution and use in source and binary forms with or without modification are permitted"),
+    ("unlicense", "unencumbered", r"free and unencumbered software released into the public domain"),
+    ("apache-2.0", "apache org", r"apache org licenses license 2 0"),
+    ("mit", "opensource org", r"opensource org licenses? mit"),
+    ("cc0-1.0", "creativecommons org", r"creativecommons org publicdomain zero 1 0"),
+    *((f"cc-{x}", "creativecommons org", f"creativecommons org licenses {x.replace('-', ' ')}(?: [1-4] [05])?") for x in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")),
+)
+
+#: Label, keyword and name of each other license, as lower-case words.
 NAMES = (
-    ("gpl-1.0", "1", r"(?:gnu )?(?:gpl|general public licen[cs]e) ?(?:version |v)?1(?: 0)?(?: only| or later)?"),
-    ("gpl-2.0", "2", r"(?:gnu )?(?:gpl|general public licen[cs]e) ?(?:version |v)?2(?: 0)?(?: only| or later)?"),
-    ("gpl-3.0", "3", r"(?:gnu )?(?:gpl|general public licen[cs]e) ?(?:version |v)?3(?: 0)?(?: only| or later)?"),
-    ("lgpl-2.0", "2", r"(?:gnu )?(?:lgpl|library general public licen[cs]e) ?(?:version |v)?2(?: 0)?(?: only| or later)?"),
-    ("lgpl-2.1", "2 1", r"(?:gnu )?(?:lgpl|lesser general public licen[cs]e) ?(?:version |v)?2 1(?: only| or later)?"),
-    ("lgpl-3.0", "3", r"(?:gnu )?(?:lgpl|lesser general public licen[cs]e) ?(?:version |v)?3(?: 0)?(?: only| or later)?"),
-    ("agpl-3.0", "3", r"(?:gnu )?(?:agpl|affero general public licen[cs]e) ?(?:version |v)?3(?: 0)?(?: only| or later)?"),
-    ("gfdl-1.3", "1 3", r"(?:gnu )?(?:gfdl|fdl|free documentation licen[cs]e) ?(?:version |v)?1 3(?: only| or later)?"),
-    ("gfdl-1.2", "1 2", r"(?:gnu )?(?:gfdl|fdl|free documentation licen[cs]e) ?(?:version |v)?1 2(?: only| or later)?"),
     ("apache-1.1", "apache", r"apache ?(?:software )?(?:licen[cs]e )?(?:version |v)?1 1"),
     ("apache-2.0", "apache", r"apache ?(?:software )?(?:licen[cs]e )?(?:version |v)?2(?: 0)?"),
     ("mit", "mit", r"mit"),
@@ -55,13 +93,6 @@ NAMES = (
     ("bsd-2-clause", "bsd", r"(?:2 clause|simplified|freebsd|two clause) bsd|bsd 2 clause"),
     ("0bsd", "bsd", r"0bsd|zero clause bsd|bsd zero clause"),
     ("isc", "isc", r"isc"),
-    ("mpl-1.1", "1 1", r"(?:mpl|mozilla public licen[cs]e) ?(?:version |v)?1 1"),
-    ("mpl-2.0", "2", r"(?:mpl|mozilla public licen[cs]e) ?(?:version |v)?2(?: 0)?"),
-    ("epl-1.0", "1", r"(?:epl|eclipse public licen[cs]e) ?(?:version |v)?1(?: 0)?"),
-    ("epl-2.0", "2", r"(?:epl|eclipse public licen[cs]e) ?(?:version |v)?2(?: 0)?"),
-    ("eupl-1.2", "1 2", r"(?:eupl|european union public licen[cs]e) ?(?:version |v)?1 2"),
-    ("cddl-1.0", "1", r"(?:cddl|common development and distribution licen[cs]e) ?(?:version |v)?1(?: 0)?"),
-    ("cpl-1.0", "1", r"(?:cpl|common public licen[cs]e) ?(?:version |v)?1(?: 0)?"),
     ("artistic-1.0", "artistic", r"artistic ?(?:licen[cs]e )?(?:version )?1(?: 0)?"),
     ("artistic-2.0", "artistic", r"artistic ?(?:licen[cs]e )?(?:version )?2(?: 0)?"),
     ("bsl-1.0", "boost", r"boost(?: software)?(?: licen[cs]e)?(?: version)?(?: 1 0)?"),
@@ -112,24 +143,31 @@ class Rule(NamedTuple):
 
 
 def rules() -> list[Rule]:
-    """Every name in every form, and the plain phrases, which have the lowest priority."""
-    found = [Rule(label, keyword, form.format(name=name), priority, confidence) for label, keyword, name in NAMES for priority, confidence, form in FORMS]
+    """Every name in every form, notices, families without a version, and the plain phrases, which have the lowest priority."""
+    names, families = list(NAMES), []
+    for label, keyword, name, versions in FAMILIES:
+        families.append((label, keyword, name))
+        for version in versions:
+            number = version.replace(".0", "(?: 0)?").replace(".", " ")
+            names.append((f"{label}-{version}", keyword, name + TO_VERSION + number + AFTER_VERSION))
+    found = [Rule(label, keyword, form.format(name=name), priority, confidence) for label, keyword, name in names for priority, confidence, form in FORMS]
+    found += [Rule(*notice, 3, 0.9) for notice in NOTICES]
+    # An exact version is always longer or of higher priority than its family.
+    found += [Rule(label, keyword, form.format(name=name), 1, 0.65) for label, keyword, name in families for _, _, form in FORMS]
+    # Names that say what they are need no form.
+    own = [x for x in (*names, *families) if re.search(r"public licen|documentation licen|distribution licen|font licen|gpl", x[2])]
+    found += [Rule(label, keyword, name, 1, 0.6) for label, keyword, name in own]
     return found + [Rule(label, phrase, phrase, 0, 0.6) for phrase, label in PHRASES.items()]
 
 
 def _literal(found: list[Rule]) -> Column:
-    return F.array(
-        *(
-            F.struct(
-                F.lit(r.label).alias("label"),
-                F.lit(r.keyword).alias("keyword"),
-                F.lit(f"(?<= )(?:{r.pattern})(?= )").alias("pattern"),
-                F.lit(r.priority).alias("priority"),
-                F.lit(r.confidence).alias("confidence"),
-            )
-            for r in found
-        )
+    # One expression in SQL; thousands of single columns take long to build.
+    rows = (
+        f"named_struct('label', '{r.label}', 'keyword', '{r.keyword}', 'pattern', '(?<= )(?:{r.pattern})(?= )', "
+        f"'priority', {r.priority}, 'confidence', {r.confidence}D)"
+        for r in found
     )
+    return F.expr(f"array({', '.join(rows)})")
 
 
 def _let(value: Column, body) -> Column:
