@@ -66,10 +66,15 @@ def find_cuts(keys: DataFrame, parts: int, tolerance: float = TOLERANCE) -> list
     if not rows:
         return [(0, 0)] * (parts - 1)
     total = int(total)
-    allowed = tolerance * total / parts
-    # Per cut: the largest probe known to lie at or under the target, the smallest one above, and their counts.
-    state = [((low, 0, 0), (high + 1, total, rows)) for _ in range(parts - 1)]
     targets = [total * i // parts for i in range(1, parts)]
+    return cuts_at(keys, targets, tolerance * total / parts, (low, high, total, rows))
+
+
+def cuts_at(keys: DataFrame, targets: list[int], allowed: float, bounds: tuple[int, int, int, int]) -> list[tuple[int, int]]:
+    """A cut for each target size, at most ``allowed`` away where keys permit; ``bounds`` are least and largest key, size and rows."""
+    low, high, total, rows = bounds
+    # Per cut: the largest probe known to lie at or under the target, the smallest one above, and their counts.
+    state = [((low, 0, 0), (high + 1, total, rows)) for _ in targets]
 
     def best(i: int) -> tuple[int, int, int]:
         return min(state[i], key=lambda probe: abs(probe[1] - targets[i]))
@@ -80,7 +85,7 @@ def find_cuts(keys: DataFrame, parts: int, tolerance: float = TOLERANCE) -> list
             if b - a > 1 and under - above > 1 and abs(best(i)[1] - targets[i]) > allowed:
                 probes |= {a + (b - a) * j // (PROBES + 1) for j in range(1, PROBES + 1)} - {a}
         if not probes:
-            return [(best(i)[0], best(i)[2]) for i in range(parts - 1)]
+            return [(best(i)[0], best(i)[2]) for i in range(len(targets))]
         probes = sorted(probes)
         for p, (size, count) in zip(probes, histogram(keys, probes)):
             known = (p, size, count)
@@ -89,6 +94,26 @@ def find_cuts(keys: DataFrame, parts: int, tolerance: float = TOLERANCE) -> list
                     state[i] = (known, b) if known[1] <= targets[i] else (a, known)
 
 
+def numbered_parts(keys: DataFrame, shards: int, tolerance: float) -> list[tuple[int, int, int]]:
+    """Shard, rows before it and least key of each part that is numbered on its own, in order.
+
+    Shards are cut by bytes, and the parts within a shard by rows.
+    """
+    low, high, rows = keys.agg(F.min("key"), F.max("key"), F.count("*")).first()
+    starts = [(low or 0, 0), *find_cuts(keys, shards, tolerance)]
+    ends = [below for _, below in starts[1:]] + [rows]
+    inner = []
+    for shard, ((_, below), end) in enumerate(zip(starts, ends)):
+        count = 1 + (end - below) // PART_ROWS
+        inner += [(shard, below + (end - below) * i // count) for i in range(1, count)]
+    found = [(shard, below, key) for shard, (key, below) in enumerate(starts)]
+    if inner:
+        cuts = cuts_at(keys.select("key", F.lit(1).cast("long").alias("size")), [at for _, at in inner], PART_ROWS / 100, (low, high, rows, rows))
+        # Where many rows have one key, cuts can fall together or on a shard's border.
+        found += {(shard, below, key) for (shard, _), (key, below) in zip(inner, cuts) if starts[shard][1] < below < ends[shard]}
+    return sorted(found)
+
+
 def shard_documents(docs: DataFrame, shards: int = 8, tolerance: float = TOLERANCE) -> DataFrame:
     """All rows and columns of ``docs`` with ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
@@ -99,18 +124,17 @@ def shard_documents(docs: DataFrame, shards: int = 8, tolerance: float = TOLERAN
     sized = docs.withColumns({"size": text_size(F.col("text")), "text_crc32": text_crc32(F.col("text"))})
     sized = sized.withColumn("shard_key", F.expr("(text_crc32 << 31) + coalesce(doc_id & 2147483647, 0)"))
     keys = stored(sized.select(F.col("shard_key").alias("key"), "size"))
-    parts = 1 + keys.count() // shards // PART_ROWS
-    cuts = find_cuts(keys, shards * parts, tolerance * parts)
-    # Rows below the start of each part, counted from the start of its shard.
-    below = [0, *(rows for _, rows in cuts)]
-    offsets = [below[i] - below[i - i % parts] for i in range(len(below))]
+    parts = numbered_parts(keys, shards, tolerance)
+    # Rows before each part, counted from the start of its shard.
+    first = {}
+    offsets = [below - first.setdefault(shard, below) for shard, below, _ in parts]
     part = F.lit(0)
-    for cut, _ in cuts:
-        part = part + (F.col("shard_key") >= cut).cast("int")
+    for _, _, key in parts[1:]:
+        part = part + (F.col("shard_key") >= key).cast("int")
     number = F.row_number().over(Window.partitionBy("shard_part").orderBy("shard_key", "doc_id")) - 1
     return (
         sized.withColumn("shard_part", part)
         .withColumn("slot", number + F.get(F.array(*map(F.lit, offsets)), F.col("shard_part")).cast("long"))
-        .withColumn("shard", F.floor(F.col("shard_part") / parts).cast("int"))
+        .withColumn("shard", F.get(F.array(*(F.lit(shard) for shard, _, _ in parts)), F.col("shard_part")))
         .drop("shard_part", "shard_key")
     )
