@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shoplake.llm import bpe, decontaminate, licenses, near_dup, quality, repeats, rules, secret_scan, shards, token_files
+from shoplake.llm import bpe, decontaminate, importance, licenses, line_dedup, near_dup, quality, repeats, rules, secret_scan, shards, token_files
 from shoplake.session import checkpoint_root
 
 
@@ -114,3 +114,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find benchmark items inside documents, verbatim or with a few edits."""
     return decontaminate.find_benchmark_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop lines that several documents share from all but the last of them; what is left of each document."""
+    return line_dedup.remove_common_lines(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256")
+    )
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark texts and draw a tenth of them by these weights."""
+    drawn = importance.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

@@ -59,12 +59,13 @@ def raw(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def words(column: pa.Array) -> Words:
+def words(column: pa.Array, between: np.ndarray = SPACE) -> Words:
+    """The words of every text of ``column``; ``between`` tells which bytes stand between words."""
     data, offsets = raw(column)
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(data, offsets, none, none, np.zeros(len(offsets), np.int64))
-    space = SPACE[data]
+    space = between[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     starts = np.flatnonzero(~space & (np.concatenate(([True], space[:-1])) | edge[:-1]))
