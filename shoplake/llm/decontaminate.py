@@ -5,10 +5,15 @@ m - GRAM + 1 - k * GRAM of the item's q-grams, and they all lie on k + 1 neighbo
 diagonals (place in the text less place in the item).  Diagonals are therefore counted in
 bands of 2(k + 1) that overlap by half, so that one band sees the whole occurrence.  Only
 bands that reach the bound are aligned, within that band.  Letter case makes no difference.
+
+Items too short for q-grams are found only whole and unchanged, between word borders.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,7 +27,7 @@ GRAM = 8
 #: Edits allowed per byte of an item.
 EDIT_RATE = 0.08
 
-#: Shorter items are no evidence of a leak: texts hold such strings by chance.
+#: Shorter items must stand in a text unchanged, as words of their own; with edits allowed, texts hold them by chance.
 MIN_BYTES = 32
 
 #: Item bytes searched at a time; a larger benchmark takes several passes.
@@ -156,14 +161,33 @@ class Items:
             found[text, item, begin] = (stop, edits)
 
 
+class ShortItems:
+    """All short items at once, for one pass over a text."""
+
+    def __init__(self, ids: list, items: list[str]):
+        self.items = ahocorasick.Automaton()
+        for item_id, item in zip(ids, items):
+            self.items.get(item, None) or self.items.add_word(item, (len(item), []))
+            self.items.get(item)[1].append(item_id)
+        self.items.make_automaton()
+
+    def find(self, text: str) -> Iterator[tuple[object, int, int]]:
+        """item_id, start and end of every place of an item that does not begin or end inside a word."""
+        inside = lambda at: 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+        for last, (size, ids) in self.items.iter(text):
+            start, end = last + 1 - size, last + 1
+            if not inside(start) and not inside(end):
+                yield from ((item_id, start, end) for item_id in ids)
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, start, end (code points, end exclusive) and edits of each benchmark item in each document.
 
-    Every row of ``docs`` is searched for every item of ``benchmark`` (item_id, text) of at
-    least MIN_BYTES bytes, in any letter case, in blocks of items of bounded size.  Null and empty texts hold
+    Every row of ``docs`` is searched for every item of ``benchmark`` (item_id, text), in any
+    letter case, in blocks of items of bounded size.  Items of blanks alone, and null and empty texts, hold
     nothing.  Repeated items and repeated rows are reported once for each item_id and row.
     """
-    items = benchmark.where(F.octet_length("text") >= MIN_BYTES).select("item_id", "text").distinct()
+    items = benchmark.where(r"text rlike '[^\\s]'").select("item_id", "text").distinct()
     blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
     results = [_search(docs, items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == i)) for i in range(blocks)]
     found = results[0]
@@ -175,23 +199,29 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def _search(docs: DataFrame, block: DataFrame) -> DataFrame:
     rows = block.orderBy("item_id", "text").collect()
     items = folded(pa.array([row.text for row in rows], pa.string())).to_pylist()
-    shared = docs.sparkSession.sparkContext.broadcast(([row.item_id for row in rows], [x.encode() for x in items]))
+    pairs = [(row.item_id, item) for row, item in zip(rows, items)]
+    split = [x for x in pairs if len(x[1].encode()) >= MIN_BYTES], [x for x in pairs if len(x[1].encode()) < MIN_BYTES]
+    shared = docs.sparkSession.sparkContext.broadcast([list(zip(*x)) for x in split])
     kind = block.schema["item_id"].dataType.simpleString()
     own = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
-        if not shared.value[0]:
-            return
-        items = Items(*shared.value)
+        long, short = shared.value
+        items = Items(long[0], [x.encode() for x in long[1]]) if long else None
+        words = ShortItems(*short) if short else None
         for batch in batches:
             for part in texts.slices(batch, "text"):
-                data, offsets = texts.raw(folded(part.column("text")))
-                ids = part.column("doc_id").to_pylist()
-                length = lambda text, byte: len(data[offsets[text] : offsets[text] + byte].tobytes().decode(errors="ignore"))
-                rows = [
-                    (ids[text], items.ids[item], length(text, start), length(text, end), edits)
-                    for text, item, start, end, edits in items.find(data, offsets)
-                ]
+                clean = folded(part.column("text"))
+                data, offsets = texts.raw(clean)
+                ids, rows = part.column("doc_id").to_pylist(), []
+                if items:
+                    length = lambda text, byte: len(data[offsets[text] : offsets[text] + byte].tobytes().decode(errors="ignore"))
+                    rows += [
+                        (ids[text], items.ids[item], length(text, start), length(text, end), edits)
+                        for text, item, start, end, edits in items.find(data, offsets)
+                    ]
+                if words:
+                    rows += [(ids[i], *place, 0) for i, text in enumerate(clean.to_pylist()) for place in words.find(text or "")]
                 if rows:
                     columns = [pa.array(x) for x in zip(*rows)]
                     yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "start", "end", "edits"])

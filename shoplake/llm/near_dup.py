@@ -161,7 +161,9 @@ def pairs_across_classes(members: DataFrame, sets: DataFrame, threshold: float)
     Two sets that do have at least threshold * n shingles in common, for the size n of
     either.  So, with shingles in one order for all sets, the first n - threshold * n + 1
     of both share one.  Rare shingles come first, which keeps passages that many documents
-    share out of the search.
+    share out of the search.  At that first common shingle, what is left of either set must
+    still hold all they have in common; members of a large group that differ too much fail
+    there, before they are paired.
     """
     rows = stored(members.join(sets, "doc_id").select("doc_id", "class_id", F.explode("shingles").alias("shingle")))
     ranked = rows.join(rows.groupBy("shingle").agg(F.count("*").alias("uses")), "shingle")
@@ -170,16 +172,19 @@ def pairs_across_classes(members: DataFrame, sets: DataFrame, threshold: float)
     # The small term keeps rounding from shortening a list.
     first = F.slice("all", 1, n - F.ceil(threshold * n - 1e-9).cast("int") + 1)
     heads = stored(
-        sorted_sets.select("doc_id", "class_id", n.alias("n"), F.explode(first).alias("x"))
+        sorted_sets.select("doc_id", "class_id", n.alias("n"), F.posexplode(first).alias("place", "x"))
         .where("x.uses > 1")
-        .select("doc_id", "class_id", "n", "x.shingle")
+        .select("doc_id", "class_id", "n", (F.col("n") - F.col("place")).alias("left"), "x.shingle")
     )
     # Members of a shingle's largest class are only met by those of its other classes, never by each other.
     by_class = heads.groupBy("shingle", "class_id").agg(F.count("*").alias("members"))
     largest = by_class.groupBy("shingle").agg(F.max(F.struct("members", "class_id"))["class_id"].alias("largest"), F.count("*").alias("classes"))
     outside = heads.join(largest.where("classes > 1"), "shingle").where("class_id != largest")
-    near = F.least("n", "other_n") >= threshold * F.greatest("n", "other_n") - 1e-9
-    others = heads.select("shingle", F.col("doc_id").alias("other"), F.col("class_id").alias("other_class"), F.col("n").alias("other_n"))
+    # At the first shingle that two sets share, all others they share are still to come in both.
+    near = F.least("left", "other_left") >= threshold / (1 + threshold) * (F.col("n") + F.col("other_n")) - 1e-9
+    others = heads.select(
+        "shingle", F.col("doc_id").alias("other"), F.col("class_id").alias("other_class"), F.col("n").alias("other_n"), F.col("left").alias("other_left")
+    )
     return (
         outside.join(others, "shingle").where((F.col("class_id") != F.col("other_class")) & near)
         .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))

@@ -44,11 +44,31 @@ BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "key", "hexkey", "jwt")
 
 SSH_MAGIC = b"openssh-key-v1\0"
+
+#: No OpenSSH key or certificate has more fields.
+SSH_FIELDS = 20
+
 INTEGER, BIT_STRING, OCTET_STRING, OBJECT_ID, SEQUENCE = 0x02, 0x03, 0x04, 0x06, 0x30
 
 Span = tuple[str, int, int]
 
 
+class Decoded:
+    """The bytes that base64 letters stand for from the ``first`` on, decoded only where they are read."""
+
+    def __init__(self, letters: str, first: int):
+        self.letters, self.first = letters, first
+
+    def __len__(self) -> int:
+        return (len(self.letters) - self.first) * 3 // 4
+
+    def __getitem__(self, part: slice) -> bytes:
+        start, stop, _ = part.indices(len(self))
+        before = start // 3
+        data = decode_base64(self.letters[self.first + before * 4 : self.first + letters_of(stop)])
+        return data[start - before * 3 : stop - before * 3]
+
+
 def der_fields(data: bytes) -> list[tuple[int, bytes]] | None:
     """Tags and contents of consecutive DER values that fill ``data`` exactly, or None."""
     found, at = [], 0
@@ -102,10 +122,10 @@ def is_ssh_key(data: bytes) -> bool:
     return len(ends) >= 2 and ends[-1] == len(data) and data[4:].startswith(SSH_TYPES)
 
 
-def ssh_ends(data: bytes, at: int, count: int | None = None) -> list[int]:
-    """Where each of the length-prefixed fields from ``at`` on ends, up to the first that does not fit."""
+def ssh_ends(data: bytes | Decoded, at: int, count: int = SSH_FIELDS) -> list[int]:
+    """Where each of the ``count`` length-prefixed fields from ``at`` on ends, up to the first that does not fit."""
     ends = []
-    while at < len(data) and (count is None or len(ends) < count):
+    while at < len(data) and len(ends) < count:
         at += 4 + int.from_bytes(data[at : at + 4], "big")
         if at > len(data):
             break
@@ -119,13 +139,15 @@ def der_size(data: bytes) -> int:
     return 2 + count + (int.from_bytes(data[2 : 2 + count], "big") if count else data[1])
 
 
-def ssh_sizes(data: bytes) -> list[int]:
+def ssh_sizes(data: Decoded) -> list[int]:
     """Sizes that an OpenSSH key at the start of ``data`` can have by its length fields."""
-    if not data.startswith(SSH_MAGIC):
+    if data[: len(SSH_MAGIC)] != SSH_MAGIC:
         return ssh_ends(data, 0)
     # Cipher and key derivation, the number of keys, each public key, and all private ones in one field.
     head = ssh_ends(data, len(SSH_MAGIC), 3)
-    keys = int.from_bytes(data[head[-1] : head[-1] + 4], "big") if len(head) == 3 else 0
+    if len(head) < 3:
+        return []
+    keys = int.from_bytes(data[head[-1] : head[-1] + 4], "big")
     # Without its end, the start of a private key is secret as well.
     return [len(data), *(ssh_ends(data, head[-1] + 4, keys + 1)[keys:] if keys else [])]
 
@@ -170,7 +192,7 @@ def keys_in(value: str) -> list[tuple[int, int]]:
             last = first + letters_of(sizes[0])
             data = decode_base64(letters[first:last]) if last in ends else b""
         elif head.startswith(SSH_MAGIC) or head[4:].startswith(SSH_TYPES):
-            data = decode_base64(letters[first:])
+            data = Decoded(letters, first)
             sizes = ssh_sizes(data)
         else:
             continue
