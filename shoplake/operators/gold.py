@@ -107,9 +107,7 @@ def performance(silver: DataFrame, key: str | list[str], share_within: list[str]
     keys = [key] if isinstance(key, str) else list(key)
     share_within = list(share_within or [])
     grouped = materialize(silver.groupBy(*keys).agg(*base_measures()))
-    total = grouped.groupBy(*share_within).agg(
-        F.sum(F.col("revenue").cast("decimal(38,6)")).cast("double").alias("_total")
-    )
+    total = grouped.groupBy(*share_within).agg(money_sum("revenue").alias("_total"))
     if share_within:
         joined = grouped.join(F.broadcast(total), share_within)
     else:

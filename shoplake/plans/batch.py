@@ -21,7 +21,7 @@ from shoplake.operators.gold import GOLD_BUILDERS
 from shoplake.operators.quality import assert_gate, silver_quality_gate
 from shoplake.plans.incremental import merge_delivery, read_as_written, read_silver
 from shoplake.session import use_utc
-from shoplake.sources.bronze import bronze_ingest
+from shoplake.sources.bronze import land_delivery, read_bronze
 from shoplake.sources.layers import count_metric, write_layer, write_observed
 from shoplake.schema import VALID_EVENT_TYPES
 
@@ -62,11 +62,11 @@ def run_batch(
 ) -> DataFrame:
     """Run every layer; returns one row per written table: layer, row_count (read from the written table).
 
-    The raw log may be ``parquet`` or headed ``csv`` (see :func:`bronze_ingest`).
+    The raw log may be ``parquet`` or headed ``csv`` (see :func:`land_delivery`).
     """
     use_utc(spark)
     paths = layer_paths(out_root)
-    bronze = bronze_ingest(spark, raw_path, paths["bronze"], ingested_at, file_format, multi_line)
+    bronze = land_delivery(spark, raw_path, paths["bronze"], ingested_at, file_format, multi_line, first=True)
     build_silver(bronze, paths["silver"])
     build_gold(spark, paths)
     return layer_counts(spark, paths)
@@ -83,7 +83,7 @@ def build_gold(spark: SparkSession, paths: dict[str, str]) -> None:
 def refresh_with_delivery(spark: SparkSession, delivery_path: str, out_root: str) -> DataFrame:
     """Take a later delivery through the layers that :func:`run_batch` wrote to ``out_root``.
 
-    Silver is merged date by date.  Gold is built again from all of Silver, since shares,
+    Bronze keeps its raw rows beside those of earlier deliveries.  Silver is merged date by date.  Gold is built again from all of Silver, since shares,
     scores, flags and retention can change in rows the delivery has no event for.  Running
     the same delivery again, also after a stop, ends with the same layers.  Returns layer
     and row_count of Silver and the Gold tables.
@@ -91,12 +91,20 @@ def refresh_with_delivery(spark: SparkSession, delivery_path: str, out_root: str
     use_utc(spark)
     root = out_root.rstrip("/")
     paths = layer_paths(root)
-    delivery = bronze_ingest(spark, delivery_path, f"{root}/delivery/bronze")
+    delivery = land_delivery(spark, delivery_path, paths["bronze"])
     merge_delivery(spark, paths["silver"], delivery, f"{root}/delivery/staging")
     build_gold(spark, paths)
     return layer_counts(spark, {name: path for name, path in paths.items() if name != "bronze"})
 
 
+def rebuild_silver(spark: SparkSession, out_root: str) -> DataFrame:
+    """Build Silver again from the raw rows of every delivery that Bronze keeps, and return it."""
+    use_utc(spark)
+    paths = layer_paths(out_root)
+    build_silver(read_bronze(spark, paths["bronze"]), paths["silver"])
+    return read_silver(spark, paths["silver"])
+
+
 def layer_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Row count of each written layer, from Parquet footers."""
     parts = [

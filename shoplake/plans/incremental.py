@@ -12,6 +12,7 @@ seen, so merging the same rows again changes nothing.  To survive a stop in
 the middle of replacing partitions, the merged partitions are first written
 completely to a staging folder; a restart that finds a committed, unapplied
 staging folder applies it instead of recomputing from a half-replaced Silver.
+If Silver has been built anew since, the staged rows are out of date and are ignored.
 """
 
 from __future__ import annotations
@@ -84,12 +85,11 @@ def merge_delivery(
 ) -> list[dt.date]:
     """Upsert raw or Bronze rows of a delivery into the Silver layer at ``silver_path``.
 
-    A merge that an earlier call staged but did not finish is applied first.  Returns the
-    event dates touched by either (bounded by the calendar).
+    A merge that an earlier call staged but did not finish is applied first, unless Silver
+    was rebuilt after it.  Returns the event dates touched by either (bounded by the calendar).
     """
-    applied = f"{staging_path.rstrip('/')}/_APPLIED"
     dates = set()
-    if fs.is_complete(spark, staging_path) and not fs.exists(spark, applied):
+    if _is_pending(spark, silver_path, staging_path):
         log.info("finishing the merge staged in %s", staging_path)
         dates |= _apply_staged(spark, silver_path, staging_path)
     # Silver written by an earlier merge has no _SUCCESS marker of its own
@@ -109,6 +109,17 @@ def merge_delivery(
     return sorted(dates)
 
 
+def _is_pending(spark: SparkSession, silver_path: str, staging_path: str) -> bool:
+    """Whether a merge is staged for the Silver of now, and not yet applied.
+
+    A full build of Silver leaves a ``_SUCCESS`` marker, which merges do not touch.
+    """
+    staged, built = (f"{path.rstrip('/')}/_SUCCESS" for path in (staging_path, silver_path))
+    if not fs.exists(spark, staged) or fs.exists(spark, f"{staging_path.rstrip('/')}/_APPLIED"):
+        return False
+    return not fs.exists(spark, built) or fs.modified(spark, built) <= fs.modified(spark, staged)
+
+
 def _apply_staged(spark: SparkSession, silver_path: str, staging_path: str) -> set[dt.date]:
     """Replace the staged dates in Silver and mark the staging folder as applied."""
     staged = read_silver(spark, staging_path)

@@ -442,3 +442,14 @@ def gold_daily_incremental_refresh(spark, data_dir):
     changed = _merge_increment(spark, data_dir, root, silver_path)
     incremental.refresh_daily(spark, silver_path, daily_path, changed)
     return incremental.read_daily(spark, daily_path)
+
+
+def bronze_delivery_history(spark, data_dir):
+    """Bronze with the log and a later delivery, each row as delivered; Silver is rebuilt from all of it."""
+    root = work_path(spark, data_dir, "bronze_history")
+    paths = batch.layer_paths(root)
+    use_utc(spark)
+    bronze.land_delivery(spark, table_path(data_dir, RAW_LOG), paths["bronze"], first=True)
+    bronze.land_delivery(spark, table_path(data_dir, INCREMENT), paths["bronze"])
+    batch.rebuild_silver(spark, root)
+    return bronze.read_bronze(spark, paths["bronze"])

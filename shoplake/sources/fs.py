@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -34,18 +35,20 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def modified(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds."""
+    fs, p = _fs_path(spark, path)
+    return fs.getFileStatus(p).getModificationTime()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short hash of the files under ``path`` (names, sizes, modification times).
 
     It changes whenever a file is added, replaced or rewritten, so a layer
     derived from ``path`` can be reused exactly while the input is unchanged.
+    Only the listing is read, by Spark, and none of the content.
     """
-    import hashlib
-
-    fs, p = _fs_path(spark, path)
-    entries = []
-    files = fs.listFiles(p, True)
-    while files.hasNext():
-        st = files.next()
-        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    count, total = files.agg(F.count(F.lit(1)), F.sum(one)).first()
+    return f"{count:x}-{int(total or 0) % 2**64:016x}"

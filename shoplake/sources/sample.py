@@ -2,13 +2,14 @@
 
 The first ``n`` rows in stored order (files by path, then row position in the
 file) are found without sorting the log: Parquet exposes each row's position
-as ``_metadata.row_index``, per-file row counts give each file's offset, and
-only the files that hold the first ``n`` rows are read.
+as ``_metadata.row_index``, and the row counts of the files before it give a file's
+offset.  Files are counted in order, and only until they hold ``n`` rows; the rest of
+the log is never opened.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,26 +19,36 @@ from shoplake.sources.tables import CSV_OPTIONS, csv_scan
 SAMPLE_SCHEMA = T.StructType([T.StructField("row_number", T.LongType())] + RAW_SCHEMA.fields)
 
 
-def file_offsets(spark: SparkSession, path: str, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
-    """Per file of the table: its row count and the number of rows in files before it."""
-    files = (
-        spark.read.schema(schema)
-        .parquet(path)
-        .select(F.col("_metadata.file_path").alias("file"))
-        .groupBy("file")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per file: the window's single partition is bounded by the file listing.
-    return files.withColumn("offset", F.coalesce(F.sum("rows").over(before), F.lit(0)))
+#: Files counted at first; each further step counts twice as many.
+FIRST_FILES = 8
+
+
+def file_offsets(
+    spark: SparkSession, path: str, n: int, schema: T.StructType = RAW_SCHEMA, step: int = FIRST_FILES
+) -> list[tuple[str, int]]:
+    """Each file that holds some of the first ``n`` rows, with the number of rows in files before it."""
+    table = spark.read.schema(schema).parquet(path)
+    file = F.col("_metadata.file_path")
+    # A listing: none of the files is opened for their names.
+    files = sorted(r[0] for r in spark.read.format("binaryFile").load(path).select(file).collect())
+    found, before, at = [], 0, 0
+    while at < len(files) and before < n:
+        names = files[at : at + step]
+        counted = table.select(file.alias("file")).where(F.col("file").isin(names)).groupBy("file").agg(F.count(F.lit(1)).alias("rows"))
+        rows = {r["file"]: r["rows"] for r in counted.collect()}
+        for name in names:
+            if before < n:
+                found.append((name, before))
+                before += rows.get(name, 0)
+        at, step = at + step, step * 2
+    return found
 
 
 def head_rows(spark: SparkSession, path: str, n: int, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
     """The first ``n`` rows of the Parquet table at ``path``, numbered from 1, columns unchanged."""
     if n <= 0:
         return spark.createDataFrame([], SAMPLE_SCHEMA)
-    offsets = file_offsets(spark, path, schema).where(F.col("offset") < n)
-    needed = offsets.select(F.col("file").alias("_file"), "offset").collect()  # one row per file, never data rows
+    needed = file_offsets(spark, path, n, schema)
     if not needed:
         return spark.createDataFrame([], SAMPLE_SCHEMA)
     positioned = spark.read.schema(schema).parquet(path).select(
@@ -46,7 +57,7 @@ def head_rows(spark: SparkSession, path: str, n: int, schema: T.StructType = RAW
         F.col("_metadata.row_index").alias("_pos"),
     )
     # Spark compares the paths with the file listing and opens only these files.
-    positioned = positioned.where(F.col("_file").isin([r["_file"] for r in needed]))
+    positioned = positioned.where(F.col("_file").isin([name for name, _ in needed]))
     starts = spark.createDataFrame(needed, "_file string, offset long")
     numbered = positioned.join(F.broadcast(starts), "_file").withColumn(
         "row_number", F.col("offset") + F.col("_pos") + 1
