@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators import asof, customers, gold, market, merchandising, profile, quality, reconcile, sessions, traffic, trends
+from shoplake.operators import asof, customers, engagement, feed, gold, journeys, market, merchandising, paths, prediction, pricing, profile, quality, reconcile, sessions, shifts, traffic, trends
 from shoplake.operators.clean import invalid_events, silver_data, silver_events as clean_to_silver
 from shoplake.plans import batch, incremental
 from shoplake.schema import EVENT_KEY
@@ -447,9 +447,57 @@ def gold_daily_incremental_refresh(spark, data_dir):
 def bronze_delivery_history(spark, data_dir):
     """Bronze with the log and a later delivery, each row as delivered; Silver is rebuilt from all of it."""
     root = work_path(spark, data_dir, "bronze_history")
-    paths = batch.layer_paths(root)
+    layers = batch.layer_paths(root)
     use_utc(spark)
-    bronze.land_delivery(spark, table_path(data_dir, RAW_LOG), paths["bronze"], first=True)
-    bronze.land_delivery(spark, table_path(data_dir, INCREMENT), paths["bronze"])
+    bronze.land_delivery(spark, table_path(data_dir, RAW_LOG), layers["bronze"], first=True)
+    bronze.land_delivery(spark, table_path(data_dir, INCREMENT), layers["bronze"])
     batch.rebuild_silver(spark, root)
-    return bronze.read_bronze(spark, paths["bronze"])
+    return bronze.read_bronze(spark, layers["bronze"])
+
+
+# Journeys, prices and engagement over time ----------------------------------
+
+def ordered_session_funnel(spark, data_dir):
+    return journeys.ordered_session_funnel(silver(spark, data_dir))
+
+
+def cart_to_purchase_survival(spark, data_dir):
+    return journeys.cart_to_purchase_survival(silver(spark, data_dir))
+
+
+def price_history_intervals(spark, data_dir):
+    return pricing.price_history_intervals(silver(spark, data_dir))
+
+
+def price_response(spark, data_dir):
+    return pricing.price_response(silver(spark, data_dir))
+
+
+def silver_change_feed(spark, data_dir):
+    """What the later delivery inserts or corrects in the Silver of the log."""
+    delivered = materialize(clean_to_silver(read_raw_log(spark, table_path(data_dir, INCREMENT))))
+    return feed.silver_change_feed(silver(spark, data_dir), delivered)
+
+
+def active_buyers_any_range(spark, data_dir, ranges=None):
+    """Buyers in each range of dates (range_start, range_end), or in the last 1, 7 and 28 days up to each date.
+
+    The sketches are stored once per version of the raw log and serve every later range.
+    """
+    path = work_path(spark, data_dir, "buyer_sketches", fs.fingerprint(spark, table_path(data_dir, RAW_LOG)))
+    if not fs.is_complete(spark, path):
+        write_layer(engagement.daily_buyer_sketches(silver(spark, data_dir)), path)
+    sketches = spark.read.schema("event_date date, buyers binary").parquet(path)
+    return engagement.active_buyers(sketches, engagement.trailing_ranges(sketches) if ranges is None else ranges)
+
+
+def conversion_change_points(spark, data_dir):
+    return shifts.conversion_change_points(silver(spark, data_dir))
+
+
+def purchase_path_value(spark, data_dir):
+    return paths.purchase_path_value(silver(spark, data_dir))
+
+
+def next_week_buyers(spark, data_dir):
+    return prediction.next_week_buyers(silver(spark, data_dir))
