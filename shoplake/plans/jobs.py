@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators import asof, customers, engagement, feed, gold, journeys, market, merchandising, paths, prediction, pricing, profile, quality, reconcile, sessions, shifts, traffic, trends
+from shoplake.operators import asof, customers, engagement, feed, gold, journeys, lifetime, market, merchandising, paths, prediction, pricing, profile, quality, reconcile, sessions, shifts, traffic, trends
 from shoplake.operators.clean import invalid_events, silver_data, silver_events as clean_to_silver
 from shoplake.plans import batch, incremental
 from shoplake.schema import EVENT_KEY
@@ -501,3 +501,7 @@ def purchase_path_value(spark, data_dir):
 
 def next_week_buyers(spark, data_dir):
     return prediction.next_week_buyers(silver(spark, data_dir))
+
+
+def expected_customer_value(spark, data_dir):
+    return lifetime.expected_customer_value(silver(spark, data_dir))
