@@ -14,6 +14,7 @@ rows is thus spread over as many shards as its bytes need.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -42,12 +43,13 @@ def histogram(keys: DataFrame, probes: list[int]) -> list[tuple[int, int]]:
     edges = np.array(probes, np.int64)
 
     def run(batches):
+        size, rows = np.zeros(len(edges) + 1, np.int64), np.zeros(len(edges) + 1, np.int64)
         for batch in batches:
             slot = np.searchsorted(edges, batch.column("key").to_numpy(), side="right")
-            size = np.zeros(len(edges) + 1, np.int64)
             np.add.at(size, slot, batch.column("size").to_numpy())
-            rows = np.bincount(slot, minlength=len(edges) + 1)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(edges) + 1)), pa.array(size), pa.array(rows)], ["slot", "size", "rows"])
+            np.add.at(rows, slot, 1)
+        met = np.flatnonzero(rows)
+        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(size[met]), pa.array(rows[met])], ["slot", "size", "rows"])
 
     parts = keys.mapInArrow(run, "slot long, size long, rows long").groupBy("slot").agg(F.sum("size"), F.sum("rows"))
     size, rows = np.zeros(len(edges) + 1, np.int64), np.zeros(len(edges) + 1, np.int64)
@@ -73,25 +75,26 @@ def find_cuts(keys: DataFrame, parts: int, tolerance: float = TOLERANCE) -> list
 def cuts_at(keys: DataFrame, targets: list[int], allowed: float, bounds: tuple[int, int, int, int]) -> list[tuple[int, int]]:
     """A cut for each target size, at most ``allowed`` away where keys permit; ``bounds`` are least and largest key, size and rows."""
     low, high, total, rows = bounds
-    # Per cut: the largest probe known to lie at or under the target, the smallest one above, and their counts.
-    state = [((low, 0, 0), (high + 1, total, rows)) for _ in targets]
-
-    def best(i: int) -> tuple[int, int, int]:
-        return min(state[i], key=lambda probe: abs(probe[1] - targets[i]))
-
+    targets = np.array(targets, np.int64)
+    # All probes so far in order, with the size and rows below each.
+    known = np.array([(low, 0, 0), (high + 1, total, rows)], np.int64)
     while True:
-        probes = set()
-        for i, ((a, _, above), (b, _, under)) in enumerate(state):
-            if b - a > 1 and under - above > 1 and abs(best(i)[1] - targets[i]) > allowed:
-                probes |= {a + (b - a) * j // (PROBES + 1) for j in range(1, PROBES + 1)} - {a}
-        if not probes:
-            return [(best(i)[0], best(i)[2]) for i in range(len(targets))]
-        probes = sorted(probes)
-        for p, (size, count) in zip(probes, histogram(keys, probes)):
-            known = (p, size, count)
-            for i, (a, b) in enumerate(state):
-                if a[0] < p < b[0]:
-                    state[i] = (known, b) if known[1] <= targets[i] else (a, known)
+        # Each target lies between two neighbouring probes.
+        above = np.clip(np.searchsorted(known[:, 1], targets, side="right"), 1, len(known) - 1)
+        a, b = known[above - 1], known[above]
+        off = np.abs(np.stack((a[:, 1], b[:, 1])) - targets)
+        best = np.where((off[1] < off[0])[:, None], b, a)
+        open_ = (b[:, 0] - a[:, 0] > 1) & (b[:, 2] - a[:, 2] > 1) & (off.min(axis=0) > allowed)
+        if not open_.any():
+            return [(int(key), int(below)) for key, _, below in best]
+        start, width = a[open_, :1], (b - a)[open_, :1]
+        # Divided before it is multiplied, as keys can take up all 63 bits.
+        step = np.arange(1, PROBES + 1)
+        probes = np.unique(start + width // (PROBES + 1) * step + width % (PROBES + 1) * step // (PROBES + 1))
+        probes = probes[~np.isin(probes, known[:, 0])]
+        found = np.column_stack((probes, np.array(histogram(keys, probes.tolist()), np.int64)))
+        known = np.concatenate((known, found))
+        known = known[np.argsort(known[:, 0])]
 
 
 def numbered_parts(keys: DataFrame, shards: int, tolerance: float) -> list[tuple[int, int, int]]:
@@ -119,22 +122,26 @@ def shard_documents(docs: DataFrame, shards: int = 8, tolerance: float = TOLERAN
 
     Shards hold near equal bytes; slots number the rows of a shard from 0 without gaps.
     Null and empty texts have size 1.  Repeated rows, and rows
-    without a doc_id, get slots of their own, in no set order.
+    without a doc_id, get slots of their own, in no set order.  Columns of ``docs`` that
+    have one of the four names are replaced.
     """
     sized = docs.withColumns({"size": text_size(F.col("text")), "text_crc32": text_crc32(F.col("text"))})
-    sized = sized.withColumn("shard_key", F.expr("(text_crc32 << 31) + coalesce(doc_id & 2147483647, 0)"))
+    sized = sized.withColumn("shard_key", F.expr("(text_crc32 << 30) + coalesce(doc_id & 1073741823, 0)"))
     keys = stored(sized.select(F.col("shard_key").alias("key"), "size"))
     parts = numbered_parts(keys, shards, tolerance)
     # Rows before each part, counted from the start of its shard.
     first = {}
-    offsets = [below - first.setdefault(shard, below) for shard, below, _ in parts]
-    part = F.lit(0)
-    for _, _, key in parts[1:]:
-        part = part + (F.col("shard_key") >= key).cast("int")
-    number = F.row_number().over(Window.partitionBy("shard_part").orderBy("shard_key", "doc_id")) - 1
+    offsets = np.array([below - first.setdefault(shard, below) for shard, below, _ in parts])
+    shard_of, _, starts = np.array(parts, np.int64).T
+
+    @F.pandas_udf("part int, shard int, before long")
+    def place(key: pd.Series) -> pd.DataFrame:
+        part = np.searchsorted(starts[1:], key.to_numpy(), side="right")
+        return pd.DataFrame({"part": part, "shard": shard_of[part], "before": offsets[part]})
+
+    number = F.row_number().over(Window.partitionBy("shard_place.part").orderBy("shard_key", "doc_id")) - 1
     return (
-        sized.withColumn("shard_part", part)
-        .withColumn("slot", number + F.get(F.array(*map(F.lit, offsets)), F.col("shard_part")).cast("long"))
-        .withColumn("shard", F.get(F.array(*(F.lit(shard) for shard, _, _ in parts)), F.col("shard_part")))
-        .drop("shard_part", "shard_key")
+        sized.withColumn("shard_place", place("shard_key"))
+        .withColumns({"shard": F.col("shard_place.shard"), "slot": number + F.col("shard_place.before")})
+        .drop("shard_place", "shard_key")
     )

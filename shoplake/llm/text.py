@@ -8,6 +8,7 @@ long text forms a slice of its own.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
@@ -20,6 +21,10 @@ SLICE_BYTES = 1 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+#: Spans of this many values or more are digested.  Shorter ones are summed, modulo 2**64; for longer ones there are
+#: known pairs (two values in Thue-Morse order and its reverse) whose sums agree under any multiplier.
+DIGESTED = 512
+
 # Odd multipliers and start values of the two independent hash families.
 _STEP = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
 _SEED = (20240229, 77003351)
@@ -107,7 +112,11 @@ def _span_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, family:
     power, inverse = _power_tables(family, len(values) + 1)
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * power[: len(values)], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    found = mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    for i in np.flatnonzero(ends - starts >= DIGESTED):
+        digest = hashlib.blake2b(values[starts[i] : ends[i]], digest_size=8, salt=bytes([family]))
+        found[i] = int.from_bytes(digest.digest(), "little")
+    return found
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, family: int = 0) -> np.ndarray:

@@ -11,6 +11,7 @@ part is summed from the small columns of all parts when reading.
 
 from __future__ import annotations
 
+import math
 import zlib
 from functools import lru_cache
 from itertools import chain
@@ -39,8 +40,12 @@ _KIND[list(b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~')] = 2
 #: Text bytes encoded at a time; the more, the fewer words come up again.
 TOGETHER_BYTES = 2 << 20
 
-#: Text bytes that go into one part file, before tokenizing.
-PART_BYTES = 32 << 20
+#: Parts number the square root of the text's size in these units, so that neither their number nor their size grows
+#: with the whole table: 23 MB each at 0.5 GB, 10,000 parts of 10 GB at 100 TB.
+PART_UNIT = 1_000_000
+
+#: Rows of one file; a part has as many files as it needs.
+FILE_ROWS = 1_000_000
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -158,13 +163,14 @@ def write_tokens(docs: DataFrame, definition: str, path: str) -> None:
                 before += int(offsets[-1])
 
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 + math.isqrt(size // PART_UNIT)
     (
         docs.select("doc_id", "text")
-        .repartitionByRange(1 + size // PART_BYTES, F.col("doc_id").asc_nulls_first())
+        .repartitionByRange(parts, F.col("doc_id").asc_nulls_first())
         .sortWithinPartitions(F.col("doc_id").asc_nulls_first())
         .withColumn("part", F.spark_partition_id())
         .mapInArrow(run, SCHEMA)
-        .write.options(**ORC_OPTIONS)
+        .write.options(**ORC_OPTIONS, maxRecordsPerFile=FILE_ROWS)
         .orc(path)
     )
 
