@@ -61,11 +61,8 @@ def cumulative_histogram(
         sketch = hist.groupBy(*keys).agg(
             F.percentile_approx("value", F.array(*[F.lit(f) for f in fractions]), 10000).alias("_edges")
         )
-        # The sketch depends on the order rows reach it, so it is evaluated once and
-        # its few numbers (buckets - 1 per group) are fixed before both uses below.
-        spark = df.sparkSession
-        edges = spark.createDataFrame(sketch.collect(), sketch.schema)
-        bucketed = hist.join(F.broadcast(edges), keys).withColumn(
+        # The sketch depends on the order rows reach it, so it is written once for both uses below.
+        bucketed = hist.join(materialize(sketch), keys).withColumn(
             "_bucket", F.size(F.filter("_edges", lambda e: e < F.col("value")))
         ).drop("_edges")
     else:
