@@ -1,12 +1,16 @@
 """Quality rules whose cutoffs are chosen so that few good documents are rejected, with stated certainty.
 
-Every rule compares one measure of a text with a cutoff.  Cutoffs are not set by hand:
-on documents labelled good, each candidate cutoff is tested per language against the
-hypothesis that it rejects more than ``risk`` of them, with the exact binomial
-distribution.  The certainty is shared among all candidates of all rules and languages
-(Bonferroni), so with probability ``1 - error`` no selected cutoff rejects more than
-``risk`` of the good documents of its language.  The strictest cutoff that passes is
-used; a language with too few labels for any proof gets no rule and loses nothing.
+Every rule compares one measure of a text with a cutoff.  Cutoffs are not set by hand.
+Each language has a ladder of steps, each of which tightens one rule.  After every step, all
+rules together are tested on the language's documents labelled good, against the hypothesis
+that they reject more than ``risk`` of them, with the exact binomial distribution.  The first
+failure ends the climb.  Testing in a fixed order costs no certainty, however long the ladder
+is, so only the languages share it (Bonferroni): with probability ``1 - error`` the rules
+reject no more than ``risk`` of the good documents in any language.
+
+The order of the steps must not depend on the documents they are tested on.  It comes from the
+good documents of all other languages: steps that reject fewest of them come first.  A
+language with too few labels for any proof gets no rule and loses nothing.
 
 All of it is DataFrame functions.
 """
@@ -15,7 +19,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shoplake.llm.store import stored
 
@@ -31,6 +35,9 @@ CUTOFFS = {
     "chars_per_word": (7.0, 8.0, 9.0, 10.0, 12.0, 15.0, 20.0),
 }
 
+#: Texts of fewer than 10 words, and those of which repeated windows cover over a fifth.
+BASE_FAILED = "n_words < 10 or 100 * n_repeat_words > 20 * n_words"
+
 RISK = 0.01
 ERROR = 0.05
 
@@ -140,30 +147,65 @@ def _values(table: DataFrame) -> DataFrame:
     )
 
 
+#: All steps, the lenient cutoffs of every rule first.
+STEPS = [
+    (rule, cutoff)
+    for _, rule, cutoff in sorted((len(cutoffs) - i, rule, cutoff) for rule, cutoffs in CUTOFFS.items() for i, cutoff in enumerate(cutoffs))
+]
+
+
+def _ladders(good: DataFrame) -> DataFrame:
+    """stratum and ``ladder``: the numbers of all steps, those first that reject fewest good documents of other strata."""
+    counts = good.groupBy("stratum").agg(
+        F.count("*").alias("n"), F.array(*(F.count_if(F.array_contains("broken", i)) for i in range(len(STEPS)))).alias("found")
+    )
+    every = counts.agg(F.sum("n").alias("all_n"), F.array(*(F.sum(F.col("found")[i]) for i in range(len(STEPS)))).alias("all_found"))
+    others = lambda i: F.coalesce(F.try_divide(F.col("all_found")[i] - F.col("found")[i], F.col("all_n") - F.col("n")), F.lit(0.0))
+    steps = F.sort_array(F.array(*(F.struct(others(i).alias("rejected"), F.lit(i).alias("step")) for i in range(len(STEPS)))))
+    return counts.crossJoin(F.broadcast(every)).select("stratum", steps["step"].alias("ladder"))
+
+
 def select_cutoffs(measures: DataFrame, labels: DataFrame, risk: float = RISK, error: float = ERROR) -> DataFrame:
-    """A row for each stratum and a column for each rule: the strictest cutoff that is proven to keep the risk, or null.
+    """A row for each stratum and a column for each rule: the cutoff that the climb reached, or null.
 
-    ``labels`` has doc_id and quality; rows with quality 1 are the good documents.
+    ``labels`` has doc_id and quality; rows with quality 1 are the good documents.  Those that
+    fail the base rule are left out, as no cutoff decides on them.
     """
-    good = _values(measures).join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id")
-    tests = [(rule, i, cutoff) for rule, cutoffs in CUTOFFS.items() for i, cutoff in enumerate(cutoffs)]
-    counts = good.groupBy("stratum").agg(
-        F.count("*").alias("n"), *(F.count_if(F.col(rule) > cutoff).alias(f"{rule}_{i}") for rule, i, cutoff in tests)
+    broken = F.array_compact(F.array(*(F.when(F.col(rule) > cutoff, F.lit(i)) for i, (rule, cutoff) in enumerate(STEPS))))
+    good = stored(
+        _values(measures.where(f"not ({BASE_FAILED})"))
+        .join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id")
+        .select("stratum", broken.alias("broken"))
     )
-    strata = counts.select(F.count("*").alias("strata"))
-    cases = F.explode(
-        F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), F.col(f"{rule}_{i}").alias("found")) for rule, i, cutoff in tests))
+    # The step of its ladder, from 1, at which a document is first rejected.
+    first = F.array_min(F.transform("broken", lambda i: F.array_position("ladder", i)))
+    climbs = (
+        good.join(_ladders(good), "stratum")
+        .select("stratum", "ladder", first.alias("first"))
+        .groupBy("stratum", "ladder")
+        .agg(F.count("*").alias("n"), F.array(*(F.count_if(F.col("first") <= i + 1) for i in range(len(STEPS)))).alias("found"))
     )
-    proven = (
-        counts.select("stratum", "n", cases.alias("t"))
-        .crossJoin(F.broadcast(strata))
-        .where(binomial_tail(F.col("t.found"), F.col("n"), risk) <= error / len(tests) / F.col("strata"))
+    # Strata in which not even rules that reject nothing can be proven take no share of the certainty.
+    able = climbs.select(F.count_if(F.col("n") >= math.log(error) / math.log(1 - risk)).alias("able"))
+    tested = (
+        climbs.crossJoin(F.broadcast(able))
+        .select("stratum", "ladder", "n", "able", F.posexplode("found").alias("place", "rejected"))
+        .withColumn("proven", binomial_tail(F.col("rejected"), F.col("n"), risk) * F.col("able") <= error)
     )
-    return proven.groupBy("stratum").agg(
-        *(F.min(F.when(F.col("t.rule") == rule, F.col("t.cutoff"))).alias(f"{rule}_cutoff") for rule in CUTOFFS)
+    end = F.min(F.when(~F.col("proven"), F.col("place"))).over(Window.partitionBy("stratum"))
+    step = F.get("ladder", F.col("place"))
+    return (
+        tested.select("stratum", "place", step.alias("step"), F.coalesce(end, F.lit(len(STEPS))).alias("end"))
+        .groupBy("stratum")
+        .agg(*(F.min(F.when(F.col("place") < F.col("end"), _cutoff_of(rule))).alias(f"{rule}_cutoff") for rule in CUTOFFS))
     )
 
 
+def _cutoff_of(rule: str) -> Column:
+    """The cutoff that ``step`` sets for ``rule``; null for a step of another rule."""
+    return F.get(F.array(*(F.lit(cutoff if name == rule else None).cast("double") for name, cutoff in STEPS)), F.col("step"))
+
+
 def judge(docs: DataFrame, labels: DataFrame, risk: float = RISK, error: float = ERROR) -> DataFrame:
     """Measures and verdict of every row of ``docs``.
 
@@ -177,7 +219,7 @@ def judge(docs: DataFrame, labels: DataFrame, risk: float = RISK, error: float =
     return (
         _values(measures)
         .join(cutoffs, "stratum", "left")
-        .withColumn("base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words"))
+        .withColumn("base_failed", F.expr(BASE_FAILED))
         .withColumn("failed_rules", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
         .select(*measures.columns, "base_failed", "failed_rules", "kept")
