@@ -117,3 +117,20 @@ def test_hot_group_of_copies_keeps_the_same_survivor(spark):
         assert len(got) == 2
         hot = got[0]
         assert (hot["price"], hot["source_file"]) == (expected[6], expected[9]), by_time
+
+
+def test_distinct_events_are_grouped_once_after_one_shuffle(spark):
+    """Grouping distinct events before the shuffle as well would hold whole input splits in memory."""
+    for by_time in (False, True):
+        events = clean.clean_events(raw_frame(spark, [])).withColumn("source_file", F.lit("f"))
+        plan = clean.dedup_events(events, by_time=by_time)._jdf.queryExecution().sparkPlan().toString()
+        before_shuffle = plan[plan.index("Exchange") if "Exchange" in plan else plan.index("Repartition") :]
+        assert "Aggregate" not in before_shuffle
+
+
+def test_a_flooded_event_is_reduced_before_the_shuffle(spark):
+    copies = spark.range(500).selectExpr("id % 2 * 0 AS event", "id AS price")
+    others = spark.range(1, 50).selectExpr("id AS event", "id AS price")
+    found = clean.flooded_events(copies.union(others), ["event"], share=1.0, seen=200)
+    assert found == [r[0] for r in spark.sql("SELECT xxhash64(0L)").collect()]
+    assert clean.flooded_events(others, ["event"], share=1.0, seen=200) == []
