@@ -119,13 +119,24 @@ def missing_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     )
 
 
+def key_digest(*parts: Column | str) -> list[Column]:
+    """Two 64-bit hashes that tell keys apart as the parts do, null parts being equal.
+
+    Counting keys by 128 bits instead of by their texts takes a fraction of the memory and
+    shuffle; among a billion keys, two share a digest with a probability of about 10^-21.
+    """
+    parts = [F.col(p) if isinstance(p, str) else p for p in parts]
+    # A hash skips nulls, so their positions are hashed as well.
+    nulls = F.concat(*(F.when(p.isNull(), "1").otherwise("0") for p in parts))
+    return [F.xxhash64(nulls, *parts), F.xxhash64(F.lit("second"), nulls, *parts)]
+
+
 def duplicate_report(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Rows, distinct keys (null parts equal), surplus rows and their percentage."""
     key = list(key or EVENT_KEY)
     counts = df.agg(
         F.count(F.lit(1)).alias("total_rows"),
-        # A struct is never null, so keys with null parts are counted, not dropped.
-        F.count_distinct(F.struct(*key)).alias("distinct_keys"),
+        F.count_distinct(*key_digest(*key)).alias("distinct_keys"),
     )
     return counts.select(
         "total_rows",
@@ -215,7 +226,7 @@ def raw_profile_report(raw: DataFrame, k: int = 20) -> DataFrame:
             GROUP BY GROUPING SETS ((user_id), (product_id), (user_session), (category_id),
                                     (brand), (category_code), (event_type), (_key))
             """,
-            profile_input=raw.select("*", F.struct(*EVENT_KEY).alias("_key")),
+            profile_input=raw.select("*", F.struct(*key_digest(*EVENT_KEY)).alias("_key")),
         )
     )
     gid = {}

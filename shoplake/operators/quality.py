@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.operators.clean import over_silver
-from shoplake.operators.profile import missing_counts, missing_counts_sql, top_values_sql
+from shoplake.operators.profile import key_digest, missing_counts, missing_counts_sql, top_values_sql
 from shoplake.schema import EVENT_KEY, RAW_COLUMNS, SILVER_COLUMNS, UNKNOWN, VALID_EVENT_TYPES
 
 GATE_CHECKS = ["columns", "types", "event_type", "price", "unique_key"]
@@ -54,8 +54,7 @@ def _price_violations(df: DataFrame) -> F.Column:
 
 
 def _distinct_keys(df: DataFrame) -> F.Column:
-    # A struct is never null, so keys with null parts are counted, not dropped.
-    return F.count_distinct(F.struct(*[_col_or_null(df, c).alias(c) for c in EVENT_KEY]))
+    return F.count_distinct(*key_digest(*[_col_or_null(df, c) for c in EVENT_KEY]))
 
 
 def _report(df: DataFrame, check: str, extra: list[str] | None = None) -> DataFrame:

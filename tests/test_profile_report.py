@@ -39,3 +39,9 @@ def test_one_pass_profile_matches_the_separate_reports(spark, data_root, folder)
         key=lambda x: (-x[1], x[0] is None, x[0] or ""),
     )
     assert listed == top
+
+
+def test_keys_with_nulls_in_different_places_are_distinct(spark):
+    rows = spark.createDataFrame([(None, 5), (5, None), (5, None), (None, None), (5, 5)], "a long, b long")
+    report = profile.duplicate_report(rows, ["a", "b"]).first()
+    assert (report["total_rows"], report["distinct_keys"], report["duplicate_rows"]) == (5, 4, 1)
