@@ -27,7 +27,7 @@ from shoplake.operators.clean import SILVER_EVENTS_SQL, clean_events, over_silve
 from shoplake.operators.gold import GOLD_EVENT_FUNNEL_SQL, GOLD_SESSION_SUMMARY_SQL
 from shoplake.plans.incremental import merge_delivery, read_silver
 from shoplake.schema import BRONZE_SCHEMA, EVENT_KEY, RAW_COLUMNS, RAW_SCHEMA, SILVER_SCHEMA
-from shoplake.session import use_utc, work_path
+from shoplake.session import small_splits, use_utc, work_path
 from shoplake.sources import fs
 from shoplake.sources.layers import read_layer, write_layer
 from shoplake.sources.tables import table_path
@@ -171,11 +171,12 @@ def stream_silver(
         for name, build in maintain.items():
             _refresh_dates(session, silver_path, f"{root}/{name}", build, dates)
 
-    run_until_drained(
-        raw_stream(spark, raw_path)
-        .writeStream.foreachBatch(upsert)
-        .option("checkpointLocation", f"{root}/checkpoint")
-    )
+    with small_splits(spark):
+        run_until_drained(
+            raw_stream(spark, raw_path)
+            .writeStream.foreachBatch(upsert)
+            .option("checkpointLocation", f"{root}/checkpoint")
+        )
     return silver_path
 
 

@@ -134,3 +134,21 @@ def test_a_flooded_event_is_reduced_before_the_shuffle(spark):
     found = clean.flooded_events(copies.union(others), ["event"], share=1.0, seen=200)
     assert found == [r[0] for r in spark.sql("SELECT xxhash64(0L)").collect()]
     assert clean.flooded_events(others, ["event"], share=1.0, seen=200) == []
+
+
+def test_large_inputs_are_sorted_once_in_parts_that_fit_into_memory(spark, monkeypatch):
+    events = clean.clean_events(raw_frame(spark, [])).withColumn("source_file", F.lit("f"))
+    monkeypatch.setattr(clean, "sampled_events", lambda df, key: (300_000_000, []))
+    for by_time in (False, True):
+        plan = clean.dedup_events(events, by_time=by_time)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("RepartitionByExpression") == 1 and ", 300" in plan
+    monkeypatch.undo()
+    stored = spark.createDataFrame([("2024-10-01 10:00:00", i) for i in range(9)], "event_time string, product_id bigint")
+    typed = clean.parse_times(stored)
+    written = clean.dedup_events(typed, ["event_time", "product_id"], [], by_time=True).sortWithinPartitions("event_date", "event_time")
+    assert written._jdf.queryExecution().executedPlan().toString().count("Sort [") <= 1
+
+
+def test_sampled_events_tell_the_number_of_rows(spark):
+    assert clean.sampled_events(spark.range(70).selectExpr("id AS event"), ["event"], share=1.0) == (70, [])
+    assert clean.sampled_events(spark.range(0).selectExpr("id AS event"), ["event"], share=1.0) == (0, [])

@@ -69,7 +69,7 @@ def test_delivery_after_a_stopped_merge_is_not_lost(spark, scratch):
     incremental.merge_delivery(spark, silver, raw_frame(spark, [event("2024-10-01 10:00:00")]), stage)
     # As a stop leaves it: the second delivery is staged and not applied.
     incremental.merge_delivery(spark, f"{scratch}/other", raw_frame(spark, [event("2024-10-02 10:00:00")]), f"{scratch}/second")
-    incremental.write_silver(incremental.read_silver(spark, f"{scratch}/second"), stage)
+    incremental.write_silver(incremental.read_silver(spark, f"{scratch}/other"), stage)
     incremental.merge_delivery(spark, silver, raw_frame(spark, [event("2024-10-03 10:00:00")]), stage)
     days = [r[0].day for r in incremental.read_silver(spark, silver).select("event_date").orderBy("event_date").collect()]
     assert days == [1, 2, 3]
