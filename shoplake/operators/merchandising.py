@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from shoplake.session import materialize
 
 PRICE_BAND_FRACTIONS = [0.2, 0.4, 0.6, 0.8]
 
-# A buyer's products are compared in blocks of about this many.
-BASKET_BLOCK = 500
+# Products of one large basket that are compared with as many others at a time: two million pairs.
+BASKET_BLOCK = 1400
 
 
 def abandoned_carts(silver: DataFrame) -> DataFrame:
@@ -45,37 +47,60 @@ def abandoned_carts(silver: DataFrame) -> DataFrame:
 def also_bought_products(silver: DataFrame, block: int = BASKET_BLOCK) -> DataFrame:
     """Per pair of products with a common buyer: common buyers, each product's buyers, and lift over chance.
 
-    Products of one buyer meet in a join on the buyer.  A buyer of very many products (a
-    reseller) would give one task all their pairs, so each basket is dealt into blocks of
-    about ``block`` products and the join is on the buyer and a pair of blocks.
+    Pairs grow with the square of a basket, and buyers of very many products (resellers) have
+    most of them, so the pairs themselves are never shuffled.  Products are dealt into so many
+    blocks that one holds about ``block`` products of the largest baskets.  Two blocks (or one
+    with itself) make a cell.  A purchase goes to each cell in which its buyer has a partner for
+    it, and the pairs of a cell are formed and counted there.
     """
     bought = materialize(
         silver.where(F.col("event_type") == "purchase").select("user_id", "product_id").distinct()
     )
-    sizes = bought.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_blocks"))
-    dealt = bought.join(sizes, "user_id").withColumn("_own", F.pmod(F.xxhash64("product_id"), "_blocks").cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    left = dealt.select("user_id", F.col("product_id").alias("product_a"), F.col("_own").alias("_a"), every.alias("_b"))
-    right = dealt.select("user_id", F.col("product_id").alias("product_b"), every.alias("_a"), F.col("_own").alias("_b"))
-    pairs = (
-        left.join(right, ["user_id", "_a", "_b"])
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("common_buyers"))
+    n = F.col("n").cast("double")
+    everyone, pairs = (
+        bought.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count(F.lit(1)), F.coalesce(F.sum(n * (n - 1) / 2), F.lit(0.0)))
+        .first()
     )
+    blocks = max(1, math.ceil(math.sqrt(2 * pairs) / block))
+    cells = blocks * (blocks + 1) // 2
+
+    own = F.pmod(F.xxhash64("product_id"), F.lit(blocks)).cast("int")
     buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
-    everyone = sizes.agg(F.count(F.lit(1)).alias("_all"))
+    partners = bought.select("user_id", own.alias("_other")).distinct()
+    placed = (
+        bought.join(buyers, "product_id")
+        .withColumn("_own", own)
+        .join(partners, "user_id")
+        .select(
+            (F.least("_own", "_other") * blocks + F.greatest("_own", "_other")).alias("_cell"),
+            "user_id",
+            F.struct("product_id", "buyers").alias("_product"),
+            (F.col("_own") <= F.col("_other")).alias("_left"),
+            (F.col("_own") >= F.col("_other")).alias("_right"),
+        )
+        .repartition(max(cells, silver.sparkSession.sparkContext.defaultParallelism), "_cell")
+    )
+    sides = [F.collect_list(F.when(F.col(side), F.col("_product"))).alias(side) for side in ("_left", "_right")]
+    met = (
+        placed.groupBy("_cell", "user_id").agg(*sides)
+        .select("_cell", "_right", F.explode("_left").alias("x"))
+        .select("_cell", "x", F.explode("_right").alias("y"))
+        # Within one block, every two products meet twice, and each meets itself.
+        .where((F.col("_cell") % (blocks + 1) != 0) | (F.col("x.product_id") < F.col("y.product_id")))
+        .select("_cell", F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+    )
+    sides = {f"{name}_{side}": F.col(f"{side}.{field}") for name, field in (("product", "product_id"), ("buyers", "buyers")) for side in "ab"}
     return (
-        pairs.join(buyers.select(F.col("product_id").alias("product_a"), F.col("buyers").alias("buyers_a")), "product_a")
-        .join(buyers.select(F.col("product_id").alias("product_b"), F.col("buyers").alias("buyers_b")), "product_b")
-        .crossJoin(F.broadcast(everyone))
+        met.groupBy("_cell", *(field.alias(name) for name, field in sides.items()))
+        .agg(F.count(F.lit(1)).alias("common_buyers"))
         .select(
             "product_a",
             "product_b",
             "common_buyers",
             "buyers_a",
             "buyers_b",
-            (F.col("common_buyers").cast("double") * F.col("_all") / (F.col("buyers_a").cast("double") * F.col("buyers_b")))
+            (F.col("common_buyers").cast("double") * everyone / (F.col("buyers_a").cast("double") * F.col("buyers_b")))
             .alias("lift"),
         )
     )

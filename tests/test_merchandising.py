@@ -36,6 +36,16 @@ def test_product_pairs_do_not_depend_on_the_basket_blocks(spark):
     assert (0, 6, 3, 4, 3, 1.0) in whole
 
 
+def test_product_pairs_are_not_shuffled(spark):
+    silver = events(spark, [(f"2024-01-01 10:{p // 60:02d}:{p % 60:02d}", "purchase", p, 1.0, 1) for p in range(300)])
+    pairs = merchandising.also_bought_products(silver, block=50)
+    assert pairs.count() == 300 * 299 // 2
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    # Above the shuffle into cells there is no other: what forms and counts pairs lies above it.
+    assert "Exchange" not in plan[: plan.index("Generate explode")]
+    assert plan[plan.index("Generate explode") :].count("REPARTITION_BY_NUM") == 1
+
+
 def test_crawler_funnel_has_three_rows_even_without_events(spark):
     rows = {r["population"]: r for r in traffic.crawler_adjusted_funnel(events(spark, [])).collect()}
     assert set(rows) == {"all", "automated", "not_automated"}
