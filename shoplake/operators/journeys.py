@@ -25,7 +25,9 @@ def ordered_steps(silver: DataFrame) -> DataFrame:
     earlier = Window.partitionBy(*journey).orderBy("event_time").rowsBetween(Window.unboundedPreceding, -1)
     had = lambda step: F.coalesce(F.bool_or(step).over(earlier), F.lit(False))
     return (
-        silver.groupBy(*journey, "event_time")
+        # Dealt by journey from the start, events are shuffled once for the grouping and the window.
+        silver.repartition(*journey)
+        .groupBy(*journey, "event_time")
         .agg(_happens("view").alias("viewed"), _happens("cart").alias("cart"), _happens("purchase").alias("purchase"))
         .withColumn("carted", F.col("cart") & had(F.col("viewed")))
         .withColumn("purchased", F.col("purchase") & had(F.col("carted")))

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from rows import JOURNEY_ROWS, raw_frame, write_raw
-from shoplake.operators import clean, gold
+from shoplake.operators import clean, gold, journeys
 from shoplake.plans import batch, incremental
 from shoplake.schema import RAW_COLUMNS, SILVER_DATA_COLUMNS
 from shoplake.sources import bronze, fs, inspect, sample
@@ -125,3 +125,11 @@ def test_csv_types_are_those_that_all_values_fit(spark, tmp_path):
     assert [tuple(r) for r in found] == [("s", i + 1, c, k, 4) for i, (c, k) in enumerate(zip(columns, kinds))]
     read = inspect.read_inferred(spark, f"{tmp_path}/csv", multi_line=True)
     assert [kind for _, kind in read.dtypes] == kinds and read.count() == 4
+
+
+def test_journeys_are_shuffled_once(spark):
+    events = spark.range(9).selectExpr(
+        "concat('s', id % 3) AS user_session", "id AS product_id", "timestamp_seconds(id) AS event_time", "'view' AS event_type"
+    )
+    plan = journeys.ordered_steps(events)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
