@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import is_missing_text, ratio
 from shoplake.schema import EVENT_KEY
-from shoplake.session import materialize
+from shoplake.session import materialize, small_splits
 
 CARDINALITY_COLUMNS = {
     "distinct_users": "user_id",
@@ -217,18 +217,20 @@ def raw_profile_report(raw: DataFrame, k: int = 20) -> DataFrame:
         F.max(time).alias("max_time"),
         *[F.count_if(is_missing_text(c)).alias(f"m_{c}") for c in missing_cols],
     )
-    grouped = materialize(
-        raw.sparkSession.sql(
-            """
-            SELECT grouping_id() AS gid, user_id, product_id, user_session, category_id,
-                   brand, category_code, event_type, _key, count(1) AS n
-            FROM {profile_input}
-            GROUP BY GROUPING SETS ((user_id), (product_id), (user_session), (category_id),
-                                    (brand), (category_code), (event_type), (_key))
-            """,
-            profile_input=raw.select("*", F.struct(*key_digest(*EVENT_KEY)).alias("_key")),
+    # Each row is grouped in eight ways at once, so a task holds many groups for every row it reads.
+    with small_splits(raw.sparkSession):
+        grouped = materialize(
+            raw.sparkSession.sql(
+                """
+                SELECT grouping_id() AS gid, user_id, product_id, user_session, category_id,
+                       brand, category_code, event_type, _key, count(1) AS n
+                FROM {profile_input}
+                GROUP BY GROUPING SETS ((user_id), (product_id), (user_session), (category_id),
+                                        (brand), (category_code), (event_type), (_key))
+                """,
+                profile_input=raw.select("*", F.struct(*key_digest(*EVENT_KEY)).alias("_key")),
+            )
         )
-    )
     gid = {}
     cols = ["user_id", "product_id", "user_session", "category_id", "brand", "category_code", "event_type", "_key"]
     # grouping_id() sets one bit per column left out of the grouping set, first column highest.

@@ -2,6 +2,7 @@
 
 import pytest
 
+from rows import DIRTY_ROWS, raw_frame
 from shoplake.operators import profile
 from shoplake.plans import jobs
 
@@ -45,3 +46,10 @@ def test_keys_with_nulls_in_different_places_are_distinct(spark):
     rows = spark.createDataFrame([(None, 5), (5, None), (5, None), (None, None), (5, 5)], "a long, b long")
     report = profile.duplicate_report(rows, ["a", "b"]).first()
     assert (report["total_rows"], report["distinct_keys"], report["duplicate_rows"]) == (5, 4, 1)
+
+
+def test_tasks_read_small_parts_of_the_log(spark, monkeypatch):
+    limits, write = [], profile.materialize
+    monkeypatch.setattr(profile, "materialize", lambda df: limits.append(spark.conf.get("spark.sql.files.maxPartitionBytes")) or write(df))
+    profile.raw_profile_report(raw_frame(spark, DIRTY_ROWS))
+    assert limits == ["32m"]
