@@ -6,12 +6,13 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rows import DIRTY_ROWS, JOURNEY_ROWS, write_raw
 from shoplake.operators.quality import QualityGateError
 from shoplake.plans import batch
 from shoplake.schema import RAW_COLUMNS, RAW_SCHEMA
-from shoplake.sources import bronze, sample
+from shoplake.sources import bronze, layers, sample
 
 # Text that must survive the CSV round trip unchanged.  Made up for the tests.
 ODD_TEXT_ROWS = [
@@ -99,3 +100,9 @@ def test_batch_run_stops_before_gold_when_the_gate_fails(spark, monkeypatch):
     from shoplake.sources import fs
 
     assert not fs.exists(spark, f"{scratch}/out/gold")
+
+
+def test_sessions_take_less_room_in_a_layer_than_as_text(spark, tmp_path):
+    layers.write_layer(spark.range(20_000).select(F.expr("uuid()").alias("user_session")), str(tmp_path / "layer"))
+    stored = sum(f.stat().st_size for f in (tmp_path / "layer").glob("*.parquet"))
+    assert stored < 20_000 * 30  # of 36 characters each
