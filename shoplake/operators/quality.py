@@ -113,22 +113,21 @@ def check_types(silver: DataFrame) -> DataFrame:
 def silver_quality_gate(silver: DataFrame) -> DataFrame:
     """One row per check (columns, types, event_type, price, unique_key, gate): violations and passed.
 
-    The three data checks are the expressions of :func:`check_event_types`,
-    :func:`check_prices` and :func:`check_unique_key`, evaluated in one
-    aggregate so the gate reads Silver once.
+    The three data checks are those of :func:`check_event_types`, :func:`check_prices` and
+    :func:`check_unique_key`, evaluated at once in one aggregate.  Equal keys have equal
+    hashes, so keys are unique if one short hash of each is; only if some hash repeats is
+    Silver read again, to count the repeated keys themselves.
     """
-    data = silver.agg(
+    short_hash = key_digest(*[_col_or_null(silver, c) for c in EVENT_KEY])[0]
+    found = silver.agg(
         _event_type_violations(silver).alias("event_type"),
         _price_violations(silver).alias("price"),
-        (F.count(F.lit(1)) - _distinct_keys(silver)).alias("unique_key"),
-    )
-    data = data.select(
-        F.lit(len(absent_columns(silver))).cast("bigint").alias("columns"),
-        F.lit(type_violations(silver)).cast("bigint").alias("types"),
-        F.col("event_type").cast("bigint"),
-        F.col("price").cast("bigint"),
-        F.col("unique_key").cast("bigint"),
-    )
+        (F.count(F.lit(1)) - F.count_distinct(short_hash)).alias("unique_key"),
+    ).first()
+    violations = found.asDict() | {"columns": len(absent_columns(silver)), "types": type_violations(silver)}
+    if violations["unique_key"]:
+        violations["unique_key"] = check_unique_key(silver).first()["violations"]
+    data = silver.sparkSession.range(1).select(*[F.lit(violations[c]).cast("bigint").alias(c) for c in GATE_CHECKS])
     data = data.withColumn("gate", sum(F.col(c) for c in GATE_CHECKS))
     long = data.unpivot([], GATE_CHECKS + ["gate"], "check", "violations")
     return long.select("check", "violations", (F.col("violations") == 0).alias("passed"))

@@ -93,3 +93,18 @@ def test_validity_rules_one_by_one(spark):
     stepwise = clean.filter_event_types(clean.filter_positive_price(clean.drop_null_required(typed)))
     assert sorted(map(tuple, stepwise.collect())) == sorted(map(tuple, clean.filter_valid(typed).collect()))
     assert clean.drop_null_required(typed).count() == len(DIRTY_ROWS) - 7
+
+
+def test_keys_that_share_a_short_hash_are_told_apart(good, monkeypatch):
+    digest = quality.key_digest
+    monkeypatch.setattr(quality, "key_digest", lambda *parts: [F.lit(1), digest(*parts)[1]])
+    assert _violations(good)["unique_key"] == (0, True)
+    assert _violations(good.unionByName(good.where(F.col("user_id") == 2)))["unique_key"] == (3, False)
+
+
+def test_the_gate_shuffles_one_hash_per_event(good, monkeypatch):
+    counted = []
+    count_distinct = F.count_distinct
+    monkeypatch.setattr(quality.F, "count_distinct", lambda *cols: counted.append(len(cols)) or count_distinct(*cols))
+    assert _violations(good)["unique_key"] == (0, True)
+    assert counted == [1]
