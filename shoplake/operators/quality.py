@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from shoplake.operators.clean import over_silver
 from shoplake.operators.profile import key_digest, missing_counts, missing_counts_sql, top_values_sql
 from shoplake.schema import EVENT_KEY, RAW_COLUMNS, SILVER_COLUMNS, UNKNOWN, VALID_EVENT_TYPES
+from shoplake.session import small_splits
 
 GATE_CHECKS = ["columns", "types", "event_type", "price", "unique_key"]
 
@@ -119,14 +120,17 @@ def silver_quality_gate(silver: DataFrame) -> DataFrame:
     Silver read again, to count the repeated keys themselves.
     """
     short_hash = key_digest(*[_col_or_null(silver, c) for c in EVENT_KEY])[0]
-    found = silver.agg(
+    checks = silver.agg(
         _event_type_violations(silver).alias("event_type"),
         _price_violations(silver).alias("price"),
         (F.count(F.lit(1)) - F.count_distinct(short_hash)).alias("unique_key"),
-    ).first()
-    violations = found.asDict() | {"columns": len(absent_columns(silver)), "types": type_violations(silver)}
-    if violations["unique_key"]:
-        violations["unique_key"] = check_unique_key(silver).first()["violations"]
+    )
+    violations = {"columns": len(absent_columns(silver)), "types": type_violations(silver)}
+    # A task keeps the hashes of all rows it reads until they are shuffled.
+    with small_splits(silver.sparkSession):
+        violations |= checks.first().asDict()
+        if violations["unique_key"]:
+            violations["unique_key"] = check_unique_key(silver).first()["violations"]
     data = silver.sparkSession.range(1).select(*[F.lit(violations[c]).cast("bigint").alias(c) for c in GATE_CHECKS])
     data = data.withColumn("gate", sum(F.col(c) for c in GATE_CHECKS))
     long = data.unpivot([], GATE_CHECKS + ["gate"], "check", "violations")

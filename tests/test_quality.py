@@ -108,3 +108,11 @@ def test_the_gate_shuffles_one_hash_per_event(good, monkeypatch):
     monkeypatch.setattr(quality.F, "count_distinct", lambda *cols: counted.append(len(cols)) or count_distinct(*cols))
     assert _violations(good)["unique_key"] == (0, True)
     assert counted == [1]
+
+
+def test_the_gate_checks_small_parts_of_a_large_layer(good, spark, monkeypatch):
+    limits = []
+    first = type(good).first
+    monkeypatch.setattr(type(good), "first", lambda df: limits.append(spark.conf.get("spark.sql.files.maxPartitionBytes")) or first(df))
+    assert _violations(good.unionByName(good.where(F.col("user_id") == 2)))["unique_key"] == (3, False)
+    assert limits == ["32m", "32m"]
